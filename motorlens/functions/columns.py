@@ -61,7 +61,7 @@ def whole_number_text(c: str | Column) -> Column:
 
 def date_text_to_date(c: str | Column) -> Column:
     """A 'yyyy-MM-dd' text as a date; anything else gives NULL."""
-    return F.try_to_date(col(c), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(col(c), "yyyy-MM-dd")
 
 
 def utc_date(ts: str | Column) -> Column:
