@@ -8,25 +8,38 @@ from pyspark.sql import functions as F
 from motorlens.functions.columns import ascii_digits_to_long
 
 
-def daily_prices(raw: DataFrame) -> DataFrame:
-    """One priced value per (url, crawl day): url, day, price, price_currency.
-
-    price is the smallest digit price of the day's rows; the currency is
-    the smallest non-NULL currency among rows at that price.  Rows without
-    digits are skipped.  This is a plain aggregation, so an offer sighted
-    very often is reduced map-side before any per-offer window.
-    """
-    rows = raw.select(
+def priced_sightings(raw: DataFrame) -> DataFrame:
+    """Raw rows with a digit price: url, day, price (bigint), price_currency."""
+    return raw.select(
         "url", F.to_date("extract_date").alias("day"),
         ascii_digits_to_long("price").alias("price"), "price_currency",
     ).where(F.col("price").isNotNull())
+
+
+def reduce_day_values(sightings: DataFrame) -> DataFrame:
+    """One value per (url, day): the smallest price, then the smallest
+    non-NULL currency among rows at that price (NULL if none).
+
+    The reduction is a minimum over (price, currency-is-NULL, currency),
+    so it can be applied again to partial results of earlier batches and
+    gives the same answer in any order.
+    """
     lowest = F.min(F.struct("price", F.col("price_currency").isNull().alias("_nul"),
                             "price_currency"))
-    return rows.groupBy("url", "day").agg(lowest.alias("_v")).select(
+    return sightings.groupBy("url", "day").agg(lowest.alias("_v")).select(
         "url", "day", F.col("_v.price").alias("price"),
         F.col("_v.price_currency").alias("price_currency"))
 
 
+def daily_prices(raw: DataFrame) -> DataFrame:
+    """One priced value per (url, crawl day): url, day, price, price_currency.
+
+    A plain aggregation, so an offer sighted very often is reduced
+    map-side before any per-offer window.
+    """
+    return reduce_day_values(priced_sightings(raw))
+
+
 def offer_price_history(raw: DataFrame) -> DataFrame:
     """Validity intervals of each offer's asking price and currency."""
     days = daily_prices(raw)
@@ -47,7 +60,11 @@ def offer_price_history(raw: DataFrame) -> DataFrame:
 
 def price_drops(raw: DataFrame) -> DataFrame:
     """Every price cut between consecutive priced days of an offer, same currency."""
-    days = daily_prices(raw)
+    return price_drops_from_days(daily_prices(raw))
+
+
+def price_drops_from_days(days: DataFrame) -> DataFrame:
+    """Price cuts from per-day values (url, day, price, price_currency)."""
     w = Window.partitionBy("url").orderBy("day")
     return (
         days.select(

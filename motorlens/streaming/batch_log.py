@@ -1,0 +1,35 @@
+"""Per-batch result folders with idempotent writes."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from motorlens.sources.storage import list_dirs
+
+
+class BatchLog:
+    """Results of each micro-batch under ``root/batch_id=N``.
+
+    Writing a batch replaces its folder, so replaying a batch after a
+    failure leaves exactly one copy.  Folders of unfinished writes hold
+    no committed files and are invisible to readers.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
+            f"{self.root}/batch_id={batch_id}")
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """All committed rows, optionally only of batches before ``before``."""
+        if not list_dirs(self.spark, self.root):
+            return self.spark.createDataFrame([], self.schema)
+        df = self.spark.read.option("mergeSchema", "false").parquet(self.root)
+        if before is not None:
+            df = df.where(df["batch_id"] < before)
+        return df.select(*self.schema.fieldNames())
