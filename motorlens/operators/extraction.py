@@ -65,16 +65,27 @@ def _scan_fields(batches):
         )
 
 
+def spread_for_scan(pages: DataFrame) -> DataFrame:
+    """Give the HTML scan at least one task per core.
+
+    Landed tables at scale arrive in many splits, and then nothing moves.
+    A small table read as a single split would otherwise be scanned by one
+    Python worker; only then are its pages spread round-robin.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def offer_links(pages: DataFrame) -> DataFrame:
     """One row per <a href> containing the offer marker, duplicates kept.
 
     Columns: fetch_id, page_url, href (decoded, untrimmed, unresolved).
     """
-    return (
-        pages.where(F.col("html").isNotNull())
-        .select("fetch_id", "url", "html")
-        .mapInArrow(_scan_links, LINK_SCHEMA)
-    )
+    return spread_for_scan(
+        pages.where(F.col("html").isNotNull()).select("fetch_id", "url", "html")
+    ).mapInArrow(_scan_links, LINK_SCHEMA)
 
 
 def search_pages(pages: DataFrame) -> DataFrame:
@@ -90,7 +101,8 @@ def scanned_offer_pages(pages: DataFrame) -> DataFrame:
     ts_type = dict(pages.dtypes).get("fetched_at", "timestamp")
     schema = (f"fetch_id bigint, url string, fetched_at {ts_type}, "
               + ", ".join(f"{n} string" for n in EXTRACTED_FIELDS))
-    return pages.select("fetch_id", "url", "fetched_at", "html").mapInArrow(_scan_fields, schema)
+    return spread_for_scan(pages.select("fetch_id", "url", "fetched_at", "html")).mapInArrow(
+        _scan_fields, schema)
 
 
 def with_extract_date(scanned: DataFrame) -> DataFrame:
