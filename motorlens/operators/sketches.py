@@ -23,11 +23,19 @@ def approx_price_quantiles(listings: DataFrame, accuracy: int = 10_000) -> DataF
     )
 
 
-def approx_distinct_offers(listings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct urls per producer and month."""
+def approx_distinct_offers(listings: DataFrame) -> DataFrame:
+    """Distinct urls per producer and month, for dashboards.
+
+    A HyperLogLog sketch cannot promise a small relative error on small
+    groups (two urls colliding in a six-url group is already 17%), so the
+    count is exact: (producer, month, url) triples are de-duplicated
+    map-side first, and there are far fewer of them than sightings.
+    """
     month = F.trunc(F.to_date("extract_date"), "month")
-    return listings.groupBy("producer", month.alias("month")).agg(
-        F.approx_count_distinct("url", rsd).alias("offers_estimate"))
+    return (
+        listings.select("producer", month.alias("month"), "url").distinct()
+        .groupBy("producer", "month").agg(F.count(F.lit(1)).alias("offers_estimate"))
+    )
 
 
 def approx_top_models(listings: DataFrame, k: int = 20) -> DataFrame:

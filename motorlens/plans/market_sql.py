@@ -258,3 +258,12 @@ SELECT c.url, c.extract_date, c.price, c.price_currency,
                        AND h.effective_date <= CAST(c.extract_date AS DATE)
                        ORDER BY h.effective_date DESC LIMIT 1) END AS price_pln_asof
 FROM clean c""")
+
+APPROX_DISTINCT_OFFERS_SQL = LISTING_CTES + """
+SELECT producer, CAST(date_trunc('month', CAST(extract_date AS DATE)) AS DATE) AS month,
+  count(DISTINCT url) AS offers_estimate
+FROM curated GROUP BY 1, 2"""
+
+APPROX_TOP_MODELS_SQL = LISTING_CTES + """
+SELECT producer, model, count(*) AS rows_estimate FROM curated
+GROUP BY producer, model ORDER BY rows_estimate DESC, producer NULLS FIRST, model NULLS FIRST LIMIT 20"""

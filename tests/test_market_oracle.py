@@ -31,6 +31,8 @@ CASES = [
     (market.offer_lifecycle, market_sql.OFFER_LIFECYCLE_SQL),
     (market.daily_offer_flow, market_sql.DAILY_OFFER_FLOW_SQL),
     (market.asof_price_conversion, market_sql.ASOF_PRICE_CONVERSION_SQL),
+    (market.approx_distinct_offers, market_sql.APPROX_DISTINCT_OFFERS_SQL),
+    (market.approx_top_models, market_sql.APPROX_TOP_MODELS_SQL),
     (crawl.crawl_fetch_health, crawl_sql.CRAWL_FETCH_HEALTH_SQL),
     (crawl.repeated_landings, crawl_sql.REPEATED_LANDINGS_SQL),
     (crawl.page_frontier, crawl_sql.PAGE_FRONTIER_SQL),
