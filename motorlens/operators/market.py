@@ -14,19 +14,41 @@ def _priced(listings: DataFrame) -> DataFrame:
     return listings.where(F.col("price_PLN").isNotNull())
 
 
+def smallest_distinct_values(df: DataFrame, group: list[str], value: str, k: int,
+                             salts: int = 64) -> DataFrame:
+    """Per group, its k smallest distinct values with their dense rank.
+
+    Skew-safe: distinct values are first spread over ``salts`` sub-groups
+    by a hash of the value, each sub-group keeps its own k smallest, and
+    only those candidates (at most k x salts per group) are ranked per
+    group.  Exact, because a value among the group's k smallest is among
+    the k smallest of its sub-group.
+    """
+    values = df.select(*group, value).where(F.col(value).isNotNull()).distinct()
+    salted = values.withColumn("_salt", F.pmod(F.xxhash64(value), F.lit(salts)))
+    local = Window.partitionBy(*group, "_salt").orderBy(value)
+    candidates = salted.withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= k)
+    ranked = candidates.withColumn(
+        "rank", F.dense_rank().over(Window.partitionBy(*group).orderBy(value)).cast("int"))
+    return ranked.where(F.col("rank") <= k).select(*group, value, "rank")
+
+
 def cheapest_per_model_top3(listings: DataFrame, k: int = 3) -> DataFrame:
     """Per (producer, model) the urls with the k lowest dense-ranked prices.
 
-    Each url's price is its lowest price_PLN in the group.  Rows are first
-    reduced to one per url, so the ranking window sees urls, not sightings.
+    Each url's price is its lowest price_PLN in the group.  The k lowest
+    distinct prices are found skew-safely, then joined back to the urls.
     """
     per_url = _priced(listings).groupBy(*GROUP, "url").agg(
         F.min("price_PLN").alias("min_price_pln"))
-    w = Window.partitionBy(*GROUP).orderBy("min_price_pln")
-    return (
-        per_url.withColumn("rank", F.dense_rank().over(w).cast("int"))
-        .where(F.col("rank") <= k)
+    top = smallest_distinct_values(per_url, GROUP, "min_price_pln", k)
+    top = top.select(*[F.col(c).alias(f"_t_{c}") for c in GROUP + ["min_price_pln"]], "rank")
+    cond = (
+        F.col("producer").eqNullSafe(F.col("_t_producer"))
+        & F.col("model").eqNullSafe(F.col("_t_model"))
+        & (F.col("min_price_pln") == F.col("_t_min_price_pln"))
     )
+    return per_url.join(top, cond).select(*GROUP, "url", "min_price_pln", "rank")
 
 
 def price_rank_in_model(listings: DataFrame) -> DataFrame:
