@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from motorlens.operators.cleaning import clean_listings as _clean
 from motorlens.operators.cleaning import quarantine_reasons
@@ -24,22 +25,37 @@ def current_rates(spark: SparkSession, tables_dir: str, table: str = DAILY_TABLE
     return rate_table_rates(tables.rate_payloads(spark, tables_dir), table)
 
 
-def cleaned_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _clean(tables.raw_listings(spark, tables_dir))
+def titles_of_producer(producer: str):
+    """A raw-title predicate that keeps every title whose brand is ``producer``.
+
+    The brand is the title's first word, which a Parquet scan cannot
+    compute; equality or a 'brand ' prefix on the raw title can be pushed
+    to the scan.  It may keep a few more rows (a brand containing a space),
+    never fewer; the exact brand filter still applies afterwards.
+    """
+    return (F.col("producer") == producer) | F.col("producer").startswith(producer + " ")
+
+
+def cleaned_listings(spark: SparkSession, tables_dir: str, producer: str | None = None) -> DataFrame:
+    raw = tables.raw_listings(spark, tables_dir)
+    if producer is not None:
+        raw = raw.where(titles_of_producer(producer))
+    return _clean(raw)
 
 
-def priced_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def priced_listings(spark: SparkSession, tables_dir: str, producer: str | None = None) -> DataFrame:
     """Cleaned rows with price_PLN from the current daily rate table."""
-    return _convert(cleaned_listings(spark, tables_dir), current_rates(spark, tables_dir))
+    return _convert(cleaned_listings(spark, tables_dir, producer), current_rates(spark, tables_dir))
 
 
-def curated_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+def curated_listings(spark: SparkSession, tables_dir: str, producer: str | None = None) -> DataFrame:
     """The rows the curated dataset holds, derived without writing it.
 
     Equal to what :func:`run_listing_etl` writes and reads back; reports
     use this form so that an ad-hoc question does not rewrite Parquet.
+    With ``producer``, only raw titles that can carry that brand are read.
     """
-    return as_read_back(priced_listings(spark, tables_dir))
+    return as_read_back(priced_listings(spark, tables_dir, producer))
 
 
 def run_listing_etl(spark: SparkSession, raw_csv_path: str, payloads: DataFrame,

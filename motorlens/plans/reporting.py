@@ -18,8 +18,9 @@ from motorlens.sources import tables
 DASHBOARD_FILTER = ReportFilter(producer="Vendra", model="K2")
 
 
-def _listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return curated_listings(spark, tables_dir)
+def _listings(spark: SparkSession, tables_dir: str, f: ReportFilter | None = None) -> DataFrame:
+    """Curated rows; with a filter, only titles of its producer are read."""
+    return curated_listings(spark, tables_dir, f.producer if f is not None else None)
 
 
 def offer_display(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,17 +30,17 @@ def offer_display(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def matching_offers(spark, tables_dir, f: ReportFilter = DASHBOARD_FILTER) -> DataFrame:
     """Offers passing the full filter, in display form."""
-    return reports.matching_offers(_listings(spark, tables_dir), f)
+    return reports.matching_offers(_listings(spark, tables_dir, f), f)
 
 
 def offer_count(spark, tables_dir, f: ReportFilter = DASHBOARD_FILTER) -> DataFrame:
     """Number of offers passing the full filter."""
-    return reports.offer_count(_listings(spark, tables_dir), f)
+    return reports.offer_count(_listings(spark, tables_dir, f), f)
 
 
 def model_statistics(spark, tables_dir, f: ReportFilter = DASHBOARD_FILTER) -> DataFrame:
     """Year range and formatted price statistics of the chosen model."""
-    return reports.model_statistics(_listings(spark, tables_dir), f)
+    return reports.model_statistics(_listings(spark, tables_dir, f), f)
 
 
 def compare_producers(spark, tables_dir, f: ReportFilter = DASHBOARD_FILTER) -> DataFrame:
@@ -49,17 +50,17 @@ def compare_producers(spark, tables_dir, f: ReportFilter = DASHBOARD_FILTER) ->
 
 def compare_models(spark, tables_dir, f: ReportFilter = DASHBOARD_FILTER) -> DataFrame:
     """Numeric price statistics of each model of the chosen producer."""
-    return reports.compare_models(_listings(spark, tables_dir), f)
+    return reports.compare_models(_listings(spark, tables_dir, f), f)
 
 
 def lowest_price_offers(spark, tables_dir, f: ReportFilter = DASHBOARD_FILTER) -> DataFrame:
     """The cheapest offers passing the full filter, ties kept."""
-    return reports.lowest_price_offers(_listings(spark, tables_dir), f)
+    return reports.lowest_price_offers(_listings(spark, tables_dir, f), f)
 
 
 def lowest_mileage_offers(spark, tables_dir, f: ReportFilter = DASHBOARD_FILTER) -> DataFrame:
     """The lowest-mileage offers passing the full filter, ties kept."""
-    return reports.lowest_mileage_offers(_listings(spark, tables_dir), f)
+    return reports.lowest_mileage_offers(_listings(spark, tables_dir, f), f)
 
 
 @contextmanager
