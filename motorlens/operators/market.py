@@ -51,22 +51,55 @@ def cheapest_per_model_top3(listings: DataFrame, k: int = 3) -> DataFrame:
     return per_url.join(top, cond).select(*GROUP, "url", "min_price_pln", "rank")
 
 
+def counts_below(counts: DataFrame, group: list[str], value: str, weight: str) -> DataFrame:
+    """For each (group, value): the total weight of strictly smaller values in
+    its group (``below``) and the group's total weight (``total``).
+
+    Skew-safe running sums.  Rows are range-partitioned by (group, value),
+    so a very large group spans several tasks; running sums are taken per
+    (task, group) chunk, and each chunk is shifted by the totals of the
+    same group's chunks in earlier tasks, a table with about one row per
+    group plus one per task.
+    """
+    parts = counts.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    ranged = counts.repartitionByRange(int(parts), *group, value).withColumn(
+        "_chunk", F.spark_partition_id())
+    chunk = Window.partitionBy("_chunk", *group)
+    local = ranged.select(
+        "*",
+        F.coalesce(F.sum(weight).over(chunk.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_local"),
+        F.sum(weight).over(chunk).alias("_chunk_total"),
+    )
+    totals = local.select("_chunk", *group, "_chunk_total").distinct()
+    by_group = Window.partitionBy(*group)
+    offsets = totals.select(
+        *[F.col(c).alias(f"_o_{c}") for c in group], F.col("_chunk").alias("_o_chunk"),
+        F.coalesce(F.sum("_chunk_total").over(by_group.orderBy("_chunk").rowsBetween(
+            Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.sum("_chunk_total").over(by_group).alias("total"),
+    )
+    cond = F.col("_chunk") == F.col("_o_chunk")
+    for c in group:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
+    return local.join(offsets, cond).select(
+        *group, value, (F.col("_local") + F.col("_offset")).alias("below"), "total")
+
+
 def price_rank_in_model(listings: DataFrame) -> DataFrame:
     """Percent rank of each priced row's price within its producer and model.
 
     (r - 1) / (n - 1), r being 1 plus the number of cheaper rows in the
-    group; 0 for a group of one.  Computed on (group, price) counts so the
-    window sorts distinct prices, then joined back to the rows.
+    group; 0 for a group of one.  Rows are counted per (group, price),
+    ranked with skew-safe running sums, and joined back to the rows.
     """
     priced = _priced(listings)
     counts = priced.groupBy(*GROUP, "price_PLN").agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*GROUP).orderBy("price_PLN")
-    below = F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    total = F.sum("_n").over(Window.partitionBy(*GROUP))
-    ranks = counts.select(
+    ranks = counts_below(counts, GROUP, "price_PLN", "_n").select(
         F.col("producer").alias("_p"), F.col("model").alias("_m"),
         F.col("price_PLN").alias("_price"),
-        F.when(total > 1, below / (total - 1)).otherwise(F.lit(0.0)).alias("pct_rank"),
+        F.when(F.col("total") > 1, F.col("below") / (F.col("total") - 1))
+        .otherwise(F.lit(0.0)).alias("pct_rank"),
     )
     cond = (
         F.col("producer").eqNullSafe(F.col("_p")) & (F.col("model") == F.col("_m"))

@@ -53,3 +53,23 @@ def test_job_matches_sql_on_odd_rows(spark, data_root, job, sql):
     import os
     d = os.path.join(data_root, "odd")
     assert_same_rows(job(spark, d), d, sql)
+
+
+def test_running_counts_span_tasks(spark):
+    """A group split over many range partitions still gets exact counts."""
+    from pyspark.sql import functions as F
+
+    from motorlens.operators.market import counts_below
+    rows = [("hot", float(p), 1 + p % 3) for p in range(400)] + [("cold", 5.0, 2), ("cold", 1.0, 1)]
+    df = spark.createDataFrame(rows, "g string, v double, w bigint")
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = {(r.g, r.v): (r.below, r.total) for r in counts_below(df, ["g"], "v", "w").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    want = {}
+    for g, v, _ in rows:
+        same = [(v2, w2) for g2, v2, w2 in rows if g2 == g]
+        want[(g, v)] = (sum(w2 for v2, w2 in same if v2 < v), sum(w2 for _, w2 in same))
+    assert got == want
