@@ -66,7 +66,9 @@ def run_listing_etl(spark: SparkSession, raw_csv_path: str, payloads: DataFrame,
     rate table has no valid payload.  The whole previous dataset at
     ``output_path`` is replaced.  Returns the dataset read back.
     """
-    rates = rate_table_rates(payloads, table)
+    # The rate table is tiny and used several times: parse it once and keep
+    # it in the checkpoint folder, which survives lost executors.
+    rates = rate_table_rates(payloads, table).checkpoint()
     if rates.limit(1).count() == 0:
         raise NoValidRates(f"no valid exchange-rate payload for table {table!r}")
     raw = read_raw_csv(spark, raw_csv_path)

@@ -25,10 +25,15 @@ def write_raw_csv(records: DataFrame, path: str) -> None:
     """Write the fifteen raw columns in order, replacing earlier output.
 
     Output is many files, one per task, so that later reads stay parallel
-    (a CSV with line breaks inside values cannot be split within a file).
+    (a CSV with line breaks inside values cannot be split within a file);
+    input with fewer splits than cores is spread round-robin first.
     """
+    records = records.select(*RAW_COLUMNS)
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < cores:
+        records = records.repartition(cores)
     (
-        records.select(*RAW_COLUMNS)
+        records
         .write.mode("overwrite")
         .options(**_COMMON)
         .option("quoteAll", "false")
