@@ -135,3 +135,17 @@ def saved_search_cheapest(spark, tables_dir) -> DataFrame:
     """Offer urls at the lowest matching price of every valid saved search."""
     return saved_searches.search_cheapest(
         _listings(spark, tables_dir), tables.saved_searches(spark, tables_dir))
+
+
+def compare_producers_numeric(spark, tables_dir, f: ReportFilter = DASHBOARD_FILTER) -> DataFrame:
+    """Producer price statistics under the year and price bounds, as numbers.
+
+    The same groups as :func:`compare_producers`, unformatted, so that
+    callers can sort by price.
+    """
+    return reports.compare_producers(_listings(spark, tables_dir), f, formatted=False)
+
+
+def model_statistics_numeric(spark, tables_dir, f: ReportFilter = DASHBOARD_FILTER) -> DataFrame:
+    """Year range, price statistics and count of the chosen model, as numbers."""
+    return reports.model_statistics(_listings(spark, tables_dir, f), f, formatted=False)

@@ -96,3 +96,13 @@ SAVED_SEARCH_CHEAPEST_SQL = LISTING_CTES + _SEARCHES + """
 SELECT DISTINCT m.search_id, m.url, m.price_PLN FROM matched m
 JOIN (SELECT search_id, min(price_PLN) AS low FROM matched GROUP BY search_id) l
   ON m.search_id = l.search_id AND m.price_PLN = l.low"""
+
+COMPARE_PRODUCERS_NUMERIC_SQL = LISTING_CTES + f"""
+SELECT producer, avg(price_PLN) AS avg_price, max(price_PLN) AS max_price,
+  min(price_PLN) AS min_price, count(*) AS advertises_amount
+FROM curated WHERE {_BOUNDS} GROUP BY producer"""
+
+MODEL_STATISTICS_NUMERIC_SQL = LISTING_CTES + f"""
+SELECT producer, model, max(year) AS max_year, min(year) AS min_year, avg(price_PLN) AS avg_price,
+  max(price_PLN) AS max_price, min(price_PLN) AS min_price, count(*) AS advertisements_amount
+FROM curated WHERE {_FULL} GROUP BY producer, model"""

@@ -19,6 +19,8 @@ CASES = [
     (reporting.compare_models, reporting_sql.COMPARE_MODELS_SQL),
     (reporting.lowest_price_offers, reporting_sql.LOWEST_PRICE_OFFERS_SQL),
     (reporting.lowest_mileage_offers, reporting_sql.LOWEST_MILEAGE_OFFERS_SQL),
+    (reporting.compare_producers_numeric, reporting_sql.COMPARE_PRODUCERS_NUMERIC_SQL),
+    (reporting.model_statistics_numeric, reporting_sql.MODEL_STATISTICS_NUMERIC_SQL),
     (reporting.saved_search_validation, reporting_sql.SAVED_SEARCH_VALIDATION_SQL),
     (reporting.saved_search_counts, reporting_sql.SAVED_SEARCH_COUNTS_SQL),
     (reporting.saved_search_model_stats, reporting_sql.SAVED_SEARCH_MODEL_STATS_SQL),
