@@ -131,3 +131,15 @@ def test_segments_and_deal_scores_cover_current_offers(spark, sf_tiny):
     assert deals.where("fair_price_pln IS NULL OR deal_score IS NULL").count() == 0
     top = deals.groupBy("producer", "model").agg(F.min("segment_rank").alias("r"))
     assert top.where("r <> 1").count() == 0
+
+
+def test_deal_ranks_are_dense_per_model(spark, sf_small):
+    deals = learning.deal_score(spark, sf_small)
+    per_model = deals.groupBy("producer", "model").agg(
+        F.count(F.lit(1)).alias("n"), F.min("segment_rank").alias("lo"),
+        F.max("segment_rank").alias("hi"), F.count_distinct("segment_rank").alias("d"))
+    assert per_model.where("lo <> 1 OR hi <> n OR d <> n").count() == 0
+    from pyspark.sql import Window
+    w = Window.partitionBy("producer", "model").orderBy(F.col("deal_score").desc(), "url")
+    check = deals.withColumn("want", F.row_number().over(w))
+    assert check.where("want <> segment_rank").count() == 0
