@@ -95,6 +95,27 @@ def test_similar_offers_with_many_price_ties(spark):
     assert got == want
 
 
+def test_similar_offers_across_many_tasks(spark):
+    import random
+    rnd = random.Random(5)
+    rows = [_row(f"u{i:03d}", price=float(rnd.choice(range(0, 400, 7))), year=rnd.choice([2018, 2019]),
+                 producer=rnd.choice(["Vendra", None])) for i in range(300)]
+    offers = spark.createDataFrame(rows, LISTING_SCHEMA)
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "24")
+    try:
+        got = {(r.url, r.similar_url, r.rank) for r in similarity.similar_offers(offers, k=5).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    want = set()
+    d = [dict(zip(LISTING_SCHEMA.fieldNames(), r)) for r in rows]
+    for a in d:
+        others = sorted((abs(b["price_PLN"] - a["price_PLN"]), b["url"]) for b in d
+                        if b["url"] != a["url"] and b["year"] == a["year"] and b["producer"] == a["producer"])
+        want |= {(a["url"], u, i + 1) for i, (_, u) in enumerate(others[:5])}
+    assert got == want
+
+
 def test_model_imputation_meets_quality_bar(spark, sf_small):
     pred = learning.missing_model_imputation(spark, sf_small)
     clean = cleaned_listings(spark, sf_small)
