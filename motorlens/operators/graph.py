@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motorlens.session import checkpoint_root
+
 VEHICLE_KEY = ["producer", "model", "year", "mileage", "color"]
 
 
@@ -42,6 +44,7 @@ def connected_components(spark: SparkSession, edges: DataFrame,
     before the shuffle.  Lineage is cut with reliable checkpoints in the
     session's checkpoint folder (every round by default).
     """
+    checkpoint_root(spark)
     labels = edges.select("url").distinct().withColumn("label", F.col("url"))
     rounds = 0
     while True:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from motorlens.operators.cleaning import clean_listings as _clean
 from motorlens.operators.cleaning import quarantine_reasons
 from motorlens.operators.currency import convert_prices as _convert
-from motorlens.session import shared_dir
+from motorlens.session import checkpoint_root, shared_dir
 from motorlens.sources import tables
 from motorlens.sources.curated import as_read_back, read_curated, write_partitioned
 from motorlens.sources.raw_csv import read_raw_csv, write_raw_csv
@@ -68,6 +68,7 @@ def run_listing_etl(spark: SparkSession, raw_csv_path: str, payloads: DataFrame,
     """
     # The rate table is tiny and used several times: parse it once and keep
     # it in the checkpoint folder, which survives lost executors.
+    checkpoint_root(spark)
     rates = rate_table_rates(payloads, table).checkpoint()
     if rates.limit(1).count() == 0:
         raise NoValidRates(f"no valid exchange-rate payload for table {table!r}")
