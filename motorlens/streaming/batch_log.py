@@ -1,11 +1,14 @@
-"""Per-batch result folders with idempotent writes."""
+"""Per-batch result folders with idempotent writes and compaction."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from motorlens.sources.storage import list_dirs
+from motorlens.sources.storage import is_committed, list_dirs
 
 
 class BatchLog:
@@ -14,22 +17,59 @@ class BatchLog:
     Writing a batch replaces its folder, so replaying a batch after a
     failure leaves exactly one copy.  Folders of unfinished writes hold
     no committed files and are invisible to readers.
+
+    With a ``merge`` function (the job's own order-independent reduction,
+    such as a latest-by or a sum per key), every ``compact_every`` batches
+    the log is folded into ``root/_base/upto=N``.  Readers then take the
+    newest committed base and only the batches after it, so reading stays
+    proportional to the reduced state rather than to the stream's age.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType,
+                 merge: Callable[[DataFrame], DataFrame] | None = None,
+                 compact_every: int = 50):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.merge = merge
+        self.compact_every = compact_every
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
             f"{self.root}/batch_id={batch_id}")
+        if self.merge is not None and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(batch_id)
+
+    def _base(self) -> tuple[int, str] | None:
+        marks = [d for d in list_dirs(self.spark, f"{self.root}/_base") if d.startswith("upto=")]
+        done = sorted(int(d[5:]) for d in marks
+                      if is_committed(self.spark, f"{self.root}/_base/{d}"))
+        if not done:
+            return None
+        return done[-1], f"{self.root}/_base/upto={done[-1]}"
 
     def read(self, before: int | None = None) -> DataFrame:
         """All committed rows, optionally only of batches before ``before``."""
-        if not list_dirs(self.spark, self.root):
+        base = self._base()
+        parts = []
+        if base is not None and (before is None or before > base[0]):
+            parts.append(self.spark.read.schema(self.schema).parquet(base[1]))
+        if any(d.startswith("batch_id=") for d in list_dirs(self.spark, self.root)):
+            batches = self.spark.read.option("mergeSchema", "false").parquet(self.root)
+            if base is not None and (before is None or before > base[0]):
+                batches = batches.where(F.col("batch_id") > base[0])
+            if before is not None:
+                batches = batches.where(F.col("batch_id") < before)
+            parts.append(batches.select(*self.schema.fieldNames()))
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
-        df = self.spark.read.option("mergeSchema", "false").parquet(self.root)
-        if before is not None:
-            df = df.where(df["batch_id"] < before)
-        return df.select(*self.schema.fieldNames())
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    def compact(self, upto: int) -> None:
+        """Fold every committed batch up to ``upto`` into a new base."""
+        current = self.read(before=upto + 1)
+        self.merge(current).select(*self.schema.fieldNames()).write.mode("overwrite").parquet(
+            f"{self.root}/_base/upto={upto}")
