@@ -26,11 +26,11 @@ NO_MID = "no_mid"
 OK = "ok"
 
 
-def _entry_code(e: Column) -> Column:
+def entry_code(e: Column) -> Column:
     return F.try_variant_get(e, "$.code", "string")
 
 
-def _entry_mid(e: Column) -> Column:
+def entry_mid(e: Column) -> Column:
     """The entry's mid when it is a JSON number, else NULL."""
     raw = F.try_variant_get(e, "$.mid", "variant")
     return F.when(
@@ -60,9 +60,9 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         payloads.withColumn("_doc", F.try_parse_json(F.col("body")))
         .withColumn("entries", F.try_variant_get(doc, "$[0].rates", "array<variant>"))
         .withColumn("effective_date", F.try_variant_get(doc, "$[0].effectiveDate", "string"))
-        .withColumn("_codes", F.filter(F.transform("entries", _entry_code),
+        .withColumn("_codes", F.filter(F.transform("entries", entry_code),
                                        lambda c: c.isNotNull()))
-        .withColumn("_has_mid", F.exists("entries", lambda e: _entry_mid(e).isNotNull()))
+        .withColumn("_has_mid", F.exists("entries", lambda e: entry_mid(e).isNotNull()))
         .withColumn("rates", F.when(F.col("entries").isNotNull(), F.size("entries")))
         .withColumn("verdict", verdict)
         .withColumn("valid", F.col("verdict").isin(OK, NO_MID))
@@ -96,8 +96,8 @@ def _latest_by(df: DataFrame, keys: list[str]) -> DataFrame:
 def _explode_entries(df: DataFrame) -> DataFrame:
     return df.select("*", F.posexplode("entries").alias("_pos", "_entry")).select(
         "*",
-        _entry_code(F.col("_entry")).alias("code"),
-        _entry_mid(F.col("_entry")).alias("mid"),
+        entry_code(F.col("_entry")).alias("code"),
+        entry_mid(F.col("_entry")).alias("mid"),
     )
 
 
