@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for crawl jobs that need no HTML parsing."""
+"""Check SQL (DuckDB dialect) for crawl jobs that need no HTML parsing."""
 
 _DAY = "CAST(timezone('UTC', fetched_at) AS DATE)"
 _KIND = ("CASE WHEN contains(url, '/osobowe?page=') THEN 'search' "

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the transform jobs.
+"""Check SQL (DuckDB dialect) for the transform jobs.
 
 Each constant is a complete query over the landed tables registered as
 views under their own names.  Tests run it next to the Spark job and

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the market analytics jobs."""
+"""Check SQL (DuckDB dialect) for the market analytics jobs."""
 
 from motorlens.plans.listings_sql import LISTING_CTES, RATE_HISTORY_CTES, _TYPED_LISTINGS
 

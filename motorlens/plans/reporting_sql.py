@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the dashboard reports.
+"""Check SQL (DuckDB dialect) for the dashboard reports.
 
 The filter is the dashboard's opening request: producer 'Vendra', model
 'K2', years 1900 to 2999, no price bounds.

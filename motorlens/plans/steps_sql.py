@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the single-step jobs."""
+"""Check SQL (DuckDB dialect) for the single-step jobs."""
 
 from motorlens.plans.listings_sql import LISTING_CTES, _EDGE_SPACE, _PAYLOADS
 

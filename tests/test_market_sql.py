@@ -1,4 +1,4 @@
-"""Market, history, quality and crawl-health jobs against their reference SQL."""
+"""Market, history, quality and crawl-health jobs against their check SQL."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Report and transform jobs against their reference SQL."""
+"""Report and transform jobs against their check SQL."""
 
 import pytest
 

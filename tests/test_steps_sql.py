@@ -1,4 +1,4 @@
-"""Single-step jobs against their reference SQL."""
+"""Single-step jobs against their check SQL."""
 
 import pytest
 
