@@ -109,8 +109,11 @@ def price_rank_in_model(listings: DataFrame) -> DataFrame:
         "url", "extract_date", "producer", "model", "price_PLN", "pct_rank")
 
 
-def _two_way(df: DataFrame, flag, yes: str, no: str, out: list[str]) -> DataFrame:
+def _two_way(df: DataFrame, flag, out: list[str]) -> DataFrame:
+    """Counts and mean prices of rows with and without ``flag`` per model,
+    and the difference of the means; names come from ``out``."""
     yes_n, no_n, yes_avg, no_avg, diff = out
+    flag = F.coalesce(flag, F.lit(False))
     return df.groupBy(*GROUP).agg(
         F.count_if(flag).alias(yes_n),
         F.count_if(~flag).alias(no_n),
@@ -122,13 +125,13 @@ def _two_way(df: DataFrame, flag, yes: str, no: str, out: list[str]) -> DataFram
 def used_vs_new_gap(listings: DataFrame) -> DataFrame:
     """Mean PLN price of new ('Nowy') against used ('Używany') offers per model."""
     rows = _priced(listings).where(F.col("isUsed").isin("Nowy", "Używany"))
-    return _two_way(rows, F.col("isUsed") == "Nowy", "Nowy", "Używany",
+    return _two_way(rows, F.col("isUsed") == "Nowy",
                     ["new_offers", "used_offers", "new_avg", "used_avg", "gap"])
 
 
 def accident_free_premium(listings: DataFrame) -> DataFrame:
     """Mean PLN price of offers declared accident-free ('Tak') against the rest."""
-    return _two_way(_priced(listings), F.col("no_accident") == "Tak", "Tak", "",
+    return _two_way(_priced(listings), F.col("no_accident") == "Tak",
                     ["declared_offers", "other_offers", "declared_avg", "other_avg", "premium"])
 
 

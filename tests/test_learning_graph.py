@@ -1,7 +1,6 @@
 """Learning and graph jobs: brute-force checks on built rows, held-out quality."""
 
 import itertools
-import os
 
 from pyspark.sql import functions as F
 

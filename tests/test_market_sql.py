@@ -57,8 +57,6 @@ def test_job_matches_sql_on_odd_rows(spark, data_root, job, sql):
 
 def test_running_counts_span_tasks(spark):
     """A group split over many range partitions still gets exact counts."""
-    from pyspark.sql import functions as F
-
     from motorlens.operators.market import counts_below
     rows = [("hot", float(p), 1 + p % 3) for p in range(400)] + [("cold", 5.0, 2), ("cold", 1.0, 1)]
     df = spark.createDataFrame(rows, "g string, v double, w bigint")
