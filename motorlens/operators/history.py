@@ -117,3 +117,40 @@ def daily_offer_flow(raw: DataFrame) -> DataFrame:
                 F.coalesce("new_offers", F.lit(0)).alias("new_offers"),
                 F.coalesce("last_offers", F.lit(0)).alias("last_offers"))
     )
+
+
+def _url_models(clean: DataFrame) -> DataFrame:
+    """Each url's producer and model from its newest sighting."""
+    newest = F.max_by(F.struct("producer", "model"), F.struct("extract_date", "producer", "model"))
+    return clean.groupBy("url").agg(newest.alias("_pm")).select("url", "_pm.producer", "_pm.model")
+
+
+def time_on_market_by_model(raw: DataFrame, clean: DataFrame) -> DataFrame:
+    """How long offers that are no longer listed stayed online, per model.
+
+    An offer is gone when its last sighting is before the newest crawl
+    day; days_listed is the number of days from first to last sighting.
+    """
+    latest = raw.agg(F.max(F.to_date("extract_date"))).scalar()
+    gone = (
+        offer_spans(raw).where(F.col("last_seen") < latest)
+        .withColumn("days_listed", F.datediff("last_seen", "first_seen"))
+    )
+    return (
+        gone.join(_url_models(clean), "url")
+        .groupBy("producer", "model")
+        .agg(F.count(F.lit(1)).alias("gone_offers"),
+             F.median("days_listed").alias("median_days_listed"),
+             F.avg("days_listed").alias("avg_days_listed"))
+    )
+
+
+def price_cut_share_by_model(raw: DataFrame, clean: DataFrame) -> DataFrame:
+    """Share of each model's offers that cut their asking price at least once."""
+    cut = price_drops(raw).select("url").distinct().withColumn("_cut", F.lit(1))
+    return (
+        _url_models(clean).join(cut, "url", "left")
+        .groupBy("producer", "model")
+        .agg(F.count(F.lit(1)).alias("offers"), F.count("_cut").alias("cut_offers"))
+        .withColumn("cut_share", F.col("cut_offers") / F.col("offers"))
+    )

@@ -162,3 +162,13 @@ def approx_top_models(spark, tables_dir) -> DataFrame:
 def stratified_offer_sample(spark, tables_dir) -> DataFrame:
     """About one percent of each producer's distinct offers, at least one."""
     return sketches.stratified_offer_sample(_curated(spark, tables_dir))
+
+
+def time_on_market_by_model(spark, tables_dir) -> DataFrame:
+    """Median and mean days listed of offers no longer online, per model."""
+    return history.time_on_market_by_model(_raw(spark, tables_dir), cleaned_listings(spark, tables_dir))
+
+
+def price_cut_share_by_model(spark, tables_dir) -> DataFrame:
+    """Share of each model's offers that cut their price at least once."""
+    return history.price_cut_share_by_model(_raw(spark, tables_dir), cleaned_listings(spark, tables_dir))

@@ -267,3 +267,30 @@ FROM curated GROUP BY 1, 2"""
 APPROX_TOP_MODELS_SQL = LISTING_CTES + """
 SELECT producer, model, count(*) AS rows_estimate FROM curated
 GROUP BY producer, model ORDER BY rows_estimate DESC, producer NULLS FIRST, model NULLS FIRST LIMIT 20"""
+
+_URL_MODELS = """
+url_models AS (
+  SELECT url, arg_max(producer, (extract_date, producer, model)) AS producer,
+         arg_max(model, (extract_date, producer, model)) AS model
+  FROM clean GROUP BY url
+)"""
+
+TIME_ON_MARKET_BY_MODEL_SQL = LISTING_CTES + "," + _URL_MODELS + """,
+spans AS (
+  SELECT url, min(CAST(extract_date AS DATE)) AS f, max(CAST(extract_date AS DATE)) AS l
+  FROM raw_listings GROUP BY url
+),
+gone AS (
+  SELECT url, date_diff('day', f, l) AS days_listed FROM spans
+  WHERE l < (SELECT max(CAST(extract_date AS DATE)) FROM raw_listings)
+)
+SELECT m.producer, m.model, count(*) AS gone_offers, median(g.days_listed) AS median_days_listed,
+  avg(g.days_listed) AS avg_days_listed
+FROM gone g JOIN url_models m USING (url) GROUP BY m.producer, m.model"""
+
+PRICE_CUT_SHARE_BY_MODEL_SQL = ("WITH drops AS (" + PRICE_DROPS_SQL + "), "
+                                + LISTING_CTES[len("WITH "):] + "," + _URL_MODELS + """
+SELECT m.producer, m.model, count(*) AS offers,
+  count(*) FILTER (WHERE m.url IN (SELECT url FROM drops)) AS cut_offers,
+  count(*) FILTER (WHERE m.url IN (SELECT url FROM drops)) / count(*) AS cut_share
+FROM url_models m GROUP BY m.producer, m.model""")
