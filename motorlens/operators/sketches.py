@@ -7,6 +7,8 @@ import random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motorlens.operators.market import counts_below
+
 
 def approx_price_quantiles(listings: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile PLN price per producer.
@@ -51,16 +53,21 @@ def approx_top_models(listings: DataFrame, k: int = 20) -> DataFrame:
 
 def stratified_offer_sample(listings: DataFrame, fraction: float = 0.01,
                             seed: int | None = None) -> DataFrame:
-    """About ``fraction`` of each producer's distinct urls, at least one each.
+    """A uniform random sample of each producer's distinct urls.
 
-    Every url gets a uniform key from a seeded hash of the url; urls with
-    a key below ``fraction`` are chosen, and each producer's url with the
-    smallest key is added so no stratum is empty.  The key depends only on
-    the url and the seed, so recomputed tasks choose the same urls.
+    Every url gets a random key from a seeded hash of the url; each
+    producer keeps its max(1, round(fraction x m)) urls with the smallest
+    keys, m being its number of urls.  Every url of a stratum is equally
+    likely to be chosen, whatever its price, and the sample size is fixed
+    rather than random.  Keys depend only on the url and the seed, so
+    recomputed tasks choose the same urls; ranks come from
+    range-partitioned running counts, so a large producer spans tasks.
     """
     seed = random.randrange(1 << 30) if seed is None else seed
-    key = F.xxhash64(F.col("url"), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
-    population = listings.select("producer", "url").distinct().withColumn("_key", key)
-    chosen = population.where(F.col("_key") < fraction).select("producer", "url")
-    first = population.groupBy("producer").agg(F.min_by("url", "_key").alias("url"))
-    return chosen.unionByName(first).distinct()
+    key = F.xxhash64(F.col("url"), F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))
+    population = listings.select("producer", "url").distinct().select(
+        "producer", F.struct(key.alias("k"), F.col("url").alias("u")).alias("_order"),
+        F.lit(1).alias("_w"))
+    ranked = counts_below(population, ["producer"], "_order", "_w")
+    take = F.greatest(F.lit(1), F.round(F.col("total") * fraction)).cast("long")
+    return ranked.where(F.col("below") < take).select("producer", F.col("_order.u").alias("url"))

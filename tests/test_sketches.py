@@ -60,3 +60,20 @@ def test_stratified_sample_sizes(spark, sf_small):
         e = 0.01 * m
         low, high = max(1, e - 3 * math.sqrt(e) - 1), max(1, e + 3 * math.sqrt(e) + 1)
         assert low <= taken.get(producer, 0) <= high
+
+
+def test_stratified_sample_is_uniform_within_a_stratum(spark):
+    from motorlens.operators.sketches import stratified_offer_sample
+    rows = [("Vendra", f"u{i:04d}") for i in range(2000)] + [("Kia", "k1"), (None, "n1"), (None, "n2")]
+    df = spark.createDataFrame(rows, "producer string, url string")
+    hits = {}
+    for seed in range(12):
+        got = stratified_offer_sample(df, seed=seed).collect()
+        sizes = {}
+        for r in got:
+            sizes[r.producer] = sizes.get(r.producer, 0) + 1
+            hits[r.url] = hits.get(r.url, 0) + 1
+        assert sizes == {"Vendra": 20, "Kia": 1, None: 1}
+    # Over the seeds, the chosen Vendra urls spread over the whole stratum.
+    chosen = [int(u[1:]) for u in hits if u.startswith("u")]
+    assert len(chosen) > 150 and min(chosen) < 200 and max(chosen) > 1800
