@@ -32,11 +32,12 @@ def convert_prices(listings: DataFrame, rates: DataFrame,
 
 
 def convert_prices_asof(listings: DataFrame, history: DataFrame,
-                        home_currency: str = HOME_CURRENCY) -> DataFrame:
+                        home_currency: str = HOME_CURRENCY,
+                        extra_columns: tuple[str, ...] = ()) -> DataFrame:
     """Price in PLN at the rate effective on each offer's crawl day.
 
     ``history`` has ``code``, ``effective_date`` (date) and ``mid`` of one
-    rate table.  For a foreign currency the rate is the history row with
+    rate table.  ``extra_columns`` of the input are carried along.  For a foreign currency the rate is the history row with
     the same code and the greatest effective date not after the row's
     extract_date; ``rate_date`` is that date.
 
@@ -80,8 +81,28 @@ def convert_prices_asof(listings: DataFrame, history: DataFrame,
     )
     is_home = F.col("price_currency") == F.lit(home_currency)
     return joined.select(
-        "url", "extract_date", "price", "price_currency",
+        "url", "extract_date", "price", "price_currency", *extra_columns,
         F.when(~is_home, F.col("rate_date")).alias("rate_date"),
         F.when(is_home, F.col("price").cast("double"))
         .otherwise(F.col("price") * F.col("_mid")).alias("price_pln_asof"),
     )
+
+
+def fx_effect_by_currency(priced: DataFrame, history: DataFrame,
+                          home_currency: str = HOME_CURRENCY) -> DataFrame:
+    """How far today's rate moves converted prices from the crawl-day rate.
+
+    Over foreign-currency rows priced both ways: rows, the mean PLN price
+    at today's rate and at the crawl-day rate, and the mean relative
+    difference in percent.
+    """
+    both = convert_prices_asof(priced, history, home_currency, extra_columns=("price_PLN",))
+    both = both.where((F.col("price_currency") != F.lit(home_currency))
+                      & F.col("price_PLN").isNotNull() & (F.col("price_pln_asof") > 0))
+    return both.groupBy("price_currency").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("price_PLN").alias("avg_pln_today"),
+        F.avg("price_pln_asof").alias("avg_pln_crawl_day"),
+        F.avg(F.lit(100.0) * (F.col("price_PLN") - F.col("price_pln_asof")) / F.col("price_pln_asof"))
+        .alias("avg_diff_pct"),
+    )

@@ -122,7 +122,7 @@ FROM payload_check""")
 RATE_TABLE_RATES_SQL = ("WITH " + _PAYLOADS + "," + _current_rates("a")
                         + "\nSELECT * FROM rates_a")
 
-RATE_HISTORY_CTES = ("WITH " + _PAYLOADS + """,
+_RATE_HISTORY = """
 dated AS (
   SELECT *, TRY_CAST(effective_date AS DATE) AS eff_day FROM payload_check
   WHERE verdict IN ('ok', 'no_mid') AND regexp_matches(effective_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
@@ -137,7 +137,9 @@ history AS (
   SELECT l.rate_table, l.eff_day AS effective_date, e.code, e.mid
   FROM latest_dated l JOIN payload_entries e USING (payload_id)
   WHERE e.mid IS NOT NULL
-)""")
+)"""
+
+RATE_HISTORY_CTES = "WITH " + _PAYLOADS + "," + _RATE_HISTORY
 
 RATE_HISTORY_SQL = RATE_HISTORY_CTES + "\nSELECT * FROM history"
 

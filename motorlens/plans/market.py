@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motorlens.operators import history, market, quality, sketches
+from motorlens.operators import currency, history, market, quality, sketches
 from motorlens.operators.currency import convert_prices_asof
 from motorlens.plans.listings import cleaned_listings, curated_listings, priced_listings
 from motorlens.sources import rates, tables
@@ -172,3 +172,9 @@ def time_on_market_by_model(spark, tables_dir) -> DataFrame:
 def price_cut_share_by_model(spark, tables_dir) -> DataFrame:
     """Share of each model's offers that cut their price at least once."""
     return history.price_cut_share_by_model(_raw(spark, tables_dir), cleaned_listings(spark, tables_dir))
+
+
+def fx_effect_by_currency(spark, tables_dir) -> DataFrame:
+    """Difference between today's-rate and crawl-day-rate PLN prices per currency."""
+    hist = rates.rate_history(tables.rate_payloads(spark, tables_dir)).where("rate_table = 'a'")
+    return currency.fx_effect_by_currency(priced_listings(spark, tables_dir), hist)

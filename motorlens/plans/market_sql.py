@@ -1,6 +1,6 @@
 """Check SQL (DuckDB dialect) for the market analytics jobs."""
 
-from motorlens.plans.listings_sql import LISTING_CTES, RATE_HISTORY_CTES, _TYPED_LISTINGS
+from motorlens.plans.listings_sql import LISTING_CTES, RATE_HISTORY_CTES, _RATE_HISTORY, _TYPED_LISTINGS
 
 _PRICED_ROWS = "(SELECT * FROM curated WHERE price_PLN IS NOT NULL)"
 
@@ -294,3 +294,15 @@ SELECT m.producer, m.model, count(*) AS offers,
   count(*) FILTER (WHERE m.url IN (SELECT url FROM drops)) AS cut_offers,
   count(*) FILTER (WHERE m.url IN (SELECT url FROM drops)) / count(*) AS cut_share
 FROM url_models m GROUP BY m.producer, m.model""")
+
+FX_EFFECT_BY_CURRENCY_SQL = LISTING_CTES + "," + _RATE_HISTORY + """,
+fx_rows AS (
+  SELECT p.price_currency, p.price_PLN,
+    p.price * (SELECT h.mid FROM history h WHERE h.rate_table = 'a' AND h.code = p.price_currency
+               AND h.effective_date <= CAST(p.extract_date AS DATE)
+               ORDER BY h.effective_date DESC LIMIT 1) AS pln_asof
+  FROM priced p WHERE p.price_currency <> 'PLN'
+)
+SELECT price_currency, count(*) AS rows, avg(price_PLN) AS avg_pln_today, avg(pln_asof) AS avg_pln_crawl_day,
+  avg(100.0 * (price_PLN - pln_asof) / pln_asof) AS avg_diff_pct
+FROM fx_rows WHERE price_PLN IS NOT NULL AND pln_asof > 0 GROUP BY price_currency"""
