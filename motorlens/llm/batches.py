@@ -10,13 +10,21 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 
+class Numbered(dict):
+    """Numbers its keys in the order in which they are first looked up."""
+
+    def __missing__(self, key):
+        self[key] = number = len(self)
+        return number
+
+
 def with_computed(rows: DataFrame, keep: Sequence[str], read: Sequence[str], fields: str,
                   start: Callable[[], Callable[..., Sequence]]) -> DataFrame:
     """The columns ``keep`` of ``rows``, unchanged, followed by computed ones.
 
     ``fields`` is the DDL of the new columns.  ``start`` is called once per
     task and returns a function that takes one Python list for each column
-    in ``read`` and returns one sequence for each new column.  Rows keep
+    in ``read`` and returns one sequence or Arrow array for each new column.  Rows keep
     their order and number; kept columns never leave Arrow, so their types
     and nulls survive.
     """
@@ -34,7 +42,8 @@ def with_computed(rows: DataFrame, keep: Sequence[str], read: Sequence[str], fie
             arrays = [column.cast(types.field(i).type)
                       for i, column in enumerate(columns[:len(keep)])]
             for i, values in enumerate(added, len(keep)):
-                arrays.append(pa.array(values, types.field(i).type))
+                kind = types.field(i).type
+                arrays.append(values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind))
             yield pa.RecordBatch.from_arrays(arrays, schema=types)
 
     return source.mapInArrow(run, schema)

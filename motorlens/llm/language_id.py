@@ -19,10 +19,10 @@ from itertools import islice
 import numpy as np
 import pandas as pd
 import sentencepiece
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from motorlens.llm.batches import with_computed
+from motorlens.llm.batches import Numbered, with_computed
 
 UNKNOWN = "und"
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -132,14 +132,6 @@ def words_of(token: str) -> list[str]:
     ]
 
 
-class Numbered(dict):
-    """Numbers its keys in the order in which they are first looked up."""
-
-    def __missing__(self, key):
-        self[key] = number = len(self)
-        return number
-
-
 @dataclass(frozen=True)
 class LanguageModel:
     languages: list[str]
@@ -201,17 +193,18 @@ def train(documents: DataFrame, pieces: Sequence[str], sample_per_language: int
           rounds: int = 4) -> LanguageModel:
     """Fit piece probabilities on texts whose ``lang`` is given.
 
-    At most ``sample_per_language`` documents of each language are used,
-    chosen by a hash of their id and text.  The expected piece counts are
-    computed and added up in Spark; only one number per piece and language
-    comes back in each round.
+    About ``sample_per_language`` documents of each language are used, those
+    with the smallest hashes of their id and text.  The expected piece counts
+    are computed and added up in Spark; only one number per piece and
+    language comes back in each round.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.length("text")), "doc_id")
-    sample = (
-        documents.where("lang is not null and text is not null")
-        .select("doc_id", "lang", "text", F.row_number().over(order).alias("_nth"))
-        .where(F.col("_nth") <= sample_per_language)
-    )
+    labelled = documents.where("lang is not null and text is not null").select("lang", "doc_id", "text")
+    counts = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("_n")).collect()
+    languages = sorted(row["lang"] for row in counts)
+    share = F.create_map(*(
+        F.lit(value) for row in counts for value in (row["lang"], sample_per_language / row["_n"])))
+    place = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) / F.lit(2.0 ** 53)
+    sample = labelled.where(place < share[F.col("lang")]) if counts else labelled
 
     def count(batches):
         for batch in batches:
@@ -227,7 +220,6 @@ def train(documents: DataFrame, pieces: Sequence[str], sample_per_language: int
         sample.select("lang", "text").mapInPandas(count, "lang string, word string, n long")
         .groupBy("lang", "word").agg(F.sum("n").alias("n")).cache()
     )
-    languages = sorted(row["lang"] for row in words.select("lang").distinct().collect())
     table = np.zeros((len(pieces) + 2, len(languages)))
     table[:-1] = 1.0 / (len(pieces) + 1)
     for _ in range(rounds if languages else 0):

@@ -6,10 +6,16 @@ returns one result for the whole table.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlens.llm import language_id, main_text, passage_quality
+from motorlens.llm import (
+    block_neighbours, impact_search, language_id, main_text, mixing, passage_quality, piece_codec,
+    surrogates,
+)
 from motorlens.sources.tables import read_table
 
 # Scores from which a document counts as good.
@@ -21,6 +27,11 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
+def surrogate_key() -> str:
+    """The key in SURROGATE_KEY; without one, a new key that only this run knows."""
+    return os.environ.get("SURROGATE_KEY") or secrets.token_hex(16)
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, learned from the other folds' labelled texts."""
     documents = read_table(spark, tables_dir, "documents")
@@ -43,3 +54,32 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = passage_quality.score_quality(
         documents.select("doc_id", "text", held_out.alias("held_out")), model, ["doc_id", "held_out"])
     return scored.withColumn("predicted", (F.col("score") >= GOOD_QUALITY).cast("int"))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, checked and decoded again."""
+    return piece_codec.encode_texts(read_table(spark, tables_dir, "documents"))
+
+
+def private_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with surrogates in place of personal data."""
+    return surrogates.replace_personal_data(read_table(spark, tables_dir, "documents"), surrogate_key())
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents repeated so that small sources weigh more, in random order."""
+    documents = read_table(spark, tables_dir, "documents")
+    rates = mixing.repetition_rates(documents, mixing.tempered_weights(documents))
+    return mixing.replicate(documents, rates)
+
+
+def top_vector_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten highest integer scores for every hundredth vector."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return impact_search.top_scores(vectors, F.col("vec_id") % 100 == 0, 10)
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty nearest neighbours of every twentieth vector."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return block_neighbours.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, 20)
