@@ -33,43 +33,48 @@ def shared_keys(listings: DataFrame, min_mileage: int = 1000,
     return edges.join(shared, "key", "left_semi")
 
 
-def connected_components(spark: SparkSession, edges: DataFrame,
-                         checkpoint_every: int = 1) -> DataFrame:
-    """Label every url with the smallest url of its component.
+def smallest_reachable(edges: DataFrame) -> DataFrame:
+    """node and smallest for every node of an undirected graph.
 
-    Minimum-label propagation over the bipartite url-key graph: each key
-    takes the smallest label of its urls, each url the smallest label of
-    its keys, until no label changes.  Each round is two aggregations with
-    map-side partial minima, so a key shared by very many urls is reduced
-    before the shuffle.  Lineage is cut with reliable checkpoints in the
-    session's checkpoint folder (every round by default).
+    ``edges`` has the columns a and b; loops only make their node known.
+    Alternates large-star rounds, which point a node's larger neighbours to
+    the smallest one, and small-star rounds, which do so with the smaller
+    ones.  Paths halve each time, so long chains need few rounds.  Every
+    round is checkpointed in the session's checkpoint folder.
     """
-    checkpoint_root(spark)
-    labels = edges.select("url").distinct().withColumn("label", F.col("url"))
-    rounds = 0
+    checkpoint_root(edges.sparkSession)
+    nodes = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
+    # Every edge points from its larger to its smaller end.
+    stars = edges.where("a != b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    before = None
     while True:
-        key_label = edges.join(labels, "url").groupBy("key").agg(F.min("label").alias("label"))
-        new = (
-            edges.join(key_label, "key").groupBy("url").agg(F.min("label").alias("label"))
-        )
-        rounds += 1
-        if rounds % checkpoint_every == 0:
-            new = new.checkpoint()
-        changed = (
-            new.join(labels.withColumnRenamed("label", "_old"), "url")
-            .where(F.col("label") < F.col("_old")).limit(1).count()
-        )
-        labels = new
-        if changed == 0:
-            return labels
+        both = stars.union(stars.select("b", "a"))
+        centre = both.groupBy("a").agg(F.min("b").alias("_least")).select(
+            "a", F.least("a", "_least").alias("_least"))
+        large = both.where("b > a").join(centre, "a").select(F.col("b").alias("a"), F.col("_least").alias("b"))
+        large = large.distinct()
+        centre = large.groupBy("a").agg(F.min("b").alias("_least"))
+        small = large.join(centre, "a").select(
+            F.explode(F.array("a", "b")).alias("a"), F.col("_least").alias("b")).where("a != b")
+        stars = small.distinct().checkpoint()
+        now = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    return nodes.join(stars.withColumnRenamed("a", "node"), "node", "left").select(
+        "node", F.coalesce("b", "node").alias("smallest"))
 
 
 def duplicate_vehicle_components(spark: SparkSession, listings: DataFrame) -> DataFrame:
     """Urls in components of at least two urls: url, component, size."""
-    labels = connected_components(spark, shared_keys(listings))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    edges = shared_keys(listings)
+    # Every url of a key is tied to the key's smallest one.
+    smallest = edges.groupBy("key").agg(F.min("url").alias("a"))
+    labels = smallest_reachable(edges.join(smallest, "key").select("a", F.col("url").alias("b")))
+    sizes = labels.groupBy("smallest").agg(F.count(F.lit(1)).alias("size"))
     return (
-        labels.join(sizes, "label")
+        labels.join(sizes, "smallest")
         .where(F.col("size") >= 2)
-        .select("url", F.col("label").alias("component"), "size")
+        .select(F.col("node").alias("url"), F.col("smallest").alias("component"), "size")
     )
