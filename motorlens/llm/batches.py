@@ -10,6 +10,10 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 
+# Rows that are Python objects at the same time; texts can be long.
+ROWS_AT_ONCE = 500
+
+
 class Numbered(dict):
     """Numbers its keys in the order in which they are first looked up."""
 
@@ -36,7 +40,8 @@ def with_computed(rows: DataFrame, keep: Sequence[str], read: Sequence[str], fie
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = to_arrow_schema(schema)
         compute = start()
-        for batch in batches:
+        for batch in (batch.slice(at, ROWS_AT_ONCE) for batch in batches
+                      for at in range(0, batch.num_rows, ROWS_AT_ONCE)):
             columns = batch.columns
             added = compute(*(column.to_pylist() for column in columns[len(keep):]))
             arrays = [column.cast(types.field(i).type)

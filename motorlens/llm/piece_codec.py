@@ -28,7 +28,7 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
 WORD = re.compile(" +[^ ]*")
 STOP = "\0"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 
 
 def default_model() -> str:

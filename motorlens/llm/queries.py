@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from motorlens.llm import (
     block_neighbours, impact_search, language_id, main_text, mixing, passage_quality, piece_codec,
-    surrogates,
+    shingle_join, surrogates,
 )
 from motorlens.sources.tables import read_table
 
@@ -83,3 +83,8 @@ def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty nearest neighbours of every twentieth vector."""
     vectors = read_table(spark, tables_dir, "embeddings")
     return block_neighbours.nearest_neighbours(vectors, F.col("vec_id") % 20 == 0, 20)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return shingle_join.similar_groups(read_table(spark, tables_dir, "documents"), words=3, percent=90)
