@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from motorlens.llm import (
     block_neighbours, impact_search, language_id, main_text, mixing, passage_quality, piece_codec,
-    shingle_join, surrogates,
+    repeats, shingle_join, surrogates,
 )
 from motorlens.sources.tables import read_table
 
 # Scores from which a document counts as good.
 GOOD_QUALITY = 0.3
+REPEAT_BYTES = 200
 
 
 def _fold(folds: int) -> Column:
@@ -88,3 +89,21 @@ def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return shingle_join.similar_groups(read_table(spark, tables_dir, "documents"), words=3, percent=90)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without byte strings of 200 that occur elsewhere."""
+    documents = read_table(spark, tables_dir, "documents")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    changed = repeats.find_repeats(documents, REPEAT_BYTES).select(
+        "text_id", (F.octet_length("kept")).cast("long").alias("n_kept"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("sha"))
+    # Shorter texts can't hold a repeat and have no row there.
+    short = F.when(size < REPEAT_BYTES, F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
+    return (
+        documents.select("doc_id", F.xxhash64("text").alias("text_id"), size.alias("n_bytes"), short.alias("own"))
+        .join(changed, "text_id", "left")
+        .select("doc_id", "n_bytes", (F.col("n_bytes") - F.coalesce("n_kept", "n_bytes")).alias("n_removed"),
+                F.coalesce("n_spans", F.lit(0).cast("long")).alias("n_spans"),
+                F.coalesce("own", "sha").alias("kept_sha256"))
+    )
