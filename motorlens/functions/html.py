@@ -96,6 +96,11 @@ class _Open:
 class PageScanner(HTMLParser):
     """Collects offer links and offer fields from one page."""
 
+    # Tags inside these elements are text or, in a template, not on the page.
+    CDATA_CONTENT_ELEMENTS = (
+        "script", "style", "textarea", "title", "iframe", "xmp", "noembed", "noframes", "template",
+    )
+
     def __init__(self, want_links: bool = True, want_fields: bool = True,
                  link_marker: str = OFFER_LINK_MARKER):
         super().__init__(convert_charrefs=True)

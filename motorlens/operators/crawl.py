@@ -28,7 +28,8 @@ def page_frontier(spark: SparkSession, pages: DataFrame,
         F.col("id").alias("page"),
         F.concat(F.lit(base_url), F.col("id").cast("string")).alias("url"),
     )
-    landed = landed_successes(pages).withColumn("landed", F.lit(True))
+    own = pages.where(F.col("url").startswith(base_url))
+    landed = landed_successes(own).withColumn("landed", F.lit(True))
     return frontier.join(landed, "url", "left").select(
         "page", "url", F.coalesce("landed", F.lit(False)).alias("landed")
     )
@@ -55,25 +56,17 @@ def offer_link_in_degree(pages: DataFrame) -> DataFrame:
 
 def search_page_yield(pages: DataFrame) -> DataFrame:
     """Per fetched search page: links, distinct normalised links, and landed ones."""
-    links = search_links(pages)
-    per_page = links.groupBy("fetch_id").agg(F.count(F.lit(1)).alias("links"))
     landed = landed_successes(pages).withColumn("_landed", F.lit(1))
-    distinct = (
-        links.select("fetch_id", "url").distinct()
+    per_page = (
+        search_links(pages).groupBy("fetch_id", "url").agg(F.count(F.lit(1)).alias("_n"))
         .join(landed, "url", "left")
         .groupBy("fetch_id")
-        .agg(F.count(F.lit(1)).alias("distinct_links"),
+        .agg(F.sum("_n").alias("links"), F.count(F.lit(1)).alias("distinct_links"),
              F.count("_landed").alias("landed"))
     )
-    return (
-        search_pages(pages).select("fetch_id", "url")
-        .join(per_page, "fetch_id", "left")
-        .join(distinct, "fetch_id", "left")
-        .select("fetch_id", "url",
-                F.coalesce("links", F.lit(0)).alias("links"),
-                F.coalesce("distinct_links", F.lit(0)).alias("distinct_links"),
-                F.coalesce("landed", F.lit(0)).alias("landed"))
-    )
+    return search_pages(pages).select("fetch_id", "url").join(per_page, "fetch_id", "left").select(
+        "fetch_id", "url",
+        *(F.coalesce(name, F.lit(0)).alias(name) for name in ("links", "distinct_links", "landed")))
 
 
 def fetch_health_parts(pages: DataFrame) -> DataFrame:

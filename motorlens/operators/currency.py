@@ -37,46 +37,29 @@ def convert_prices_asof(listings: DataFrame, history: DataFrame,
     """Price in PLN at the rate effective on each offer's crawl day.
 
     ``history`` has ``code``, ``effective_date`` (date) and ``mid`` of one
-    rate table.  ``extra_columns`` of the input are carried along.  For a foreign currency the rate is the history row with
-    the same code and the greatest effective date not after the row's
-    extract_date; ``rate_date`` is that date.
+    rate table.  ``extra_columns`` of the input are carried along.  For a
+    foreign currency the rate is the history row with the same code and the
+    greatest effective date not after the row's extract_date; ``rate_date``
+    is that date.  Rows without a readable extract_date get no rate.
 
-    The as-of lookup is resolved on the distinct (currency, day) pairs of
-    the offers, a set bounded by currencies x crawl days, merged with the
-    rate history in one small window.  The resolved pairs are then joined
-    back to the offers by equality, so the offers themselves are never
-    sorted or shuffled by currency, and a dominant currency cannot skew.
+    The history is laid out as one row per currency and calendar day, which
+    offers join by equality; it is broadcast when it is small enough.
     """
-    day = date_text_to_date("extract_date")
-    foreign = (F.col("price_currency") != F.lit(home_currency))
-    keys = (
-        listings.where(foreign)
-        .select(F.col("price_currency").alias("code"), day.alias("day"))
-        .where(F.col("day").isNotNull())
-        .distinct()
-        .select("code", "day",
-                F.lit(None).cast("date").alias("rate_date"),
-                F.lit(None).cast("double").alias("mid"),
-                F.lit(1).alias("_probe"))
+    # One row per currency and calendar day, up to the newest rate's day; later
+    # days use that one.  This depends on the rates alone, so its size can be
+    # checked without reading a listing.
+    newest = history.agg(F.max("effective_date").alias("d")).select("d").scalar()
+    following = F.lead("effective_date").over(Window.partitionBy("code").orderBy("effective_date"))
+    daily = (
+        history.select(F.col("code").alias("_code"), F.col("effective_date").alias("rate_date"),
+                       F.col("mid").alias("_mid"), following.alias("_next"), newest.alias("_newest"))
+        .select("_code", "rate_date", "_mid", F.explode(F.sequence(
+            "rate_date", F.coalesce(F.date_sub("_next", 1), "_newest"))).alias("_day"))
     )
-    rates = history.select(
-        "code", F.col("effective_date").alias("day"),
-        F.col("effective_date").alias("rate_date"), "mid", F.lit(0).alias("_probe"),
-    )
-    w = (Window.partitionBy("code").orderBy("day", "_probe")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    resolved = (
-        keys.unionByName(rates)
-        .select("code", "day", "_probe",
-                F.last("rate_date", ignorenulls=True).over(w).alias("rate_date"),
-                F.last("mid", ignorenulls=True).over(w).alias("_mid"))
-        .where(F.col("_probe") == 1)
-        .select(F.col("code").alias("_code"), F.col("day").alias("_day"), "rate_date", "_mid")
-    )
-    resolved = broadcast_if_small(resolved)
-    joined = listings.withColumn("_row_day", day).join(
-        resolved,
-        (F.col("price_currency") == F.col("_code")) & (F.col("_row_day") == F.col("_day")),
+    joined = listings.withColumn("_row_day", F.least(date_text_to_date("extract_date"), newest)).join(
+        broadcast_if_small(daily),
+        (F.col("price_currency") == F.col("_code")) & (F.col("_row_day") == F.col("_day"))
+        & (F.col("price_currency") != F.lit(home_currency)) & date_text_to_date("extract_date").isNotNull(),
         "left",
     )
     is_home = F.col("price_currency") == F.lit(home_currency)

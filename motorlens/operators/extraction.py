@@ -66,16 +66,13 @@ def _scan_fields(batches):
 
 
 def spread_for_scan(pages: DataFrame) -> DataFrame:
-    """Give the HTML scan at least one task per core.
+    """Pages as the table's own splits deal them out, which moves no markup.
 
-    Landed tables at scale arrive in many splits, and then nothing moves.
-    A small table read as a single split would otherwise be scanned by one
-    Python worker; only then are its pages spread round-robin.
+    For a table that arrives in too few splits, the session setting
+    ``motorlens.scan.tasks`` names a number of tasks to spread them over.
     """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
+    tasks = pages.sparkSession.conf.get("motorlens.scan.tasks", None)
+    return pages.repartition(int(tasks)) if tasks else pages
 
 
 def offer_links(pages: DataFrame) -> DataFrame:

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from motorlens.functions.columns import ascii_digits_to_long
+from motorlens.functions.columns import ascii_digits_to_long, date_text_to_date
 
 
 def priced_sightings(raw: DataFrame) -> DataFrame:
     """Raw rows with a digit price: url, day, price (bigint), price_currency."""
     return raw.select(
-        "url", F.to_date("extract_date").alias("day"),
+        "url", date_text_to_date("extract_date").alias("day"),
         ascii_digits_to_long("price").alias("price"), "price_currency",
     ).where(F.col("price").isNotNull())
 
@@ -87,7 +87,7 @@ def price_drops_from_days(days: DataFrame) -> DataFrame:
 
 def offer_spans(raw: DataFrame) -> DataFrame:
     """Per url: first_seen, last_seen (dates) and days_seen."""
-    day = F.to_date("extract_date")
+    day = date_text_to_date("extract_date")
     return raw.groupBy("url").agg(
         F.min(day).alias("first_seen"), F.max(day).alias("last_seen"),
         F.count_distinct(day).alias("days_seen"),
@@ -96,7 +96,7 @@ def offer_spans(raw: DataFrame) -> DataFrame:
 
 def offer_lifecycle(raw: DataFrame) -> DataFrame:
     """First and last sighting, days seen, and whether the offer is still listed."""
-    latest = raw.agg(F.max(F.to_date("extract_date"))).scalar()
+    latest = raw.agg(F.max(date_text_to_date("extract_date"))).scalar()
     return offer_spans(raw).withColumn("active", F.col("last_seen") == latest)
 
 
@@ -104,7 +104,7 @@ def daily_offer_flow(raw: DataFrame) -> DataFrame:
     """Per crawl day: offers seen, newly appeared and seen for the last time."""
     spans = offer_spans(raw)
     seen = (
-        raw.select(F.to_date("extract_date").alias("extract_date"), "url").distinct()
+        raw.select(date_text_to_date("extract_date").alias("extract_date"), "url").distinct()
         .groupBy("extract_date").agg(F.count(F.lit(1)).alias("seen_offers"))
     )
     new = spans.groupBy(F.col("first_seen").alias("extract_date")).agg(
@@ -131,7 +131,7 @@ def time_on_market_by_model(raw: DataFrame, clean: DataFrame) -> DataFrame:
     An offer is gone when its last sighting is before the newest crawl
     day; days_listed is the number of days from first to last sighting.
     """
-    latest = raw.agg(F.max(F.to_date("extract_date"))).scalar()
+    latest = raw.agg(F.max(date_text_to_date("extract_date"))).scalar()
     gone = (
         offer_spans(raw).where(F.col("last_seen") < latest)
         .withColumn("days_listed", F.datediff("last_seen", "first_seen"))

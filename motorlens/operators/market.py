@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from motorlens.functions.columns import month_start
+from motorlens.functions.columns import date_text_to_date, month_start
+from motorlens.session import written_once
 
 GROUP = ["producer", "model"]
 
@@ -59,11 +60,12 @@ def counts_below(counts: DataFrame, group: list[str], value: str, weight: str) -
     so a very large group spans several tasks; running sums are taken per
     (task, group) chunk, and each chunk is shifted by the totals of the
     same group's chunks in earlier tasks, a table with about one row per
-    group plus one per task.
+    group plus one per task.  The chunks are written once, so both uses see
+    the same ones.
     """
     parts = counts.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    ranged = counts.repartitionByRange(int(parts), *group, value).withColumn(
-        "_chunk", F.spark_partition_id())
+    ranged = written_once(counts.repartitionByRange(int(parts), *group, value).withColumn(
+        "_chunk", F.spark_partition_id()), "chunks")
     chunk = Window.partitionBy("_chunk", *group)
     local = ranged.select(
         "*",
@@ -202,7 +204,7 @@ def price_by_year_rollup(listings: DataFrame) -> DataFrame:
 
 def depreciation_curve(listings: DataFrame) -> DataFrame:
     """Median PLN price by vehicle age (crawl year minus production year)."""
-    age = (F.year(F.to_date("extract_date")) - F.col("year")).cast("int")
+    age = (F.year(date_text_to_date("extract_date")) - F.col("year")).cast("int")
     return (
         _priced(listings).where(F.col("year").isNotNull())
         .withColumn("age", age)
@@ -268,7 +270,7 @@ def daily_market_summary(listings: DataFrame) -> DataFrame:
     """Per crawl day and producer: distinct offers, priced offers, mean PLN price."""
     rows = listings.distinct()
     return (
-        rows.groupBy(F.to_date("extract_date").alias("extract_date"), "producer")
+        rows.groupBy(date_text_to_date("extract_date").alias("extract_date"), "producer")
         .agg(
             F.count_distinct("url").alias("offers"),
             F.count_distinct(F.when(F.col("price_PLN").isNotNull(), F.col("url"))).alias("priced"),
@@ -288,7 +290,7 @@ def price_index_monthly(listings: DataFrame) -> DataFrame:
     """
     month_prices = (
         listings.where(F.col("price_PLN") > 0)
-        .groupBy("url", month_start(F.to_date("extract_date")).alias("month"))
+        .groupBy("url", month_start(date_text_to_date("extract_date")).alias("month"))
         .agg(F.min("price_PLN").alias("_price"))
     )
     prev = month_prices.select(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from motorlens.functions.columns import has_ascii_digit, is_integer_text, trim_ascii_space
+from motorlens.functions.columns import date_text_to_date, has_ascii_digit, is_integer_text, trim_ascii_space
 from motorlens.schemas import RAW_COLUMNS
 
 
@@ -47,7 +47,7 @@ def attribute_value_counts(clean: DataFrame) -> DataFrame:
 
 def producer_model_catalog(clean: DataFrame) -> DataFrame:
     """Producer, model and version combinations with volume and time span."""
-    day = F.to_date("extract_date")
+    day = date_text_to_date("extract_date")
     return clean.groupBy("producer", "model", "version").agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("url").alias("urls"),
         F.min(day).alias("first_seen"), F.max(day).alias("last_seen"),

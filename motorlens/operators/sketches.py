@@ -7,6 +7,7 @@ import random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from motorlens.functions.columns import date_text_to_date
 from motorlens.operators.market import counts_below
 
 
@@ -33,7 +34,7 @@ def approx_distinct_offers(listings: DataFrame) -> DataFrame:
     count is exact: (producer, month, url) triples are de-duplicated
     map-side first, and there are far fewer of them than sightings.
     """
-    month = F.trunc(F.to_date("extract_date"), "month")
+    month = F.trunc(date_text_to_date("extract_date"), "month")
     return (
         listings.select("producer", month.alias("month"), "url").distinct()
         .groupBy("producer", "month").agg(F.count(F.lit(1)).alias("offers_estimate"))

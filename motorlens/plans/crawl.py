@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,16 +35,17 @@ def offer_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extraction.offer_records(_pages(spark, tables_dir))
 
 
-def run_crawl_extract(spark: SparkSession, pages: DataFrame, output_root: str) -> DataFrame:
+def run_crawl_extract(spark: SparkSession, pages: DataFrame, output_root: str,
+                      run_id: str | None = None) -> DataFrame:
     """Search pages -> distinct offer links -> one record per linked, landed url.
 
-    Records are staged as Parquet under ``output_root/records`` and then
-    written as the raw CSV folder ``output_root/raw_csv`` (header, replacing
-    earlier output).  A rerun with the same root resumes: a committed
-    stage is reused instead of scanning pages again, and the CSV is
-    rewritten whole, so no record is lost or repeated.
+    Records are staged as Parquet under ``output_root`` and then written as
+    the raw CSV folder ``output_root/raw_csv`` (header, replacing earlier
+    output).  A call with the ``run_id`` of a stopped run resumes it: pages
+    are not scanned again if the records were staged.  Without one, every
+    call is a new crawl.
     """
-    staged = f"{output_root}/records"
+    staged = f"{output_root}/records-{run_id or uuid.uuid4().hex}"
     if not is_committed(spark, staged):
         links = (
             extraction.offer_links(extraction.search_pages(pages))

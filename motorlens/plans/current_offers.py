@@ -1,11 +1,12 @@
 """Current-offers table: one row per url, merged crawl day by crawl day.
 
-The table is stored as numbered snapshots ``root/v=K`` next to a commit
-log ``root/_commits/K`` that names the crawl days merged into snapshot K.
-A merge reads the newest committed snapshot, folds in the rows of days
-not yet committed, writes snapshot K+1 and only then commits it.  A stop
-before the commit leaves an uncommitted snapshot that the next run
-replaces; a day already committed is skipped, so reruns change nothing.
+The table is stored as numbered snapshots ``root/v=K``; a marker in
+``root/_commits`` makes snapshot K the current one.  A merge folds rows
+into the newest committed snapshot, writes the next one and only then
+commits it.  A stop before the commit leaves a snapshot that the next run
+replaces.  Every url keeps the set of days on which it was seen, so rows
+that arrive late for an old day count, and rows applied twice change
+nothing.
 """
 
 from __future__ import annotations
@@ -13,13 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from motorlens.functions.columns import date_text_to_date
 from motorlens.plans.listings import priced_listings
 from motorlens.session import shared_dir
-from motorlens.sources.storage import read_text, write_text
+from motorlens.sources.storage import write_text
 
 # Offer attributes kept from the newest sighting of a url.
 CURRENT_COLUMNS = ["producer", "model", "year", "price", "price_currency", "mileage", "price_PLN"]
 TABLE_COLUMNS = ["url", "first_seen", "last_seen", "days_seen"] + CURRENT_COLUMNS
+STORED_COLUMNS = ["url", "days"] + CURRENT_COLUMNS
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
@@ -34,49 +37,48 @@ def _versions(spark: SparkSession, root: str) -> list[int]:
                   if s.getPath().getName().isdigit())
 
 
-def committed_days(spark: SparkSession, root: str) -> list[str]:
-    days: list[str] = []
-    for v in _versions(spark, root):
-        text = read_text(spark, f"{root}/_commits/{v}") or ""
-        days.extend(d for d in text.splitlines() if d)
-    return days
+def _stored(spark: SparkSession, root: str) -> DataFrame | None:
+    versions = _versions(spark, root)
+    if not versions:
+        return None
+    return spark.read.parquet(f"{root}/v={versions[-1]}").select(*STORED_COLUMNS)
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    versions = _versions(spark, root)
-    if not versions:
+    """The current table, or None before the first merge."""
+    stored = _stored(spark, root)
+    if stored is None:
         return None
-    return spark.read.parquet(f"{root}/v={versions[-1]}").select(*TABLE_COLUMNS)
+    return stored.select(
+        "url", F.array_min("days").alias("first_seen"), F.array_max("days").alias("last_seen"),
+        F.size("days").cast("bigint").alias("days_seen"), *CURRENT_COLUMNS)
 
 
 def _batch_summary(rows: DataFrame) -> DataFrame:
-    day = F.to_date("extract_date")
+    """Days and newest attributes per url; rows without a readable day are left out."""
+    day = date_text_to_date("extract_date")
     newest = F.max_by(F.struct(*CURRENT_COLUMNS), day)
-    return rows.groupBy("url").agg(
-        F.min(day).alias("first_seen"), F.max(day).alias("last_seen"),
-        F.count_distinct(day).alias("days_seen"), newest.alias("_cur"),
-    ).select("url", "first_seen", "last_seen", "days_seen", "_cur.*")
+    return rows.where(day.isNotNull()).groupBy("url").agg(
+        F.collect_set(day).alias("days"), newest.alias("_cur"),
+    ).select("url", "days", "_cur.*")
 
 
 def merge_current(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Fold a summary of new crawl days into the current table.
+    """Fold a summary of rows into the stored table.
 
-    The day sets of ``current`` and ``batch`` are disjoint, so day counts
-    add up; attributes come from the side with the later last_seen, which
-    a late batch of old days therefore never overrides.
+    Day sets are united; attributes come from the side with the later
+    newest day, which rows of old days therefore never override.
     """
     if current is None:
-        return batch.select(*TABLE_COLUMNS)
-    old = current.select([F.col(c).alias(f"o_{c}") for c in TABLE_COLUMNS])
-    new = batch.select([F.col(c).alias(f"n_{c}") for c in TABLE_COLUMNS])
+        return batch.select(*STORED_COLUMNS)
+    old = current.select([F.col(c).alias(f"o_{c}") for c in STORED_COLUMNS])
+    new = batch.select([F.col(c).alias(f"n_{c}") for c in STORED_COLUMNS])
     j = old.join(new, F.col("o_url") == F.col("n_url"), "full")
     take_new = F.col("o_url").isNull() | (
-        F.col("n_url").isNotNull() & (F.col("n_last_seen") > F.col("o_last_seen")))
+        F.col("n_url").isNotNull() & (F.array_max("n_days") > F.array_max("o_days")))
     return j.select(
         F.coalesce("n_url", "o_url").alias("url"),
-        F.least("o_first_seen", "n_first_seen").alias("first_seen"),
-        F.greatest("o_last_seen", "n_last_seen").alias("last_seen"),
-        (F.coalesce("o_days_seen", F.lit(0)) + F.coalesce("n_days_seen", F.lit(0))).alias("days_seen"),
+        F.coalesce(F.array_union("o_days", "n_days"), "o_days", "n_days").alias("days"),
         *[F.when(take_new, F.col(f"n_{c}")).otherwise(F.col(f"o_{c}")).alias(c)
           for c in CURRENT_COLUMNS],
     )
@@ -84,28 +86,20 @@ def merge_current(current: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 def apply_crawl_days(spark: SparkSession, rows: DataFrame, root: str,
                      days: list[str] | None = None) -> DataFrame:
-    """Merge the rows of crawl days not yet committed into the table at ``root``.
+    """Merge priced listing rows into the table at ``root`` and return it.
 
-    ``rows`` are priced listing rows; ``days`` restricts the merge to
-    those extract_dates (default: every day present).  Returns the
-    current table.
+    ``days`` restricts the merge to those extract_dates (default: all rows).
     """
-    done = set(committed_days(spark, root))
-    if days is None:
-        days = [r[0] for r in rows.select("extract_date").distinct().collect()]
-    pending = sorted(set(days) - done)
-    if not pending:
-        return read_current(spark, root)
-    batch = _batch_summary(rows.where(F.col("extract_date").isin(pending)))
-    merged = merge_current(read_current(spark, root), batch)
+    batch = _batch_summary(rows if days is None else rows.where(F.col("extract_date").isin(days)))
+    merged = merge_current(_stored(spark, root), batch)
     version = (_versions(spark, root) or [0])[-1] + 1
     merged.write.mode("overwrite").parquet(f"{root}/v={version}")
-    write_text(spark, f"{root}/_commits/{version}", "\n".join(pending))
+    write_text(spark, f"{root}/_commits/{version}", "merged")
     return read_current(spark, root)
 
 
 def listings_incremental_upsert(spark: SparkSession, tables_dir: str,
                                 root: str | None = None) -> DataFrame:
-    """Current offers keyed by url, merged from every crawl day not yet applied."""
+    """Current offers keyed by url, merged from every landed crawl day."""
     root = root or shared_dir(spark, "current-offers")
     return apply_crawl_days(spark, priced_listings(spark, tables_dir), root)

@@ -101,16 +101,17 @@ def raw_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return export_raw_csv(spark, tables.raw_listings(spark, tables_dir), path)
 
 
-def listing_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
+def listing_etl(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
     """The whole transform: raw CSV to the curated, partitioned dataset.
 
     The raw records are handed over as CSV (as the crawl writes them),
-    then cleaned, priced and written partitioned by year and producer.
+    then cleaned, priced and written partitioned by year and producer, to
+    ``output_path`` or a fresh folder.
     """
     root = shared_dir(spark, "listing-etl")
     write_raw_csv(tables.raw_listings(spark, tables_dir), f"{root}/raw")
     return run_listing_etl(spark, f"{root}/raw", tables.rate_payloads(spark, tables_dir),
-                           f"{root}/curated")
+                           output_path or f"{root}/curated")
 
 
 def bad_listing_quarantine(spark: SparkSession, tables_dir: str,

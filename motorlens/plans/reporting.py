@@ -12,55 +12,71 @@ from pyspark.sql import functions as F
 from motorlens.operators import reports, saved_searches
 from motorlens.operators.criteria import ReportFilter
 from motorlens.plans.listings import curated_listings, listing_etl
+from motorlens.session import shared_dir
 from motorlens.sources import tables
+from motorlens.sources.curated import read_curated
 
 # The request the dashboard opens with: the market's largest model.
 DASHBOARD_FILTER = ReportFilter(producer="Vendra", model="K2")
 
 
-def _listings(spark: SparkSession, tables_dir: str, f: ReportFilter | None = None) -> DataFrame:
-    """Curated rows; with a filter, only titles of its producer are read."""
+def _listings(spark: SparkSession, tables_dir: str, f: ReportFilter | None = None,
+              curated_path: str | None = None) -> DataFrame:
+    """Curated rows, from the stored dataset at ``curated_path`` if one is given.
+
+    Otherwise they are derived from the landed tables; with a filter, only
+    titles of its producer are read.
+    """
+    if curated_path:
+        return read_curated(spark, curated_path)
     return curated_listings(spark, tables_dir, f.producer if f is not None else None)
 
 
-def offer_display(spark: SparkSession, tables_dir: str) -> DataFrame:
+def offer_display(spark: SparkSession, tables_dir: str, curated_path: str | None = None) -> DataFrame:
     """Every curated offer in display form."""
-    return reports.offer_display(_listings(spark, tables_dir))
+    return reports.offer_display(_listings(spark, tables_dir, None, curated_path))
 
 
-def matching_offers(spark, tables_dir, f: ReportFilter = DASHBOARD_FILTER) -> DataFrame:
+def matching_offers(spark, tables_dir, f: ReportFilter = DASHBOARD_FILTER,
+                    curated_path: str | None = None) -> DataFrame:
     """Offers passing the full filter, in display form."""
-    return reports.matching_offers(_listings(spark, tables_dir, f), f)
+    return reports.matching_offers(_listings(spark, tables_dir, f, curated_path), f)
 
 
-def offer_count(spark, tables_dir, f: ReportFilter = DASHBOARD_FILTER) -> DataFrame:
+def offer_count(spark, tables_dir, f: ReportFilter = DASHBOARD_FILTER,
+                curated_path: str | None = None) -> DataFrame:
     """Number of offers passing the full filter."""
-    return reports.offer_count(_listings(spark, tables_dir, f), f)
+    return reports.offer_count(_listings(spark, tables_dir, f, curated_path), f)
 
 
-def model_statistics(spark, tables_dir, f: ReportFilter = DASHBOARD_FILTER) -> DataFrame:
+def model_statistics(spark, tables_dir, f: ReportFilter = DASHBOARD_FILTER,
+                     curated_path: str | None = None) -> DataFrame:
     """Year range and formatted price statistics of the chosen model."""
-    return reports.model_statistics(_listings(spark, tables_dir, f), f)
+    return reports.model_statistics(_listings(spark, tables_dir, f, curated_path), f)
 
 
-def compare_producers(spark, tables_dir, f: ReportFilter = DASHBOARD_FILTER) -> DataFrame:
+def compare_producers(spark, tables_dir, f: ReportFilter = DASHBOARD_FILTER,
+                      curated_path: str | None = None) -> DataFrame:
     """Formatted price statistics of every producer under the year and price bounds."""
-    return reports.compare_producers(_listings(spark, tables_dir), f)
+    return reports.compare_producers(_listings(spark, tables_dir, None, curated_path), f)
 
 
-def compare_models(spark, tables_dir, f: ReportFilter = DASHBOARD_FILTER) -> DataFrame:
+def compare_models(spark, tables_dir, f: ReportFilter = DASHBOARD_FILTER,
+                   curated_path: str | None = None) -> DataFrame:
     """Numeric price statistics of each model of the chosen producer."""
-    return reports.compare_models(_listings(spark, tables_dir, f), f)
+    return reports.compare_models(_listings(spark, tables_dir, f, curated_path), f)
 
 
-def lowest_price_offers(spark, tables_dir, f: ReportFilter = DASHBOARD_FILTER) -> DataFrame:
+def lowest_price_offers(spark, tables_dir, f: ReportFilter = DASHBOARD_FILTER,
+                        curated_path: str | None = None) -> DataFrame:
     """The cheapest offers passing the full filter, ties kept."""
-    return reports.lowest_price_offers(_listings(spark, tables_dir, f), f)
+    return reports.lowest_price_offers(_listings(spark, tables_dir, f, curated_path), f)
 
 
-def lowest_mileage_offers(spark, tables_dir, f: ReportFilter = DASHBOARD_FILTER) -> DataFrame:
+def lowest_mileage_offers(spark, tables_dir, f: ReportFilter = DASHBOARD_FILTER,
+                          curated_path: str | None = None) -> DataFrame:
     """The lowest-mileage offers passing the full filter, ties kept."""
-    return reports.lowest_mileage_offers(_listings(spark, tables_dir, f), f)
+    return reports.lowest_mileage_offers(_listings(spark, tables_dir, f, curated_path), f)
 
 
 @contextmanager
@@ -80,29 +96,26 @@ def report_session(curated: DataFrame, f: ReportFilter):
         base.unpersist()
 
 
-def report_row_counts(report_tables: dict[str, DataFrame]) -> DataFrame:
-    """One (report, rows) row per report, computed in a single job."""
-    parts = [
-        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
-        for name, df in report_tables.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def report_bundle(spark, tables_dir, f: ReportFilter = DASHBOARD_FILTER) -> DataFrame:
-    """Dashboard entry: the row count of each of the five reports of one request.
+def report_bundle(spark, tables_dir, f: ReportFilter = DASHBOARD_FILTER,
+                  curated_path: str | None = None, output_path: str | None = None) -> DataFrame:
+    """Dashboard entry: the five reports of one request, and how many rows each has.
 
-    Runs the transform job, reads the curated Parquet dataset back with
-    its partition columns, validates the request and produces the five
-    reports over one cached selection.
+    Validates the request, reads the curated Parquet dataset at
+    ``curated_path`` (the transform job builds one if none is given) and
+    writes every report as Parquet to a folder of its own name below
+    ``output_path`` (a fresh folder by default).  The row counts are those
+    of the written reports.
     """
     f.validate()
-    curated = listing_etl(spark, tables_dir)
+    curated = read_curated(spark, curated_path) if curated_path else listing_etl(spark, tables_dir)
+    root = output_path or shared_dir(spark, "reports")
+    counts = []
     with report_session(curated, f) as report_tables:
-        rows = report_row_counts(report_tables).collect()
-    return spark.createDataFrame(
-        [(r["report"], r["rows"]) for r in rows], "report string, rows bigint"
-    )
+        for name, table in report_tables.items():
+            table.write.mode("overwrite").parquet(f"{root}/{name}")
+            written = spark.read.parquet(f"{root}/{name}")
+            counts.append(written.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows"))
+    return reduce(DataFrame.unionByName, counts)
 
 
 # -- saved searches ----------------------------------------------------------
@@ -110,12 +123,12 @@ def report_bundle(spark, tables_dir, f: ReportFilter = DASHBOARD_FILTER) -> Data
 def saved_search_validation(spark, tables_dir, refused_path: str | None = None) -> DataFrame:
     """Every saved request with valid and the first rule it breaks.
 
-    Refused requests are also written apart (with their reason) when a
-    ``refused_path`` is given.
+    Refused requests are also written apart with their reason, to
+    ``refused_path`` or a fresh folder.
     """
     checked = saved_searches.validate_searches(tables.saved_searches(spark, tables_dir))
-    if refused_path:
-        checked.where(~F.col("valid")).write.mode("overwrite").parquet(refused_path)
+    checked.where(~F.col("valid")).write.mode("overwrite").parquet(
+        refused_path or shared_dir(spark, "refused-searches"))
     return checked.select("search_id", "valid", "reason")
 
 
@@ -137,15 +150,17 @@ def saved_search_cheapest(spark, tables_dir) -> DataFrame:
         _listings(spark, tables_dir), tables.saved_searches(spark, tables_dir))
 
 
-def compare_producers_numeric(spark, tables_dir, f: ReportFilter = DASHBOARD_FILTER) -> DataFrame:
+def compare_producers_numeric(spark, tables_dir, f: ReportFilter = DASHBOARD_FILTER,
+                              curated_path: str | None = None) -> DataFrame:
     """Producer price statistics under the year and price bounds, as numbers.
 
     The same groups as :func:`compare_producers`, unformatted, so that
     callers can sort by price.
     """
-    return reports.compare_producers(_listings(spark, tables_dir), f, formatted=False)
+    return reports.compare_producers(_listings(spark, tables_dir, None, curated_path), f, formatted=False)
 
 
-def model_statistics_numeric(spark, tables_dir, f: ReportFilter = DASHBOARD_FILTER) -> DataFrame:
+def model_statistics_numeric(spark, tables_dir, f: ReportFilter = DASHBOARD_FILTER,
+                             curated_path: str | None = None) -> DataFrame:
     """Year range, price statistics and count of the chosen model, as numbers."""
-    return reports.model_statistics(_listings(spark, tables_dir, f), f, formatted=False)
+    return reports.model_statistics(_listings(spark, tables_dir, f, curated_path), f, formatted=False)

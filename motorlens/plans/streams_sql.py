@@ -5,10 +5,10 @@ input, whatever the arrival order, so these restate the batch queries.
 """
 
 from motorlens.plans.crawl_sql import CRAWL_FETCH_HEALTH_SQL
-from motorlens.plans.listings_sql import CURATED_LISTINGS_SQL, LISTING_CTES, RATE_TABLE_RATES_SQL
+from motorlens.plans.listings_sql import CONVERT_PRICES_SQL, LISTING_CTES, RATE_TABLE_RATES_SQL
 from motorlens.plans.market_sql import PRICE_DROPS_SQL
 
-STREAMING_LISTING_INGEST_SQL = "WITH rows AS (" + CURATED_LISTINGS_SQL + ") SELECT DISTINCT * FROM rows"
+STREAMING_LISTING_INGEST_SQL = "WITH rows AS (" + CONVERT_PRICES_SQL + ") SELECT DISTINCT * FROM rows"
 
 STREAMING_CRAWL_HEALTH_SQL = CRAWL_FETCH_HEALTH_SQL
 

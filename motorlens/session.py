@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for.  Timestamps are handled as UTC, AQE
 # re-plans joins and coalesces or splits shuffle partitions at run time,
@@ -52,6 +52,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written below the checkpoint root and read back.
+
+    For values that must not change between two uses, such as the task a
+    row was sorted into: whatever Spark plans later reads the same files.
+    """
+    path = shared_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def shared_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

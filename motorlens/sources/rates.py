@@ -57,7 +57,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     )
     doc = F.col("_doc")
     return (
-        payloads.withColumn("_doc", F.try_parse_json(F.col("body")))
+        payloads.withColumn("_doc", F.when(whole_json(F.col("body")), F.try_parse_json("body")))
         .withColumn("entries", F.try_variant_get(doc, "$[0].rates", "array<variant>"))
         .withColumn("effective_date", F.try_variant_get(doc, "$[0].effectiveDate", "string"))
         .withColumn("_codes", F.filter(F.transform("entries", entry_code),
@@ -70,6 +70,16 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     )
 
 
+def whole_json(text: Column) -> Column:
+    """True if all of ``text`` is one JSON value.
+
+    The parser stops after the first value.  Text that follows it breaks at
+    least one of an array and an object around the whole.
+    """
+    return (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+            & F.try_parse_json(F.concat(F.lit('{"a":'), text, F.lit("}"))).isNotNull())
+
+
 def validate_payloads(payloads: DataFrame) -> DataFrame:
     """One row per payload: payload_id, rate_table, verdict, rates, effective_date."""
     return parse_payloads(payloads).select(

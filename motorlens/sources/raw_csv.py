@@ -21,17 +21,16 @@ _COMMON = {
 }
 
 
-def write_raw_csv(records: DataFrame, path: str) -> None:
+def write_raw_csv(records: DataFrame, path: str, files: int | None = None) -> None:
     """Write the fifteen raw columns in order, replacing earlier output.
 
-    Output is many files, one per task, so that later reads stay parallel
-    (a CSV with line breaks inside values cannot be split within a file);
-    input with fewer splits than cores is spread round-robin first.
+    Output is one file per task of the input.  A CSV with line breaks inside
+    values can't be split within a file, so ``files`` may name a larger
+    number of files to spread the records over.
     """
     records = records.select(*RAW_COLUMNS)
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() < cores:
-        records = records.repartition(cores)
+    if files:
+        records = records.repartition(files)
     (
         records
         .write.mode("overwrite")

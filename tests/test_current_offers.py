@@ -50,3 +50,19 @@ def test_uncommitted_snapshot_is_ignored(spark, sf_tiny):
         rows.where(F.col("extract_date") == first_day).select("url").distinct().count()
     table = current_offers.apply_crawl_days(spark, rows, root)
     assert table.count() == rows.select("url").distinct().count()
+
+
+def test_late_rows_of_a_merged_day_are_added(spark):
+    columns = "url string, extract_date string, " + ", ".join(
+        f"{name} {kind}" for name, kind in zip(
+            current_offers.CURRENT_COLUMNS,
+            ["string", "string", "bigint", "bigint", "string", "bigint", "double"]))
+    rows = lambda *keys: spark.createDataFrame(
+        [(url, day, "Vendra", "K2", 2018, price, "PLN", 1000, float(price)) for url, day, price in keys], columns)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
+    current_offers.apply_crawl_days(spark, rows(("a", "2024-01-01", 5), ("a", "2024-01-03", 4)), root)
+    late = rows(("b", "2024-01-01", 7), ("a", "2024-01-02", 9), ("c", "no date", 1))
+    for _ in range(2):
+        table = current_offers.apply_crawl_days(spark, late, root)
+        got = {r.url: (str(r.first_seen), str(r.last_seen), r.days_seen, r.price) for r in table.collect()}
+        assert got == {"a": ("2024-01-01", "2024-01-03", 3, 4), "b": ("2024-01-01", "2024-01-01", 1, 7)}

@@ -87,16 +87,33 @@ def test_crawl_extract_keeps_latest_linked_landing(spark):
         (8, base + "d-ID4.html", "", t + dt.timedelta(days=1), 200),       # empty page
     ])
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    got = {r.url: r for r in run_crawl_extract(spark, pages, root).collect()}
+    got = {r.url: r for r in run_crawl_extract(spark, pages, root, "first").collect()}
     assert set(got) == {base + "a-ID1.html", base + "d-ID4.html"}
     assert got[base + "a-ID1.html"].producer == "New"
     assert got[base + "a-ID1.html"].extract_date == "2024-01-01"
     assert got[base + "d-ID4.html"].producer is None and got[base + "d-ID4.html"].extract_date == "2024-01-02"
     csv = read_raw_csv(spark, f"{root}/raw_csv")
     assert csv.count() == 2
-    # Resuming with the same root reuses the committed stage.
-    again = run_crawl_extract(spark, pages.limit(0), root)
-    assert again.count() == 2
+    # The same run resumes from its committed stage.
+    assert run_crawl_extract(spark, pages.limit(0), root, "first").count() == 2
+    # Another crawl into the same folder gives its own records.
+    later = run_crawl_extract(spark, pages.where("fetch_id < 3"), root)
+    assert [r.producer for r in later.collect()] == ["Old"]
+
+
+def test_links_and_coverage_on_built_pages(spark):
+    t = dt.datetime(2024, 1, 1)
+    link = "https://cars.example/osobowe/oferta/a-ID1.html"
+    pages = _pages(spark, [
+        (1, "https://cars.example/osobowe?page=1", f"<a href='{link}'>x</a><a href='{link}'>y</a>"
+            f"<textarea><a href='{link}2'>z</a></textarea>", t, 200),
+        (2, link, _offer_html("Title", "2010"), t, 200),
+        (3, link + "b", "<p>nothing</p>", t, 200),
+    ])
+    assert [r.href for r in extraction.offer_links(pages).select("href").distinct().collect()] == [link]
+    coverage = {r.field: (r.pages, r.missing) for r in crawl.extraction_field_coverage(
+        extraction.offer_records(pages)).collect()}
+    assert coverage["producer"] == (2, 1) and coverage["year"] == (2, 1) and coverage["color"] == (2, 2)
 
 
 def test_frontier_and_yield(spark):
