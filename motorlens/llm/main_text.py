@@ -168,11 +168,12 @@ def second_pass(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
 
     The edges of an article or main element count as decided neighbours
     that are main text, so furniture around an article never decides a
-    block inside it.  Outside, a page's edges count as furniture, and a
-    block between two different labels at equal distance is furniture.
+    block inside it, and text next to an article is furniture unless it
+    speaks for itself.  A block between two different labels at equal
+    distance is furniture, and so is a page without any decided block.
     """
     def nearest(order: range) -> list[tuple[int, bool]]:
-        out, distance, label, region = {}, 0, False, 0
+        out, distance, label, region = {}, len(blocks), False, 0
         for i in order:
             if blocks[i].region != region:
                 region = blocks[i].region

@@ -135,7 +135,9 @@ def build_tokenizer(model: PieceModel):
     if model.dummy_prefix and not model.words_stand_alone:
         steps.append(normalizers.Prepend(" "))
     tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", SPACE)])
-    steps = [decoders.Replace(SPACE, " "), decoders.ByteFallback(), decoders.Fuse()]
+    # The original library writes an unknown piece as this mark.
+    steps = [decoders.Replace(SPACE, " "), decoders.Replace(model.pieces[unknown][0], " \u2047 "),
+             decoders.ByteFallback(), decoders.Fuse()]
     tokenizer.decoder = decoders.Sequence(
         steps + [decoders.Strip(" ", 1, 0)] * (model.dummy_prefix or model.squeeze_spaces))
     return tokenizer

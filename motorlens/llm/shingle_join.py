@@ -7,9 +7,9 @@ Two sets are linked when their Jaccard similarity reaches a threshold.
    on at least one whole part; that part's hash brings them together.
 2. Every set is compared with the first one that shares a part with it.
    Most groups of copies are connected by these few comparisons.
-3. Where a group stays apart, its sets are compared in tiles.  Hashed
-   bitmaps bound the overlap from above; only pairs that pass are
-   intersected exactly, as sorted arrays.
+3. Where sets that met the same first one stay apart, they are compared in
+   tiles.  Hashed bitmaps bound the overlap from above; only pairs that pass
+   are intersected exactly, as sorted arrays.
 """
 
 from __future__ import annotations
@@ -126,6 +126,8 @@ def link_tile(left: pd.DataFrame, right: pd.DataFrame, percent: int) -> list[tup
     ``group`` tells which sets are known to be connected; such pairs are
     not compared again.
     """
+    if left.empty or right.empty:
+        return []
     parent: dict[int, int] = {}
 
     def root(x: int) -> int:
@@ -175,12 +177,9 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     signatures = spark.read.parquet(f"{folder}/signatures")
 
     parts = signatures.select("id", F.explode("parts").alias("part"))
-    shared = parts.groupBy("part").agg(
-        F.min("id").alias("first"), F.max("id").alias("_last"), F.count(F.lit(1)).alias("n"),
-    ).where("first < _last").select("part", "first", "n")
-    # n counts copies of a text as well, so it never understates a group.
-    meetings = parts.join(shared, "part").where("id != first").select("part", "first", "id", "n")
-    pairs = meetings.select("first", "id").distinct()
+    shared = parts.groupBy("part").agg(F.min("id").alias("first"), F.max("id").alias("_last")).where(
+        "first < _last").select("part", "first")
+    pairs = parts.join(shared, "part").where("id != first").select("first", "id").distinct()
     pairs.write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
 
@@ -201,7 +200,7 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
                   ).write.parquet(f"{folder}/compared")
     compared = spark.read.parquet(f"{folder}/compared")
 
-    rest = _links_between_others(meetings, compared, sets, percent)
+    rest = _links_between_others(compared, sets, percent)
     links = compared.where("linked").select("first", "id").union(rest)
     links.write.parquet(f"{folder}/links")
     reached = smallest_reachable(spark.read.parquet(f"{folder}/links").toDF("a", "b"))
@@ -217,37 +216,31 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
-def _links_between_others(meetings: DataFrame, compared: DataFrame, sets: DataFrame,
-                          percent: int) -> DataFrame:
-    """Links among sets that share a part but not the link with its first set.
+def _links_between_others(compared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links among sets that met the same first set but are not all linked with it.
 
-    Only parts with three sets or more where a first comparison failed can
-    hide such a link.  Parts with the same sets are looked at once.  Large
-    groups are spread over tiles of bounded size.
+    Two sets that share a part share its first set as well, so looking at
+    the sets of each first one misses nothing.  Large groups are spread over
+    tiles of bounded size.
     """
-    open_parts = (
-        meetings.where("n > 2").join(compared, ["first", "id"]).groupBy("part", "first")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("linked").alias("_all"),
-             F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("_same"))
-        .where("n > 1 and not _all")
-        .groupBy("first", "_same", "n").agg(F.min("part").alias("part"))
-        .select("part", F.ceil(F.col("n") / TILE_ROWS).cast("int").alias("blocks"))
-    )
+    unsettled = compared.groupBy("first").agg(
+        F.count(F.lit(1)).alias("n"), F.min("linked").alias("_all"),
+    ).where("n > 1 and not _all").select("first", F.ceil(F.col("n") / TILE_ROWS).cast("int").alias("blocks"))
     members = (
-        meetings.join(open_parts, "part").join(compared, ["first", "id"])
-        .select("part", "blocks", "id", F.when(F.col("linked"), F.col("first")).otherwise(F.col("id")).alias("group"))
-        .distinct().withColumn("_own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+        compared.join(unsettled, "first")
+        .select("first", "blocks", "id", F.when(F.col("linked"), F.col("first")).otherwise(F.col("id")).alias("group"))
+        .withColumn("_own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
         .join(sets, "id")
     )
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     tiles = members.withColumn("_other", F.explode(every)).select(
-        "part", F.least("_own", "_other").alias("row"), F.greatest("_own", "_other").alias("column"),
+        "first", F.least("_own", "_other").alias("row"), F.greatest("_own", "_other").alias("column"),
         F.col("_own").alias("own"), "id", "group", "shingles")
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         tile = tile.sort_values("id")
         first = tile["own"] == tile["row"].iloc[0]
         right = tile if tile["row"].iloc[0] == tile["column"].iloc[0] else tile[~first]
-        return pd.DataFrame(link_tile(tile[first], right, percent), columns=["first", "id"], dtype="int64")
+        return pd.DataFrame(link_tile(tile[first], right, percent), columns=["a", "b"], dtype="int64")
 
-    return tiles.groupBy("part", "row", "column").applyInPandas(compare, "first long, id long")
+    return tiles.groupBy("first", "row", "column").applyInPandas(compare, "a long, b long")
