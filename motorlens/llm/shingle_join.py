@@ -5,11 +5,11 @@ Two sets are linked when their Jaccard similarity reaches a threshold.
 1. Sets are dealt into bands of similar size.  In a band the hashed
    shingles are split into so many parts that two linked sets must agree
    on at least one whole part; that part's hash brings them together.
-2. Every set is compared with the first one that shares a part with it.
-   Most groups of copies are connected by these few comparisons.
-3. Where sets that met the same first one stay apart, they are compared in
-   tiles.  Hashed bitmaps bound the overlap from above; only pairs that pass
-   are intersected exactly, as sorted arrays.
+2. Sets that share a part share its first set too.  The sets of each first
+   one are compared in tiles.  Hashed bitmaps bound the overlap from above;
+   only pairs that pass are intersected exactly, as sorted arrays.
+3. Where they are too many for one tile, each is compared with the first set
+   before.  If that connects all of them, no tile is needed.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ from motorlens.session import shared_dir
 
 BITMAP_WORDS = 16
 TILE_ROWS = 1024
+# Bits of the filter that keeps most texts without a partner out of the shuffle.
+FILTER_BITS = 1 << 24
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -184,24 +186,20 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     pairs = spark.read.parquet(f"{folder}/pairs")
 
     needed = pairs.select("id").union(pairs.select("first")).distinct()
-    own_texts = texts.join(needed, "id", "left_semi").groupBy("id").agg(F.first("text").alias("text"))
+    own_texts = _likely(texts, needed).join(needed, "id", "left_semi").groupBy("id").agg(F.first("text").alias("text"))
     with_computed(own_texts, ["id"], ["text"], "shingles array<long>", lambda: lambda batch: (
         [shingles(text, words).view(np.int64) for text in batch],)).write.parquet(f"{folder}/sets")
     sets = spark.read.parquet(f"{folder}/sets")
 
-    def compare():
-        return lambda left, right: ([
-            linked(np.array(a, np.int64).view(np.uint64), np.array(b, np.int64).view(np.uint64), percent)
-            for a, b in zip(left, right)],)
-
-    first_sets = sets.select(F.col("id").alias("first"), F.col("shingles").alias("first_shingles"))
-    with_computed(pairs.join(first_sets, "first").join(sets, "id"), ["first", "id"],
-                  ["first_shingles", "shingles"], "linked boolean", compare,
-                  ).write.parquet(f"{folder}/compared")
+    groups = pairs.join(pairs.groupBy("first").agg(F.count(F.lit(1)).alias("n")), "first")
+    small = groups.where(F.col("n") < TILE_ROWS)
+    members = small.select("first", "id").union(small.select("first", "first").distinct()).select(
+        "first", F.lit(1).alias("blocks"), "id", F.col("id").alias("group"))
+    compared = _compared_with_first(groups.where(F.col("n") >= TILE_ROWS), sets, percent)
+    compared.write.parquet(f"{folder}/compared")
     compared = spark.read.parquet(f"{folder}/compared")
-
-    rest = _links_between_others(compared, sets, percent)
-    links = compared.where("linked").select("first", "id").union(rest)
+    links = compared.where("linked").select("first", "id").union(
+        _links_in_tiles(members.union(_unsettled(compared)), sets, percent))
     links.write.parquet(f"{folder}/links")
     reached = smallest_reachable(spark.read.parquet(f"{folder}/links").toDF("a", "b"))
 
@@ -216,22 +214,46 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
-def _links_between_others(compared: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links among sets that met the same first set but are not all linked with it.
+def _likely(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """All texts with one of ``ids``, and few others.
 
-    Two sets that share a part share its first set as well, so looking at
-    the sets of each first one misses nothing.  Large groups are spread over
-    tiles of bounded size.
+    The ids set bits in one array of FILTER_BITS bits, which every task gets.
+    Its size is fixed; with very many ids it lets more texts pass.
     """
-    unsettled = compared.groupBy("first").agg(
+    at = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS))
+    word, bit = F.floor(at / 64).cast("int"), (at % 64).cast("int")
+    words = ids.groupBy(word.alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(xxhash64(id), {FILTER_BITS}) % 64 as int))")).alias("bits"))
+    whole = ids.sparkSession.range(FILTER_BITS // 64).join(words, F.col("id") == F.col("word"), "left").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0)).alias("bits")))),
+                    lambda entry: entry["bits"]).alias("all_bits"))
+    return texts.join(F.broadcast(whole), F.getbit(F.get("all_bits", word), bit) == 1, "left_semi")
+
+
+def _compared_with_first(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """first, id and whether the two sets are linked."""
+    def start():
+        return lambda left, right: ([
+            linked(np.array(a, np.int64).view(np.uint64), np.array(b, np.int64).view(np.uint64), percent)
+            for a, b in zip(left, right)],)
+
+    first_sets = sets.select(F.col("id").alias("first"), F.col("shingles").alias("first_shingles"))
+    return with_computed(pairs.select("first", "id").join(first_sets, "first").join(sets, "id"), ["first", "id"],
+                         ["first_shingles", "shingles"], "linked boolean", start)
+
+
+def _unsettled(compared: DataFrame) -> DataFrame:
+    """Members of large groups in which some set is not linked with the first one."""
+    groups = compared.groupBy("first").agg(
         F.count(F.lit(1)).alias("n"), F.min("linked").alias("_all"),
-    ).where("n > 1 and not _all").select("first", F.ceil(F.col("n") / TILE_ROWS).cast("int").alias("blocks"))
-    members = (
-        compared.join(unsettled, "first")
-        .select("first", "blocks", "id", F.when(F.col("linked"), F.col("first")).otherwise(F.col("id")).alias("group"))
-        .withColumn("_own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-        .join(sets, "id")
-    )
+    ).where("not _all").select("first", F.ceil(F.col("n") / TILE_ROWS).cast("int").alias("blocks"))
+    return compared.join(groups, "first").select(
+        "first", "blocks", "id", F.when(F.col("linked"), F.col("first")).otherwise(F.col("id")).alias("group"))
+
+
+def _links_in_tiles(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that connect the members of every group as far as they are similar."""
+    members = members.withColumn("_own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")).join(sets, "id")
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     tiles = members.withColumn("_other", F.explode(every)).select(
         "first", F.least("_own", "_other").alias("row"), F.greatest("_own", "_other").alias("column"),
