@@ -1,8 +1,8 @@
 """Main text of web pages by two-pass block rules.
 
 A page is cut into blocks at block-level tags.  The first pass decides
-the clear cases from markup regions, link density, length and stop-word
-density.  The second pass gives every undecided block, mostly short ones
+the clear cases from markup regions, link density and length, and from
+stop-word density where the length says little.  The second pass gives every undecided block, mostly short ones
 such as headings, the label of its nearest decided neighbours.
 """
 
@@ -54,13 +54,19 @@ NAMES = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(
 NAME_PART = re.compile(r"[a-z]+")
 
 
+# Letters that say about as much as three of an alphabet.
+WIDE = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]")
+
+
 @dataclass(frozen=True)
 class BlockRules:
     """Thresholds of the first pass."""
 
     max_link_density: float = 0.5
+    few_links: float = 0.25
     short_chars: int = 70
-    min_stop_density: float = 0.3
+    long_chars: int = 140
+    min_stop_density: float = 0.15
 
 
 @dataclass
@@ -150,14 +156,21 @@ def blocks_of(markup: str) -> list[Block]:
     return found
 
 
+def _size(text: str) -> int:
+    return len(text) if text.isascii() else len(text) + 2 * len(WIDE.findall(text))
+
+
 def first_pass(block: Block, rules: BlockRules) -> bool | None:
     """True for main text, False for furniture, None when the block alone can't tell."""
     if block.furniture:
         return False
     if block.link_density > rules.max_link_density:
         return None if block.region else False
-    if len(block.text) < rules.short_chars:
+    size = _size(block.text)
+    if size < rules.short_chars:
         return None
+    if size >= rules.long_chars and block.link_density <= rules.few_links:
+        return True  # in any language
     words = block.text.lower().split()
     density = sum(word.strip(".,;:!?") in STOP_WORDS for word in words) / len(words)
     return True if density >= rules.min_stop_density else None
@@ -201,7 +214,12 @@ def main_text(markup: str | None, rules: BlockRules = BlockRules()) -> str:
     if not markup:
         return ""
     blocks = blocks_of(markup)
-    keep = second_pass(blocks, [first_pass(block, rules) for block in blocks])
+    labels = [first_pass(block, rules) for block in blocks]
+    if True not in labels:  # then paragraphs of middle length are the text, in any language
+        labels = [True if label is None and _size(block.text) >= rules.short_chars
+                  and block.link_density <= rules.few_links else label
+                  for block, label in zip(blocks, labels)]
+    keep = second_pass(blocks, labels)
     return "\n".join(block.text for block, kept in zip(blocks, keep) if kept)
 
 

@@ -23,6 +23,19 @@ def test_undecided_blocks_follow_their_neighbours_without_an_article():
     assert "one" not in main_text(page)
 
 
+def test_any_language_without_an_article_element():
+    # Made-up paragraphs; none of these languages has a list of stop words.
+    polish = ("Wczoraj wieczorem mieszkańcy miasteczka spotkali się przed ratuszem, żeby wspólnie obejrzeć "
+              "odnowiony zegar, który po wielu latach znowu wybija pełne godziny.")
+    middle = "Burmistrz podziękował zegarmistrzom, którzy pracowali przez całą zimę."
+    japanese = "昨日の夕方、町の人々は市役所の前に集まり、長い年月を経て再び時を告げるようになった時計を一緒に眺めました。"
+    english = ("Yesterday evening several hundred residents gathered outside city hall, watching restored "
+               "clockwork strike twelve after decades without sound.")
+    for text in (polish, middle, japanese, english):
+        page = f"<div><a href=x>one</a> <a href=y>two</a></div><div><p>{text}</p></div>"
+        assert main_text(page) == text
+
+
 def test_rows_with_missing_values_and_extra_columns(spark):
     rows = [(1, "u", PAGE, "x"), (None, None, None, None), (2, "v", "", "y"), (2, "v", "", "y"),
             (3, "w", "<article>" + "<p>a b</p>" * 5000 + "</article>", "z")]
