@@ -4,12 +4,16 @@ A page is cut into blocks at block-level tags.  The first pass decides
 the clear cases from markup regions, link density and length, and from
 stop-word density where the length says little.  The second pass gives every undecided block, mostly short ones
 such as headings, the label of its nearest decided neighbours.
+
+A form or a class name such as "widget" marks furniture only as long as it
+doesn't hold most of the page's text; then it is a wrapper of the page.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -32,7 +36,7 @@ BLOCKS = frozenset(
     "ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 CONTENT = frozenset(("article", "main"))
-FURNITURE = frozenset("nav footer aside form menu dialog button".split())
+FURNITURE = frozenset("nav footer aside menu dialog button".split())
 # Words in a class, id or role attribute that mark page furniture.
 FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner "
@@ -42,6 +46,13 @@ FURNITURE_NAMES = frozenset(
     "signup login search pagination pager toolbar widget copyright complementary "
     "contentinfo".split()
 )
+# Those of them that often hold more text than the article does.
+LONG_FURNITURE = frozenset(
+    "cookie cookies consent gdpr comment comments disqus reply replies respond related "
+    "recommended".split()
+)
+# In a name like "has-sidebar" these say what a page is like, not what the element is.
+STATES = frozenset("has no with without".split())
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -75,22 +86,32 @@ class Block:
     link_density: float
     furniture: bool
     region: int  # number of the article or main element around it; 0 outside
+    marks: frozenset[str] = frozenset()  # forms and furniture names between it and its region
+    outer_marks: frozenset[str] = frozenset()  # those around its region
 
 
-def _names_furniture(attrs: str) -> bool:
+def _furniture_names(attrs: str) -> list[str]:
+    """Class names, ids and roles that mark furniture."""
+    found = []
     for quoted, single, bare in NAMES.findall(attrs):
-        words = NAME_PART.findall((quoted or single or bare).lower())
-        if not FURNITURE_NAMES.isdisjoint(words):
-            return True
-    return False
+        for name in (quoted or single or bare).lower().split():
+            words = NAME_PART.findall(name)
+            if not FURNITURE_NAMES.isdisjoint(words) and STATES.isdisjoint(words):
+                found.append(name)
+    return found
+
+
+def _is_long_furniture(mark: str) -> bool:
+    return not LONG_FURNITURE.isdisjoint(NAME_PART.findall(mark))
 
 
 def blocks_of(markup: str) -> list[Block]:
     """Text blocks of a page in page order, with what the rules need to know."""
     found: list[Block] = []
-    open_tags: list[tuple[str, bool]] = []
+    open_tags: list[tuple[str, bool, tuple]] = []  # tag, furniture, marks outside it
     parts: list[str] = []
-    state = {"linked": 0, "furniture": 0, "regions": [], "last_region": 0, "links": 0}
+    state = {"linked": 0, "furniture": 0, "regions": [], "last_region": 0, "links": 0,
+             "forms": 0, "marks": (frozenset(), frozenset())}
 
     def end_block() -> None:
         raw = "".join(parts)
@@ -98,12 +119,13 @@ def blocks_of(markup: str) -> list[Block]:
         text = " ".join(html.unescape(raw).split())
         if text:
             region = state["regions"][-1] if state["regions"] else 0
-            found.append(Block(text, state["linked"] / len(raw), state["furniture"] > 0, region))
+            found.append(Block(text, state["linked"] / len(raw), state["furniture"] > 0, region,
+                               *state["marks"]))
         state["linked"] = 0
 
     def close_to(depth: int) -> None:
         while len(open_tags) > depth:
-            tag, furniture = open_tags.pop()
+            tag, furniture, state["marks"] = open_tags.pop()
             state["furniture"] -= furniture
             state["links"] -= tag == "a"
             if tag in CONTENT:
@@ -139,13 +161,20 @@ def blocks_of(markup: str) -> list[Block]:
                         break
                     if open_tags[depth][0] in BLOCKS:
                         break
-            furniture = (
-                tag in FURNITURE
-                or (tag == "header" and not state["regions"])
-                or (tag not in ("html", "body") and tag not in CONTENT
-                    and bool(token["attrs"]) and _names_furniture(token["attrs"]))
-            )
-            open_tags.append((tag, furniture))
+            furniture = tag in FURNITURE or (tag == "header" and not state["regions"])
+            open_tags.append((tag, furniture, state["marks"]))
+            inner, outer = state["marks"]
+            if tag == "main":  # a page has one, whatever is around it
+                state["marks"] = frozenset(), frozenset()
+            elif tag == "article":
+                state["marks"] = frozenset(), inner | outer
+            elif tag == "form":
+                state["forms"] += 1
+                state["marks"] = inner | {f"<{state['forms']}>"}, outer
+            elif token["attrs"] and tag not in ("html", "body"):
+                names = _furniture_names(token["attrs"])
+                if names:
+                    state["marks"] = inner.union(names), outer
             state["furniture"] += furniture
             state["links"] += tag == "a"
             if tag in CONTENT:
@@ -176,6 +205,39 @@ def first_pass(block: Block, rules: BlockRules) -> bool | None:
     return True if density >= rules.min_stop_density else None
 
 
+def settle_marks(blocks: list[Block], rules: BlockRules) -> None:
+    """Make blocks furniture whose forms and furniture names aren't wrappers of the page.
+
+    A mark is a wrapper when it holds most of the text.  Comments and the
+    like can be longer than the article, so they count only on a page
+    without other text.  An article inside marked elements starts afresh
+    unless another one stands free or it is one of the comments.
+    """
+    def wrappers(text: list[Block]) -> set[str]:
+        held = Counter()
+        for block in text:
+            for mark in block.marks | block.outer_marks:
+                held[mark] += len(block.text)
+        half = sum(len(block.text) for block in text) / 2
+        return {mark for mark, size in held.items() if size > half}
+
+    if not any(block.marks or block.outer_marks for block in blocks):
+        return
+    text = [block for block in blocks
+            if not block.furniture and block.link_density <= rules.max_link_density]
+    long_marks = {mark for block in text for mark in block.marks | block.outer_marks
+                  if _is_long_furniture(mark)}
+    other = [block for block in text if long_marks.isdisjoint(block.marks | block.outer_marks)]
+    speaks = any(_size(block.text) >= rules.short_chars for block in other)
+    lifted = wrappers(other if speaks else text)
+    free = any(block.region and not (block.marks | block.outer_marks) - lifted
+               and _size(block.text) >= rules.short_chars for block in text)
+    for block in blocks:
+        outer = block.outer_marks - lifted
+        if block.marks - lifted or outer and (free or any(map(_is_long_furniture, outer))):
+            block.furniture = True
+
+
 def second_pass(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
     """Undecided blocks take the label of their nearest decided neighbours.
 
@@ -214,6 +276,7 @@ def main_text(markup: str | None, rules: BlockRules = BlockRules()) -> str:
     if not markup:
         return ""
     blocks = blocks_of(markup)
+    settle_marks(blocks, rules)
     labels = [first_pass(block, rules) for block in blocks]
     if True not in labels:  # then paragraphs of middle length are the text, in any language
         labels = [True if label is None and _size(block.text) >= rules.short_chars

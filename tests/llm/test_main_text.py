@@ -36,6 +36,28 @@ def test_any_language_without_an_article_element():
         assert main_text(page) == text
 
 
+def test_wrappers_named_like_furniture():
+    # Made-up pages: the same article in wrappers that only look like furniture.
+    body = f"<p>{LONG}</p><p>{LONG}</p>"
+    want = f"{LONG}\n{LONG}"
+    around = ('<div class="site has-sidebar">', "<div class=no-sidebar>", '<div class="elementor-widget">',
+              "<form action=/>", '<div id="menu-page">', '<div class="modal">')
+    side = '<div class="sidebar"><p>This is a teaser for another story that is not in the article at all.</p></div>'
+    for start in around:
+        end = "</form>" if start.startswith("<form") else "</div>"
+        for inner in (body, f"<main>{body}</main>", f"<article>{body}</article>"):
+            assert main_text(f"{start}{inner}{side}{end}") == want, (start, inner)
+    # Each paragraph in a widget of its own.
+    assert main_text(f"<div class=elementor-widget><p>{LONG}</p></div>" * 2 + side) == want
+
+
+def test_comments_longer_than_the_article_are_furniture():
+    # Made-up comments.
+    comments = f"<div id=comments>{f'<article><p>{LONG} I think.</p></article>' * 9}</div>"
+    for start, end in (("<div>", "</div>"), ("<article>", "</article>"), ("<div class=widget><article>", "</article></div>")):
+        assert main_text(f"{start}<p>{LONG}</p>{end}{comments}") == LONG
+
+
 def test_rows_with_missing_values_and_extra_columns(spark):
     rows = [(1, "u", PAGE, "x"), (None, None, None, None), (2, "v", "", "y"), (2, "v", "", "y"),
             (3, "w", "<article>" + "<p>a b</p>" * 5000 + "</article>", "z")]
