@@ -1,9 +1,11 @@
 """Replace personal data in text by keyed surrogates of the same kind.
 
 A surrogate looks like what it replaces: digits stay digits, letters keep
-their case, an address keeps four valid numbers, a person keeps gender and
-script.  The same value gets the same surrogate wherever and however it is
-written, and different values stay different.  Everything here is a column
+their case, an address keeps four valid numbers, a person keeps title,
+script and the last vowel that tells gender.  A surrogate depends on the key
+and the value alone and can be undone with the key: the same value gets the
+same surrogate in every text, however it is written, and different values
+stay different however many there are.  Everything here is a column
 expression.
 """
 
@@ -14,21 +16,29 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Given names by script and gender, and surnames by script (and gender where they change).
-NAMES = {
-    "latin_m": "Adam Bruno Carl David Emil Felix Hugo Ivan Jonas Leo Marco Oscar Paul Simon Theo Victor",
-    "latin_f": "Alba Bianca Clara Diana Elena Flora Greta Ines Julia Laura Maria Nora Olivia Rosa Sofia Vera",
-    "latin_last": "Adler Bauer Castro Duval Ferrer Girard Hansen Keller Lambert Marin Novak Olsen Perez Quinn "
-                  "Romano Silva Torres Urban Vidal Weber Young Ziegler Moreau Navarro",
-    "cyrillic_m": "Антон Борис Виктор Глеб Денис Иван Лев Павел",
-    "cyrillic_f": "Алла Вера Галина Дарья Елена Ирина Мария Ольга",
-    "cyrillic_last_m": "Белов Волков Громов Зайцев Козлов Морозов Орлов Соколов",
-    "cyrillic_last_f": "Белова Волкова Громова Зайцева Козлова Морозова Орлова Соколова",
-}
-# Titles that introduce a person and tell the gender.
+
+def _letters(first: str, last: str) -> str:
+    """The small letters from ``first`` to ``last`` that have one capital each."""
+    every = map(chr, range(ord(first), ord(last) + 1))
+    return "".join(c for c in every if c.islower() and len(c.upper()) == 1 and c.upper().lower() == c)
+
+
+# A character's surrogate comes from the same alphabet.
+DIGITS = "0123456789"
+LATIN = _letters("a", "z")
+OTHERS = [_letters("à", "ž"), _letters("ά", "ώ"), _letters("ѐ", "ґ"), _letters("ա", "ֆ")]
+TEXT = [DIGITS, LATIN, _letters("а", "я"), *OTHERS]
+HEX = [DIGITS, "abcdef"]
+NAME = ["aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "ъь", *OTHERS]
+# At the end of a name a, а and я stay, and no other letter becomes one of them.
+NAME_END = ["eiou", NAME[1], "еиоуыэю", *NAME[3:]]
+
+# Titles that introduce a person.
 MALE = "Mr|Herr|Monsieur|Señor|Sr|Г-н|Господин"
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Mlle|Señora|Señorita|Sra|Srta|Г-жа|Госпожа"
 
+TITLE = rf"^(?:{MALE}|{FEMALE})\.? "
+
 # What counts as personal data or a secret.
 PERSON = rf"\b(?:{MALE}|{FEMALE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?"
 EMAIL = r"[\p{L}\w.+-]++@[\w-]++(?:\.[\w-]+)+"
@@ -45,14 +55,16 @@ NUMBER = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 PERSONAL = r"(?<![\p{L}\w.+-])(?=[\p{L}\w+(])(?:" + "|".join(
     (PERSON, EMAIL, SECRET, IBAN, ADDRESS, CARD, PHONE, NUMBER)) + ")"
 
-ATTEMPTS = 500
-
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
+def _array(texts: list[str]) -> Column:
+    return F.array(*map(F.lit, texts))
+
+
 def _keyed(key: str, *parts: Column) -> Column:
     return F.sha2(F.concat_ws("|", F.lit(key), *(part.cast("string") for part in parts)), 512)
 
@@ -61,72 +73,63 @@ def _number(digest: Column) -> Column:
     return F.conv(F.substr(digest, F.lit(1), F.lit(7)), 16, 10).cast("int")
 
 
-def _same_format(value: Column, key: str, attempt: Column) -> Column:
-    """Digits for digits and letters for letters; marks, case and other letters stay.
+def _moved(value: Column, key: str, alphabets: Column, at_end: Column | None = None) -> Column:
+    """Letters and digits move within their alphabets; marks, case and other letters stay.
 
-    Every character moves within its kind by a keyed number that depends on
-    the characters before it.  This can be undone, so different values never
-    become the same, and however a value is punctuated, it gets the same
-    characters.
+    Every character moves by a keyed number that depends on the characters
+    before it.  This can be undone, so different values never become the
+    same, and however a value is punctuated, it gets the same characters.
+    The first character always changes.  ``at_end`` holds the alphabets for
+    the last one.
     """
-    letters = F.when(value.rlike("^[0-9a-fA-F]{32,}$"), 6).otherwise(26)
-    plain = lambda part: F.lower(F.regexp_replace(part, "[^0-9A-Za-z]", ""))
-
     def move(c: Column, i: Column) -> Column:
-        by = _number(_keyed(key, attempt, plain(F.substr(value, F.lit(1), i))))
-        first = F.when(c <= "9", 48).when(c <= "Z", 65).otherwise(97)
-        size = F.when(c <= "9", 10).otherwise(letters)
-        return F.when(c.rlike("[0-9A-Za-z]"), F.char(first + (F.ascii(c) - first + by) % size)).otherwise(c)
+        choices = alphabets if at_end is None else F.when(
+            (i > 0) & (i == F.length(value) - 1), at_end).otherwise(alphabets)
+        before = F.lower(F.regexp_replace(F.substr(value, F.lit(1), i), r"[^\p{L}\d]", ""))
+
+        def within(alphabet: Column) -> Column:
+            number, size = _number(_keyed(key, before)), F.length(alphabet)
+            by = F.when(before == "", number % (size - 1) + 1).otherwise(number)
+            new = F.substr(alphabet, (F.instr(alphabet, F.lower(c)) - 1 + by) % size + 1, F.lit(1))
+            return F.when(c == F.lower(c), new).otherwise(F.upper(new))
+
+        own = F.filter(choices, lambda alphabet: (c != "") & (F.instr(alphabet, F.lower(c)) > 0))
+        return F.coalesce(F.get(F.transform(own, within), F.lit(0)), c)
 
     return F.array_join(F.transform(F.split(value, ""), move), "")
 
 
-def _address(value: Column, key: str, attempt: Column) -> Column:
+def _address(value: Column, key: str) -> Column:
     """Another valid address; addresses of one network stay in one network."""
     parts = F.split(value, r"\.")
 
     def move(part: Column, i: Column) -> Column:
-        by = _number(_keyed(key, attempt, F.array_join(F.slice(parts, F.lit(1), i), ".")))
+        number = _number(_keyed(key, F.array_join(F.slice(parts, F.lit(1), i), ".")))
+        by = F.when(i == 0, number % 255 + 1).otherwise(number)
         return ((part.cast("int") + by) % 256).cast("string")
 
     return F.array_join(F.transform(parts, move), ".")
 
 
-def _person(value: Column, key: str, attempt: Column) -> Column:
-    """Another name for the same title; the surname depends on the surname alone."""
-    words = F.split(value, " ")
-    female = value.rlike(f"^(?:{FEMALE})\\b")
-    cyrillic = F.element_at(words, -1).rlike(r"\p{IsCyrillic}")
-
-    def pick(names: str, word: Column) -> Column:
-        options = F.split(F.lit(NAMES[names]), " ")
-        size = len(NAMES[names].split())
-        at = _number(_keyed(key, F.lower(word)))
-        # Once all names are taken, double names follow.
-        second = F.when(attempt >= size, F.get(options, (at + F.floor(attempt / size)).cast("int") % size))
-        return F.concat_ws("-", F.get(options, (at + attempt) % size), second)
+def _person(value: Column, key: str) -> Column:
+    """Other names after the same title; each depends on the name it replaces alone."""
+    title = F.regexp_extract(value, TITLE, 0)
+    return _let(title, lambda title: F.concat(title, F.array_join(F.transform(
+        F.split(F.substr(value, F.length(title) + 1), " "),
+        lambda word: F.when(word.rlike(r"^\p{Lu}"), _moved(word, key, _array(NAME), _array(NAME_END))).otherwise(word)), " ")))
 
-    def either(part: str, word: Column) -> Column:
-        latin = pick("latin_last", word) if part == "last_" else F.when(
-            female, pick("latin_f", word)).otherwise(pick("latin_m", word))
-        return F.when(cyrillic, F.when(female, pick(f"cyrillic_{part}f", word)).otherwise(
-            pick(f"cyrillic_{part}m", word))).otherwise(latin)
 
-    given = F.when(F.size(words) > 2, either("", F.get(words, F.lit(1))))
-    return F.concat_ws(" ", F.get(words, F.lit(0)), given, either("last_", F.element_at(words, -1)))
-
-
-def surrogate(value: Column, key: str, attempt: Column) -> Column:
-    """A replacement for one piece of personal data; ``attempt`` gives further ones."""
+def surrogate(value: Column, key: str) -> Column:
+    """The replacement for one piece of personal data."""
     # The end of a mail address and a country code say what the value is.
     kept_end = F.regexp_extract(value, r"@.*(\.\w+)$", 1)
     kept_start = F.regexp_extract(value, r"^(\+\d{1,3})[ .(-]", 1)
     middle = F.regexp_replace(value, r"^\+\d{1,3}(?=[ .(-])|(?<=@.{1,250})\.\w+$", "")
+    alphabets = F.when(value.rlike("^[0-9a-fA-F]{32,}$"), _array(HEX)).otherwise(_array(TEXT))
     return (
-        F.when(value.rlike(f"^(?:{PERSON})$"), _person(value, key, attempt))
-        .when(value.rlike(f"^(?:{ADDRESS})$"), _address(value, key, attempt))
-        .otherwise(F.concat(
-            kept_start, _let(middle, lambda part: _same_format(part, key, attempt)), kept_end))
+        F.when(value.rlike(f"^(?:{PERSON})$"), _person(value, key))
+        .when(value.rlike(f"^(?:{ADDRESS})$"), _address(value, key))
+        .otherwise(F.concat(kept_start, _let(middle, lambda part: _moved(part, key, alphabets)), kept_end))
     )
 
 
@@ -134,33 +137,19 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """``documents`` with surrogates in ``text``, and the number of them in ``n_replaced``.
 
     All other columns stay; n_chars is brought up to date where it exists.
-    A missing text stays missing.  Within one text every surrogate is
-    checked against the values found there and the surrogates already
-    given; on a collision the next attempt is taken.  Keep ``key`` secret:
-    who has it can link surrogates to guessed values.
+    A missing text stays missing.  Keep ``key`` secret: who has it can turn
+    surrogates back into the values.
     """
     found = F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0))
 
-    def choose(given: Column, value: Column) -> Column:
-        def attempt(chosen: Column, number: Column) -> Column:
-            return F.when(chosen.isNotNull(), chosen).otherwise(_let(
-                surrogate(value, key, number),
-                lambda new: F.when(~F.array_contains(F.concat(given, F.col("_values")), new), new)))
-
-        first_free = F.aggregate(F.sequence(F.lit(0), F.lit(ATTEMPTS)), F.lit(None).cast("string"), attempt)
-        return F.array_append(given, F.coalesce(first_free, F.lit("[removed]")))
-
-    given = F.aggregate("_values", F.array().cast("array<string>"), choose)
     parts = F.split("text", PERSONAL, -1)
-    put = F.zip_with(parts, F.transform("_found", lambda value: F.get(
-        "_given", (F.array_position("_values", value) - 1).cast("int"))),
-        lambda part, new: F.concat(part, F.coalesce(new, F.lit(""))))
+    put = F.zip_with(parts, F.transform("_found", lambda value: surrogate(value, key)),
+                     lambda part, new: F.concat(part, F.coalesce(new, F.lit(""))))
     replaced = (
-        documents.withColumn("_found", found).withColumn("_values", F.array_distinct("_found"))
-        .withColumn("_given", F.when(F.size("_values") > 0, given))
-        .withColumn("text", F.when(F.size("_values") > 0, F.array_join(put, "")).otherwise(F.col("text")))
+        documents.withColumn("_found", found)
+        .withColumn("text", F.when(F.size("_found") > 0, F.array_join(put, "")).otherwise(F.col("text")))
         .withColumn("n_replaced", F.coalesce(F.size("_found"), F.lit(0)))
-        .drop("_found", "_values", "_given")
+        .drop("_found")
     )
     if "n_chars" in documents.columns:
         kind = dict(documents.dtypes)["n_chars"]
