@@ -34,26 +34,69 @@ NAME = ["aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзй
 NAME_END = ["eiou", NAME[1], "еиоуыэю", *NAME[3:]]
 
 # Titles that introduce a person.
-MALE = "Mr|Herr|Monsieur|Señor|Sr|Г-н|Господин"
-FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Mlle|Señora|Señorita|Sra|Srta|Г-жа|Госпожа"
-
-TITLE = rf"^(?:{MALE}|{FEMALE})\.? "
-
-# What counts as personal data or a secret.
-PERSON = rf"\b(?:{MALE}|{FEMALE})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?"
-EMAIL = r"[\p{L}\w.+-]++@[\w-]++(?:\.[\w-]+)+"
+TITLES = (
+    "Mrs|Mr|Ms|Miss|Mx|Dr|Doctor|Prof|Professor|Sir|Lady|Lord|Dame|Rev|Reverend|Judge|Senator|Captain|Capt|Sgt|Lt|"
+    "Herrn|Herr|Frau|Monsieur|Madame|Mademoiselle|Mme|Mlle|Señorita|Señora|Señor|Srta|Sra|Sr|Doña|"
+    "Signora|Signor|Sig|Pani|Г-жа|Г-н|Госпожа|Господин|Доктор|Профессор"
+)
+# Given names that introduce a person without a title; none is also a common word or place.
+GIVEN_NAMES = (
+    "Adam Adrian Agnieszka Ahmed Alan Albert Alejandro Alessandro Alex Alexander Alexandra Alice Alicia Amanda Amy Ana "
+    "Andrea Andreas Andrew Angela Anita Ann Anna Anne Anthony Antoine Antonio Barbara Beatrice Ben Benjamin Bernard Brian "
+    "Carl Carla Carlos Carmen Carol Caroline Catherine Chris Christian Christine Christopher Claire Claudia Colin Cristina "
+    "Daniel Daniela David Deborah Dennis Diana Diego Dmitry Donald Dorothy Edward Elena Elizabeth Emily Emma Eric Erik "
+    "Eva Evelyn Fatima Felix Fernando Francesca Francesco Francisco Franz François Frank Fred Gabriel Gary George Georg "
+    "Gerald Giovanni Giulia Giuseppe Greg Gregory Hannah Hans Harry Heather Heinz Helen Helga Helmut Henri Henry Hugo Ian "
+    "Igor Ingrid Irina Isabel Isabelle Ivan Jacob Jacques James Jan Jane Janet Javier Jean Jennifer Jessica Joan Joanna "
+    "Joe Johann Johannes John Jonathan José Joseph Josh Joshua Juan Judith Julia Julie Jürgen Karen Karl Katarzyna Kate "
+    "Katherine Kathleen Kevin Klaus Krzysztof Larry Laura Lena Linda Lisa Louis Louise Lucas Lucia Luis Lukas Margaret "
+    "Maria María Marie Mario Mark Markus Marta Martin Mary Matthew Matthias Michael Michel Michelle Miguel Mike Mohammed "
+    "Monica Monika Nancy Natalia Natalie Nicholas Nicolas Nicole Nikolai Nina Olga Oliver Olivia Pablo Patricia Patrick "
+    "Paul Paula Pedro Peter Petra Philip Philippe Pierre Piotr Rachel Rebecca Richard Robert Roberto Roger Ronald Ruth "
+    "Ryan Samuel Sandra Sara Sarah Sergei Sergey Sergio Sharon Simon Sofia Sophie Stefan Stephanie Stephen Steve Steven "
+    "Susan Susanne Svetlana Tatiana Teresa Thomas Timothy Tom Tomasz Tony Ursula Vladimir Walter William Wolfgang Yusuf "
+    "Александр Алексей Анастасия Андрей Анна Антон Борис Виктор Владимир Галина Дарья Дмитрий Евгений Екатерина Елена "
+    "Иван Игорь Ирина Мария Михаил Наталья Николай Ольга Павел Пётр Сергей Светлана Татьяна Юлия Юрий"
+).split()
+
+
+def _any_of(names: list[str]) -> str:
+    """A pattern for one of ``names`` that looks at the first letter once."""
+    ends: dict[str, list[str]] = {}
+    for name in sorted(names, reverse=True):
+        ends.setdefault(name[0], []).append(name[1:])
+    return "(?:" + "|".join(f"{first}(?:{'|'.join(rest)})" for first, rest in ends.items()) + r")(?!\p{L})"
+
+
+# What counts as personal data or a secret.  Every pattern says itself where it may begin.
+TITLE = rf"(?:(?:{TITLES}|M(?=\.))(?:\. ?| ))+"
+PARTICLES = "(?:(?:von|van|de|del|della|di|da|dos|du|der|den|la|le|bin|ibn|al|el|ter|zu) ){0,3}"
+WORD = rf"(?:\p{{Lu}}\.(?= ?\p{{Lu}})|(?!(?:{TITLES})\b[. ])\p{{Lu}}\p{{L}}*+(?:['’-]\p{{L}}{{2,}}+)*+)"
+MORE = rf"(?: {PARTICLES}{WORD})"
+PERSON = rf"(?:{TITLE}{PARTICLES}{WORD}{MORE}{{0,3}}|{_any_of(GIVEN_NAMES)}(?:-{WORD})?{MORE}{{1,3}})"
+NAMED = rf"(?<=(?:[Nn]ame is|[Nn]ame:|[Nn]amed|[Ss]igned|[Ss]igned by|[Aa]uthor:) ){WORD}{MORE}{{0,3}}"
+EMAIL = r"(?:\G|(?<![\p{L}\w.+-]))[\p{L}\w.+-]++@[\w-]++(?:\.[\w-]+)+"
 SECRET = (
     r"(?<!\w)(?:[0-9a-fA-F]{32,}|AKIA[0-9A-Z]{16}|(?:sk|pk|ghp|gho)[-_]\w{16,})(?!\w)"
     r"|(?<=(?i:token|secret|password|api.?key)\s{0,2}[=:]\s{0,2}[\"']?)[\w-]{8,}"
 )
 IBAN = r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
-ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
-CARD = r"(?<![\w.])\d(?:[ -]?\d){12,18}(?!\d)"
-PHONE = r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3}[ .-]?\d{3,4}(?!\d)|(?<!\w)\+\d(?:[ .()-]{0,2}\d){7,14}(?!\d)"
-NUMBER = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
-# Nothing begins inside a word, so one look settles most characters.
-PERSONAL = r"(?<![\p{L}\w.+-])(?=[\p{L}\w+(])(?:" + "|".join(
-    (PERSON, EMAIL, SECRET, IBAN, ADDRESS, CARD, PHONE, NUMBER)) + ")"
+ADDRESS = r"(?<!\w|\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
+CARD = r"(?<!\w|\d\.)\d(?:[ -]?\d){12,18}(?!\d)"
+NUMBER = r"(?<!\w|\d-)\d{3}-\d{2}-\d{4}(?!\w|-\d)"
+PHONE = "|".join((
+    r"(?<!\w|\d\.)(?:\+?\d{1,3}[ .-]?)?\(\d{2,5}\)[ .-]?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)",
+    r"(?<!\d)\+\d(?:[ .()/-]{0,2}\d){7,14}(?!\d)",
+    # North America; Russia; a leading zero elsewhere, unless it begins a date.
+    r"(?<!\w|\d[.,-])(?:1[ .-])?[2-9]\d{2}[ .-]\d{3}[ .-]\d{4}(?![\w-]|[.,]\d)",
+    r"(?<!\w|\d[.,-])8[ -]\d{3}[ -]\d{3}[ -]\d{2}[ -]?\d{2}(?![\w-]|[.,]\d)",
+    r"(?<!\w|\d[.,:/-])(?!\d\d[./-]\d\d[./-]\d{4}(?!\d))0\d(?:[ ./-]?\d){7,12}(?![\w-]|[.,:]\d)",
+    # Any other format after a word that announces it.
+    r"(?<!\w)(?=\d)(?<=(?i:phone|tel|fax|mobile|call|тел)[.:]{0,2} {0,2})\d(?:[ .()/-]{0,2}\d){5,14}(?!\d)",
+))
+# Only marks begin a match inside a word, so one look settles most characters.
+PERSONAL = r"(?:(?<![\p{L}\w])(?=[\p{L}\w])|(?=[+(.-]))(?:" + "|".join(
+    (rf"(?<![\p{{L}}\w]){PERSON}", NAMED, EMAIL, SECRET, IBAN, ADDRESS, CARD, NUMBER, PHONE)) + ")"
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -113,7 +156,7 @@ def _address(value: Column, key: str) -> Column:
 
 def _person(value: Column, key: str) -> Column:
     """Other names after the same title; each depends on the name it replaces alone."""
-    title = F.regexp_extract(value, TITLE, 0)
+    title = F.regexp_extract(value, f"^{TITLE}", 0)
     return _let(title, lambda title: F.concat(title, F.array_join(F.transform(
         F.split(F.substr(value, F.length(title) + 1), " "),
         lambda word: F.when(word.rlike(r"^\p{Lu}"), _moved(word, key, _array(NAME), _array(NAME_END))).otherwise(word)), " ")))
@@ -127,7 +170,7 @@ def surrogate(value: Column, key: str) -> Column:
     middle = F.regexp_replace(value, r"^\+\d{1,3}(?=[ .(-])|(?<=@.{1,250})\.\w+$", "")
     alphabets = F.when(value.rlike("^[0-9a-fA-F]{32,}$"), _array(HEX)).otherwise(_array(TEXT))
     return (
-        F.when(value.rlike(f"^(?:{PERSON})$"), _person(value, key))
+        F.when(value.rlike(f"^(?:{TITLE})?{PARTICLES}{WORD}{MORE}{{0,3}}$"), _person(value, key))
         .when(value.rlike(f"^(?:{ADDRESS})$"), _address(value, key))
         .otherwise(F.concat(kept_start, _let(middle, lambda part: _moved(part, key, alphabets)), kept_end))
     )
