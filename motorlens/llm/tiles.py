@@ -33,11 +33,12 @@ def search_tiles(vectors: DataFrame, is_query: Column, k: int, search: Search, s
     ``vectors`` has the columns vec_id and embedding; rows without an id or
     with an unusable vector take no part.  A query's candidates are all rows
     with another id and a vector of the same length.  Equal scores are
-    ordered by vec_id.
+    ordered by vec_id.  Repeated rows count once, as query and as candidate.
+    An id with several different vectors has a ranking for each of them.
     """
     rows = vectors.select("vec_id", "embedding").where(
         F.col("vec_id").isNotNull() & usable(F.col("embedding"))
-    ).withColumn("length", F.size("embedding"))
+    ).withColumn("length", F.size("embedding")).withColumn("vector", F.xxhash64("embedding"))
     sizes = rows.agg(F.count(F.lit(1)), F.count_if(is_query)).first()
     blocks, query_blocks = -(-sizes[0] // block_rows) or 1, -(-sizes[1] // query_rows) or 1
 
@@ -53,16 +54,19 @@ def search_tiles(vectors: DataFrame, is_query: Column, k: int, search: Search, s
 
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            return pd.DataFrame({"query_id": [], "vector": [], "vec_id": [], "score": []})
+        # Copies of a row have the same id and so meet in one tile.
+        left, right = (rows.drop_duplicates(["vec_id", "vector"]) for rows in (left, right))
         left = left.sort_values("vec_id")
         ids, others = right["vec_id"].to_numpy(), left["vec_id"].to_numpy()
         query, found, score = search(ids, np.stack(right["embedding"]), others,
                                      np.stack(left["embedding"]), k)
-        return pd.DataFrame({"query_id": ids[query], "vec_id": others[found], "score": score})
+        return pd.DataFrame({"query_id": ids[query], "vector": right["vector"].to_numpy()[query],
+                             "vec_id": others[found], "score": score})
 
     best = candidates.groupBy(*tile).cogroup(queries.groupBy(*tile)).applyInPandas(
-        compare, f"query_id long, vec_id long, score {score_type}")
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        compare, f"query_id long, vector long, vec_id long, score {score_type}")
+    order = Window.partitionBy("query_id", "vector").orderBy(F.desc("score"), "vec_id")
     return (
         best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")

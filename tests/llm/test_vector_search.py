@@ -46,6 +46,19 @@ def test_same_as_brute_force(spark, monkeypatch, search, k, integers):
         assert np.allclose([s for _, s in found[query]], [s for _, s in neighbours], rtol=1e-12)
 
 
+@pytest.mark.parametrize("search", [top_scores, nearest_neighbours])
+def test_repeated_rows_count_once(spark, search):
+    table, _ = _table(spark)
+    query = F.col("vec_id") % 5 == 0
+    want = sorted(map(tuple, search(table, query, 10).collect()))
+    assert sorted(map(tuple, search(table.union(table), query, 10).collect())) == want
+    # A second vector of the same id has its own ranking.
+    two = spark.createDataFrame([(0, [1.0, 0.0]), (0, [0.0, 1.0]), (1, [1.0, 0.5]), (2, [0.5, 1.0])],
+                                "vec_id long, embedding array<float>")
+    found = sorted((r.rank, r.vec_id) for r in search(two, F.col("vec_id") == 0, 2).collect())
+    assert found == [(1, 1), (1, 2), (2, 1), (2, 2)]
+
+
 def test_fewer_candidates_than_asked_for(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.5, 0.5]), (2, [1.0])], "vec_id long, embedding array<float>")
     got = top_scores(table, F.col("vec_id") == 0, 10)
