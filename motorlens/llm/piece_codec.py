@@ -4,7 +4,9 @@ The model file is read directly: its normaliser settings, white-space
 marker, piece scores and byte fallback are rebuilt as a tokenizers
 pipeline, which encodes batches on several threads.  Where no piece spans
 two words, a task encodes every distinct word once, checks it against the
-original library, and puts the texts together from these words.
+original library, and puts the texts together from these words.  Texts that
+contain the white-space marker itself are encoded and checked whole, as pieces
+can span their words.
 """
 
 from __future__ import annotations
@@ -198,14 +200,26 @@ class PieceCodec:
         self.sizes = np.concatenate([self.sizes, sizes])
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(ids), np.int32)])
 
+    def _encode_whole(self, texts: Sequence[str]) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
+        # Where words stand alone, the tokenizer leaves the first space to the caller.
+        ids = self._encode([f" {text}" for text in texts] if self.by_word else texts)
+        own = self.original.encode(texts, num_threads=1)
+        return (pa.array(ids, pa.list_(pa.int32())), np.array(list(map(list.__eq__, ids, own)), bool),
+                np.array(list(map(str.__eq__, texts, self.decode(ids))), bool))
+
     def encode(self, texts: Sequence[str]) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
         """For every text its ids, whether the original library gives the same, and
         whether they decode to the text."""
+        marked = [i for i, text in enumerate(texts) if SPACE in text] if self.by_word else []
+        if marked:
+            parts = [self._encode_whole([texts[i] for i in marked]),
+                     self.encode([text for text in texts if SPACE not in text])]
+            order = np.argsort(marked + [i for i, text in enumerate(texts) if SPACE not in text])
+            ids, same, back = zip(*parts)
+            return (pa.concat_arrays(ids).take(pa.array(order)), np.concatenate(same)[order],
+                    np.concatenate(back)[order])
         if not self.by_word:
-            ids = self._encode(texts)
-            own = self.original.encode(texts, num_threads=1)
-            return (pa.array(ids, pa.list_(pa.int32())), np.array(list(map(list.__eq__, ids, own)), bool),
-                    np.array(list(map(str.__eq__, texts, self.decode(ids))), bool))
+            return self._encode_whole(texts)
         if len(self.words) > CACHED_WORDS:
             self._forget()
         number = self.words.__getitem__

@@ -50,6 +50,14 @@ def test_ids_equal_the_original(raw, texts):
     assert codec.decode(ids.to_pylist()) == original.decode(ids.to_pylist())
 
 
+def test_marker_before_a_space():
+    raw = open(default_model(), "rb").read()
+    codec, original = PieceCodec(raw), sentencepiece.SentencePieceProcessor(model_proto=raw)
+    for texts in (["x ▁▁ b"], ["a b", "x ▁▁ b", "", "▁ ▁", "c", " ▁"]):
+        ids, same, _ = codec.encode(texts)
+        assert ids.to_pylist() == original.encode(texts) and all(same)
+
+
 def test_rows_round_trip(spark):
     rows = [(i, text, "x") for i, text in enumerate(TEXTS)] + [(None, None, None), (0, "", "x")]
     documents = spark.createDataFrame(rows, "doc_id long, text string, ids string")
