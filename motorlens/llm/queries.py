@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorlens.llm import (
-    block_neighbours, impact_search, language_id, main_text, mixing, passage_quality, piece_codec,
-    repeats, shingle_join, surrogates,
+    block_neighbours, filter_audit, hard_negatives, impact_search, language_id, main_text, mixing,
+    passage_quality, phrase_index, piece_codec, repeats, shingle_join, surrogates,
 )
 from motorlens.sources.tables import read_table
 
@@ -107,3 +107,32 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
                 F.coalesce("n_spans", F.lit(0).cast("long")).alias("n_spans"),
                 F.coalesce("own", "sha").alias("kept_sha256"))
     )
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document stands in benchmark items, ten words at a time."""
+    index = phrase_index.build_index(read_table(spark, tables_dir, "documents"))
+    passages = phrase_index.find_items(index, read_table(spark, tables_dir, "benchmark"), words=10)
+    return phrase_index.contamination(index, passages).select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from every language, in each of their 120 orders."""
+    labels = read_table(spark, tables_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    judged = filter_audit.text_failures(read_table(spark, tables_dir, "documents")).join(labels, "doc_id", "left")
+    return filter_audit.audit_filters(
+        judged.withColumn("lang", F.coalesce("lang", F.lit(""))), "lang",
+        {"A": "short", "B": "repetitive", "C": "shouting", "D": "symbols", "E": "copied"},
+        {"good_lost": "good", "toxic_lost": "toxic"})
+
+
+def vector_hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, with a seventh of the labels moved on by one."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, tables_dir, "embeddings").select(
+        "vec_id", "embedding", moved.alias("label"), (F.col("vec_id") % 100 == 0).alias("is_anchor"))
+    return hard_negatives.mine_negatives(vectors)

@@ -7,12 +7,17 @@ query; Spark then merges these short lists.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from motorlens.session import shared_dir
 
 # (query ids, query vectors, candidate ids, candidate vectors, k)
 # -> positions of queries, positions of candidates, scores
@@ -78,3 +83,52 @@ def kth_largest(values: np.ndarray, k: int) -> np.ndarray:
     if values.shape[1] < k:
         return np.full((len(values), 1), -np.inf)
     return np.partition(values, values.shape[1] - k, axis=1)[:, -k, None]
+
+
+def past_all_rows(rows: DataFrame, queries: DataFrame, search: Callable[[pa.Table, Iterator[pa.Table]], pa.Table],
+                  fields: str, query_rows: int = 16384, tile_rows: int = 8192) -> DataFrame:
+    """What ``search`` finds when all ``rows`` pass by every block of ``queries``.
+
+    Every task keeps its own rows and gets blocks of about ``query_rows``
+    queries, one job after the other, so no row is copied or shuffled and
+    what is sent does not grow with the tables.  ``search`` takes one block of
+    queries and an iterator over tiles of rows; it returns the columns
+    ``fields``.  ``queries`` needs a column ``anchor`` with a hash of the row.
+    """
+    spark = rows.sparkSession
+    folder = shared_dir(spark, "found")
+    blocks = queries.count() // query_rows + 1
+    for block in range(blocks):
+        sent = spark.sparkContext.broadcast(
+            queries.where(F.pmod(F.hash("anchor"), F.lit(blocks)) == block).toArrow())
+        rows.mapInArrow(_searching(sent, search, fields, tile_rows), fields).write.parquet(f"{folder}/block={block}")
+        sent.unpersist()
+    return spark.read.schema(fields).parquet(*(f"{folder}/block={block}" for block in range(blocks)))
+
+
+def _searching(sent, search: Callable, fields: str, tile_rows: int) -> Callable:
+    schema = to_arrow_schema(T.StructType.fromDDL(fields))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if len(sent.value):
+            yield from search(sent.value, _tiles(batches, tile_rows)).cast(schema).combine_chunks().to_batches()
+    return run
+
+
+def _tiles(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
+    """The same rows in tables of ``rows`` rows at least, save the last one."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= rows:
+            yield pa.Table.from_batches(held).combine_chunks()
+            held, size = [], 0
+    if size:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    """Vectors of one length as the rows of a matrix."""
+    flat = vectors.combine_chunks()
+    return np.asarray(flat.flatten()).reshape(len(flat), -1) if len(flat) else np.zeros((0, 0))
