@@ -28,6 +28,11 @@ def fill_missing_text(df: DataFrame, value: str = MISSING_TEXT) -> DataFrame:
     return df.na.fill(value)
 
 
+def empty_as_missing(raw: DataFrame) -> DataFrame:
+    """Raw records as they come back from CSV, which has no empty strings."""
+    return raw.select(*(F.nullif(F.col(name), F.lit("")).alias(name) for name in RAW_COLUMNS))
+
+
 def clean_listings(raw: DataFrame) -> DataFrame:
     """Typed offer rows from raw page text, one per titled raw row.
 

@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlens.operators import crawl, extraction
+from motorlens.operators import crawl, details, extraction
+from motorlens.operators.cleaning import clean_listings
 from motorlens.schemas import RAW_COLUMNS
 from motorlens.session import shared_dir
 from motorlens.sources import tables
@@ -101,3 +102,9 @@ def repeated_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_page_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offer links per search-page fetch and how many have landed."""
     return crawl.search_page_yield(_pages(spark, tables_dir))
+
+
+def record_page_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fields in which a stored record and the page landed on the same day disagree."""
+    return details.record_conflicts(clean_listings(tables.raw_listings(spark, tables_dir)),
+                                    clean_listings(extraction.offer_records(_pages(spark, tables_dir))))

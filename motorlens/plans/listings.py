@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from motorlens.operators.cleaning import clean_listings as _clean
-from motorlens.operators.cleaning import quarantine_reasons
+from motorlens.operators.cleaning import empty_as_missing, quarantine_reasons
 from motorlens.operators.currency import convert_prices as _convert
 from motorlens.session import checkpoint_root, shared_dir
 from motorlens.sources import tables
@@ -36,16 +36,13 @@ def titles_of_producer(producer: str):
     return (F.col("producer") == producer) | F.col("producer").startswith(producer + " ")
 
 
-def cleaned_listings(spark: SparkSession, tables_dir: str, producer: str | None = None) -> DataFrame:
-    raw = tables.raw_listings(spark, tables_dir)
-    if producer is not None:
-        raw = raw.where(titles_of_producer(producer))
-    return _clean(raw)
+def cleaned_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _clean(tables.raw_listings(spark, tables_dir))
 
 
-def priced_listings(spark: SparkSession, tables_dir: str, producer: str | None = None) -> DataFrame:
+def priced_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned rows with price_PLN from the current daily rate table."""
-    return _convert(cleaned_listings(spark, tables_dir, producer), current_rates(spark, tables_dir))
+    return _convert(cleaned_listings(spark, tables_dir), current_rates(spark, tables_dir))
 
 
 def curated_listings(spark: SparkSession, tables_dir: str, producer: str | None = None) -> DataFrame:
@@ -55,7 +52,23 @@ def curated_listings(spark: SparkSession, tables_dir: str, producer: str | None
     use this form so that an ad-hoc question does not rewrite Parquet.
     With ``producer``, only raw titles that can carry that brand are read.
     """
-    return as_read_back(priced_listings(spark, tables_dir, producer))
+    raw = tables.raw_listings(spark, tables_dir)
+    if producer is not None:
+        raw = raw.where(titles_of_producer(producer))
+    return as_read_back(_convert(_clean(empty_as_missing(raw)), current_rates(spark, tables_dir)))
+
+
+def required_rates(spark: SparkSession, payloads: DataFrame, table: str = DAILY_TABLE) -> DataFrame:
+    """The current rates of one table; :class:`NoValidRates` if there are none.
+
+    The rates are few and used several times: they are parsed once and kept
+    in the checkpoint folder, which survives lost executors.
+    """
+    checkpoint_root(spark)
+    rates = rate_table_rates(payloads, table).checkpoint()
+    if rates.isEmpty():
+        raise NoValidRates(f"no valid exchange-rate payload for table {table!r}")
+    return rates
 
 
 def run_listing_etl(spark: SparkSession, raw_csv_path: str, payloads: DataFrame,
@@ -66,12 +79,7 @@ def run_listing_etl(spark: SparkSession, raw_csv_path: str, payloads: DataFrame,
     rate table has no valid payload.  The whole previous dataset at
     ``output_path`` is replaced.  Returns the dataset read back.
     """
-    # The rate table is tiny and used several times: parse it once and keep
-    # it in the checkpoint folder, which survives lost executors.
-    checkpoint_root(spark)
-    rates = rate_table_rates(payloads, table).checkpoint()
-    if rates.limit(1).count() == 0:
-        raise NoValidRates(f"no valid exchange-rate payload for table {table!r}")
+    rates = required_rates(spark, payloads, table)
     raw = read_raw_csv(spark, raw_csv_path)
     write_partitioned(_convert(_clean(raw), rates), output_path)
     return read_curated(spark, output_path)

@@ -8,8 +8,9 @@ compare results; the text also states the rules in a second form.
 # Surrounding ASCII white space, as a regular expression.
 _EDGE_SPACE = r"'^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$'"
 
-_TYPED_LISTINGS = f"""
-typed AS (
+def _listings_of(source: str, typed: str, clean: str) -> str:
+    return f"""
+{typed} AS (
   SELECT
     split_part(producer, ' ', 1) AS producer,
     TRY_CAST(regexp_replace(price, '[^0-9]', '', 'g') AS BIGINT) AS price,
@@ -20,18 +21,25 @@ typed AS (
     TRY_CAST(regexp_replace(mileage, '[^0-9]', '', 'g') AS BIGINT) AS mileage,
     no_accident, origin, url, extract_date,
     split_part(mileage, ' ', -1) AS mileage_unit
-  FROM raw_listings
+  FROM {source}
 ),
-clean AS (
+{clean} AS (
   SELECT producer, price, coalesce(price_currency, 'N/A') AS price_currency, year,
     coalesce(model, 'N/A') AS model, coalesce(version, 'N/A') AS version,
     coalesce(doors, 'N/A') AS doors, coalesce(seats, 'N/A') AS seats,
     coalesce(color, 'N/A') AS color, coalesce(isUsed, 'N/A') AS isUsed, mileage,
     coalesce(no_accident, 'N/A') AS no_accident, coalesce(origin, 'N/A') AS origin,
     url, extract_date, coalesce(mileage_unit, 'N/A') AS mileage_unit
-  FROM typed WHERE producer IS NOT NULL
+  FROM {typed} WHERE producer IS NOT NULL
 )"""
 
+
+_TYPED_LISTINGS = _listings_of("raw_listings", "typed", "clean")
+
+# Records that went through CSV have no empty strings.
+_STORED_LISTINGS = """
+stored AS (SELECT nullif(COLUMNS(*), '') FROM raw_listings),""" + _listings_of("stored", "stored_typed", "stored_clean")
+
 _PAYLOADS = """
 payload_doc AS (
   SELECT payload_id, rate_table, status, fetched_at,
@@ -88,23 +96,27 @@ rates_{table} AS (
 )"""
 
 
-_PRICED = """
-priced AS (
+def _priced_rows(clean: str) -> str:
+    return f"""
   SELECT c.*,
     CASE WHEN c.price_currency = 'PLN' THEN CAST(c.price AS DOUBLE)
          ELSE c.price * r.mid END AS price_PLN
-  FROM clean c LEFT JOIN rates_a r ON c.price_currency = r.code
-),
+  FROM {clean} c LEFT JOIN rates_a r ON c.price_currency = r.code
+"""
+
+
+_PRICED = f"""
+priced AS ({_priced_rows('clean')}),
 curated AS (
   SELECT CASE WHEN producer <> '' THEN producer END AS producer,
     price, price_currency, year, model, version, doors, seats, color, isUsed, mileage,
     no_accident, origin, url, extract_date, mileage_unit, price_PLN
-  FROM priced
+  FROM ({_priced_rows('stored_clean')})
 )"""
 
 # Common table expressions: typed/clean listings, parsed payloads, current
 # table 'a' rates, priced and curated listings.
-LISTING_CTES = ("WITH " + _TYPED_LISTINGS + "," + _PAYLOADS + "," + _current_rates("a")
+LISTING_CTES = ("WITH " + _TYPED_LISTINGS + "," + _STORED_LISTINGS + "," + _PAYLOADS + "," + _current_rates("a")
                 + "," + _PRICED)
 
 CLEAN_LISTINGS_SQL = LISTING_CTES + "\nSELECT * FROM clean"

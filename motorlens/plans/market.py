@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motorlens.operators import currency, history, market, quality, sketches
+from motorlens.operators import currency, details, history, market, quality, sketches
 from motorlens.operators.currency import convert_prices_asof
+from motorlens.operators.price_drivers import price_drivers as _drivers
 from motorlens.plans.listings import cleaned_listings, curated_listings, priced_listings
 from motorlens.sources import rates, tables
 
@@ -178,3 +179,13 @@ def fx_effect_by_currency(spark, tables_dir) -> DataFrame:
     """Difference between today's-rate and crawl-day-rate PLN prices per currency."""
     hist = rates.rate_history(tables.rate_payloads(spark, tables_dir)).where("rate_table = 'a'")
     return currency.fx_effect_by_currency(priced_listings(spark, tables_dir), hist)
+
+
+def price_drivers(spark, tables_dir) -> DataFrame:
+    """What age, mileage and a clean record each do to a producer's prices."""
+    return _drivers(_curated(spark, tables_dir))
+
+
+def offer_detail_changes(spark, tables_dir) -> DataFrame:
+    """Every change of an offer's vehicle details between two sightings."""
+    return details.detail_changes(cleaned_listings(spark, tables_dir))

@@ -306,3 +306,26 @@ fx_rows AS (
 SELECT price_currency, count(*) AS rows, avg(price_PLN) AS avg_pln_today, avg(pln_asof) AS avg_pln_crawl_day,
   avg(100.0 * (price_PLN - pln_asof) / pln_asof) AS avg_diff_pct
 FROM fx_rows WHERE price_PLN IS NOT NULL AND pln_asof > 0 GROUP BY price_currency"""
+
+# One row per url, field and day with its stated value; then each against the day before.
+OFFER_DETAIL_CHANGES_SQL = "WITH " + _TYPED_LISTINGS + """,
+details AS (
+  UNPIVOT (SELECT url, extract_date, lower(producer) AS producer, lower(model) AS model, lower(version) AS version,
+      lower(doors) AS doors, lower(seats) AS seats, lower(color) AS color, lower(isUsed) AS isUsed,
+      lower(nullif(mileage_unit, 'N/A')) AS mileage_unit, lower(no_accident) AS no_accident, lower(origin) AS origin
+    FROM (SELECT url, extract_date, mileage_unit,
+            nullif(COLUMNS(['producer', 'model', 'version', 'doors', 'seats', 'color', 'isUsed', 'no_accident',
+                            'origin']), 'N/A') FROM clean))
+  ON COLUMNS(* EXCLUDE (url, extract_date)) INTO NAME field VALUE stated
+),
+days AS (
+  SELECT url, field, extract_date, min(stated) AS stated FROM details WHERE stated <> '' GROUP BY ALL
+  UNION ALL
+  SELECT url, 'year', extract_date, CAST(min(year) AS VARCHAR) FROM clean WHERE year IS NOT NULL GROUP BY ALL
+  UNION ALL
+  SELECT url, 'mileage', extract_date, CAST(min(mileage) AS VARCHAR) FROM clean WHERE mileage IS NOT NULL GROUP BY ALL
+)
+SELECT url, field, extract_date,
+  lag(extract_date) OVER w AS previous_date, lag(stated) OVER w AS old_value, stated AS new_value
+FROM days WINDOW w AS (PARTITION BY url, field ORDER BY extract_date)
+QUALIFY old_value <> new_value"""

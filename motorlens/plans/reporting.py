@@ -9,9 +9,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from motorlens.operators import reports, saved_searches
+from motorlens.operators import reports, saved_searches, suggestions
 from motorlens.operators.criteria import ReportFilter
-from motorlens.plans.listings import curated_listings, listing_etl
+from motorlens.plans.listings import cleaned_listings, curated_listings, listing_etl
 from motorlens.session import shared_dir
 from motorlens.sources import tables
 from motorlens.sources.curated import read_curated
@@ -132,6 +132,23 @@ def saved_search_validation(spark, tables_dir, refused_path: str | None = None)
     return checked.select("search_id", "valid", "reason")
 
 
+def saved_search_refusals(spark, tables_dir, output_path: str | None = None) -> DataFrame:
+    """Refused saved requests as they were typed, with the first rule each breaks.
+
+    Written as a table of its own, to ``output_path`` or a fresh folder.
+    """
+    path = output_path or shared_dir(spark, "refused-searches")
+    saved_searches.refused_searches(tables.saved_searches(spark, tables_dir)).drop("valid").write.mode(
+        "overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def search_name_suggestions(spark, tables_dir) -> DataFrame:
+    """The closest producer and model on sale for saved requests that name none."""
+    return suggestions.suggest_names(tables.saved_searches(spark, tables_dir),
+                                     suggestions.name_catalogue(cleaned_listings(spark, tables_dir)))
+
+
 def saved_search_counts(spark, tables_dir) -> DataFrame:
     """Offer count of every valid saved search."""
     return saved_searches.search_counts(

@@ -106,3 +106,28 @@ MODEL_STATISTICS_NUMERIC_SQL = LISTING_CTES + f"""
 SELECT producer, model, max(year) AS max_year, min(year) AS min_year, avg(price_PLN) AS avg_price,
   max(price_PLN) AS max_price, min(price_PLN) AS min_price, count(*) AS advertisements_amount
 FROM curated WHERE {_FULL} GROUP BY producer, model"""
+
+_CHECKED = "WITH " + _SEARCHES.lstrip(",").split("valid AS")[0].rstrip().rstrip(",")
+
+SAVED_SEARCH_REFUSALS_SQL = _CHECKED + "\nSELECT * FROM checked WHERE reason IS NOT NULL"
+
+# Every unknown request against every pair of names.
+SEARCH_NAME_SUGGESTIONS_SQL = LISTING_CTES + _SEARCHES.split(",\nmatched AS")[0] + """,
+catalogue AS (
+  SELECT producer, model, count(*) AS rows FROM clean
+  WHERE producer NOT IN ('', 'N/A') AND model NOT IN ('', 'N/A') GROUP BY ALL
+),
+unknown AS (
+  SELECT search_id, lower(split_part(trim(producer, ' '), ' ', 1)) AS p, lower(trim(model, ' ')) AS m
+  FROM valid WHERE (producer, model) NOT IN (SELECT (producer, model) FROM catalogue)
+),
+compared AS (
+  SELECT u.search_id, c.*, levenshtein(u.p, lower(c.producer)) + levenshtein(u.m, lower(trim(c.model, ' '))) AS distance
+  FROM unknown u, catalogue c
+),
+best AS (
+  SELECT * FROM compared WHERE distance <= 2
+  QUALIFY row_number() OVER (PARTITION BY search_id ORDER BY distance, rows DESC, producer, model) = 1
+)
+SELECT search_id, b.producer AS suggested_producer, b.model AS suggested_model, CAST(b.distance AS INTEGER) AS distance
+FROM unknown LEFT JOIN best b USING (search_id)"""

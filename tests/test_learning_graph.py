@@ -2,12 +2,14 @@
 
 import itertools
 
+import pytest
 from pyspark.sql import functions as F
 
 from motorlens.operators import graph, similarity
 from motorlens.plans import learning
 from motorlens.plans.listings import cleaned_listings, curated_listings
 from motorlens.schemas import LISTING_SCHEMA
+from motorlens.session import written_once
 
 LONG_TEXT = "Pakiet zimowy, " * 20  # made-up description longer than 200 characters
 
@@ -163,3 +165,14 @@ def test_deal_ranks_are_dense_per_model(spark, sf_small):
     w = Window.partitionBy("producer", "model").orderBy(F.col("deal_score").desc(), "url")
     check = deals.withColumn("want", F.row_number().over(w))
     assert check.where("want <> segment_rank").count() == 0
+
+
+def test_an_offers_own_price_has_no_part_in_its_fair_price(spark, sf_tiny):
+    listings = written_once(curated_listings(spark, sf_tiny), "listings")
+    before = {row["url"]: row["predicted_price_pln"] for row in learning.fair_prices(spark, listings).collect()}
+    url = min(before)
+    raised = listings.withColumn("price_PLN", F.when(F.col("url") == url, F.col("price_PLN") * 50).otherwise(
+        F.col("price_PLN")))
+    after = {row["url"]: row["predicted_price_pln"] for row in learning.fair_prices(spark, raised).collect()}
+    assert after[url] == pytest.approx(before[url]) and after.keys() == before.keys()
+    assert any(after[other] != pytest.approx(price) for other, price in before.items())

@@ -36,6 +36,7 @@ CASES = [
     (market.time_on_market_by_model, market_sql.TIME_ON_MARKET_BY_MODEL_SQL),
     (market.price_cut_share_by_model, market_sql.PRICE_CUT_SHARE_BY_MODEL_SQL),
     (market.fx_effect_by_currency, market_sql.FX_EFFECT_BY_CURRENCY_SQL),
+    (market.offer_detail_changes, market_sql.OFFER_DETAIL_CHANGES_SQL),
     (crawl.crawl_fetch_health, crawl_sql.CRAWL_FETCH_HEALTH_SQL),
     (crawl.repeated_landings, crawl_sql.REPEATED_LANDINGS_SQL),
     (crawl.page_frontier, crawl_sql.PAGE_FRONTIER_SQL),

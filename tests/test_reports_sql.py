@@ -25,6 +25,8 @@ CASES = [
     (reporting.saved_search_counts, reporting_sql.SAVED_SEARCH_COUNTS_SQL),
     (reporting.saved_search_model_stats, reporting_sql.SAVED_SEARCH_MODEL_STATS_SQL),
     (reporting.saved_search_cheapest, reporting_sql.SAVED_SEARCH_CHEAPEST_SQL),
+    (reporting.saved_search_refusals, reporting_sql.SAVED_SEARCH_REFUSALS_SQL),
+    (reporting.search_name_suggestions, reporting_sql.SEARCH_NAME_SUGGESTIONS_SQL),
 ]
 
 
