@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlens.llm.batches import with_computed
@@ -28,6 +28,8 @@ from motorlens.session import shared_dir
 
 BITMAP_WORDS = 16
 TILE_ROWS = 1024
+# Texts of which a task knows that it described them already.
+COPIES_KNOWN = 1 << 18
 # Bits of the filter that keeps most texts without a partner out of the shuffle.
 FILTER_BITS = 1 << 24
 
@@ -165,25 +167,28 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("id"))
 
     def start():
-        bands = Bands(percent)
-
-        def describe(batch: list[str | None]):
-            sets = [shingles(text, words) for text in batch]
-            return [*map(len, sets)], [bands.keys(found).view(np.int64) for found in sets]
+        bands, seen = Bands(percent), set()
+
+        def describe(ids: list[int], batch: list[str | None]):
+            out = []
+            for number, text in zip(ids, batch):
+                out.append(np.zeros(0, np.int64) if number in seen else bands.keys(shingles(text, words)).view(np.int64))
+                if len(seen) < COPIES_KNOWN:
+                    seen.add(number)
+            return (out,)
         return describe
 
-    # The signatures are written once; everything up to the comparisons reads them.
+    # Parts are as large as the texts: they are shuffled once and never stored.
     folder = shared_dir(spark, "shingles")
-    with_computed(texts, ["doc_id", "id"], ["text"], "n_shingles long, parts array<long>",
-                  start).write.parquet(f"{folder}/signatures")
-    signatures = spark.read.parquet(f"{folder}/signatures")
-
-    parts = signatures.select("id", F.explode("parts").alias("part"))
-    shared = parts.groupBy("part").agg(F.min("id").alias("first"), F.max("id").alias("_last")).where(
-        "first < _last").select("part", "first")
-    pairs = parts.join(shared, "part").where("id != first").select("first", "id").distinct()
+    parts = with_computed(texts, ["id"], ["id", "text"], "parts array<long>", start).select(
+        "id", F.explode("parts").alias("part"))
+    pairs = parts.select("id", F.min("id").over(Window.partitionBy("part")).alias("first")).where(
+        "id != first").select("first", "id").distinct()
     pairs.write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
+    with_computed(texts, ["doc_id", "id"], ["text"], "n_shingles long", lambda: lambda batch: (
+        [len(shingles(text, words)) for text in batch],)).write.parquet(f"{folder}/sizes")
+    sizes = spark.read.parquet(f"{folder}/sizes")
 
     needed = pairs.select("id").union(pairs.select("first")).distinct()
     own_texts = _likely(texts, needed).join(needed, "id", "left_semi").groupBy("id").agg(F.first("text").alias("text"))
@@ -204,12 +209,12 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     reached = smallest_reachable(spark.read.parquet(f"{folder}/links").toDF("a", "b"))
 
     # From texts to the smallest document of everything they are linked with.
-    groups = signatures.where("n_shingles > 0").select("doc_id", "id").join(
+    groups = sizes.where("n_shingles > 0").select("doc_id", "id").join(
         reached.select(F.col("node").alias("id"), "smallest"), "id", "left",
     ).select("doc_id", "id", F.coalesce("smallest", "id").alias("group"))
     smallest = groups.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     by_text = groups.select("id", "group").distinct().join(smallest, "group").select("id", "component_id")
-    return signatures.join(by_text, "id", "left").select(
+    return sizes.join(by_text, "id", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
