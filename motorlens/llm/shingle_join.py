@@ -6,9 +6,11 @@ Two sets are linked when their Jaccard similarity reaches a threshold.
    shingles are split into so many parts that two linked sets must agree
    on at least one whole part; that part's hash brings them together.
 2. Sets that share a part share its first set too.  The sets of each first
-   one are compared in tiles.  Hashed bitmaps bound the overlap from above;
-   only pairs that pass are intersected exactly, as sorted arrays.
-3. Where they are too many for one tile, each is compared with the first set
+   one are compared in tiles, by hashed bitmaps that bound the overlap from
+   above.  This gives clusters of sets that could be similar.
+3. Only for those the texts are read again.  The sets of a cluster are
+   intersected exactly, as sorted arrays, wherever their bitmaps allow it.
+4. Where sets are too many for one tile, each is compared with the first set
    before.  If that connects all of them, no tile is needed.
 """
 
@@ -24,9 +26,9 @@ from pyspark.sql import functions as F
 
 from motorlens.llm.batches import with_computed
 from motorlens.operators.graph import smallest_reachable
-from motorlens.session import shared_dir
+from motorlens.session import shared_dir, written_once
 
-BITMAP_WORDS = 16
+BITMAP_WORDS = 64
 TILE_ROWS = 1024
 # Texts of which a task knows that it described them already.
 COPIES_KNOWN = 1 << 18
@@ -116,19 +118,16 @@ def similar(common: np.ndarray | int, size_a: np.ndarray | int, size_b: np.ndarr
 
 def linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether two sorted sets reach the threshold."""
-    if not len(a) or not len(b) or not similar(min(len(a), len(b)), len(a), len(b), percent):
-        return False
-    if not similar(int(most_common(bitmap(a), len(a), bitmap(b), len(b))), len(a), len(b), percent):
-        return False
     both = np.sort(np.concatenate([a, b]), kind="stable")
-    return similar(int((both[1:] == both[:-1]).sum()), len(a), len(b), percent)
+    return bool(len(a) and len(b) and similar(int((both[1:] == both[:-1]).sum()), len(a), len(b), percent))
 
 
 def link_tile(left: pd.DataFrame, right: pd.DataFrame, percent: int) -> list[tuple[int, int]]:
     """Links that connect what is connected between two lists of sets.
 
     ``group`` tells which sets are known to be connected; such pairs are
-    not compared again.
+    not compared again.  Sets without ``shingles`` are judged by their
+    bitmaps alone, which link every pair that could be similar.
     """
     if left.empty or right.empty:
         return []
@@ -141,15 +140,16 @@ def link_tile(left: pd.DataFrame, right: pd.DataFrame, percent: int) -> list[tup
 
     sides = []
     for part in (left, right):
-        sets = [np.asarray(x, np.int64).view(np.uint64) for x in part["shingles"]]
-        sides.append((part["id"].tolist(), part["group"].tolist(), sets,
-                      np.array([bitmap(x) for x in sets]), np.array([*map(len, sets)])))
+        exact = part["shingles"].notna().all()
+        sets = [np.asarray(x, np.int64).view(np.uint64) for x in part["shingles"]] if exact else [None] * len(part)
+        bits = [bitmap(x) for x in sets] if exact else [np.frombuffer(x, np.uint64) for x in part["bits"]]
+        sides.append((part["id"].tolist(), part["group"].tolist(), sets, np.array(bits), part["size"].to_numpy()))
     ids, groups, sets, bits, sizes = sides[1]
     links = []
     for own, group, found, own_bits, size in zip(*sides[0]):
         bound = most_common(own_bits, size, bits, sizes)
         for i in similar(bound, size, sizes, percent).nonzero()[0].tolist():
-            if root(group) != root(groups[i]) and linked(found, sets[i], percent):
+            if root(group) != root(groups[i]) and (found is None or linked(found, sets[i], percent)):
                 parent[root(group)] = root(groups[i])
                 links.append((own, ids[i]))
     return links
@@ -186,25 +186,31 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
         "id != first").select("first", "id").distinct()
     pairs.write.parquet(f"{folder}/pairs")
     pairs = spark.read.parquet(f"{folder}/pairs")
-    with_computed(texts, ["doc_id", "id"], ["text"], "n_shingles long", lambda: lambda batch: (
-        [len(shingles(text, words)) for text in batch],)).write.parquet(f"{folder}/sizes")
-    sizes = spark.read.parquet(f"{folder}/sizes")
 
-    needed = pairs.select("id").union(pairs.select("first")).distinct()
-    own_texts = _likely(texts, needed).join(needed, "id", "left_semi").groupBy("id").agg(F.first("text").alias("text"))
-    with_computed(own_texts, ["id"], ["text"], "shingles array<long>", lambda: lambda batch: (
-        [shingles(text, words).view(np.int64) for text in batch],)).write.parquet(f"{folder}/sets")
-    sets = spark.read.parquet(f"{folder}/sets")
+    def measure():
+        def describe(batch: list[str | None]):
+            sets = [shingles(text, words) for text in batch]
+            return [*map(len, sets)], [bitmap(found).tobytes() for found in sets]
+        return describe
 
-    groups = pairs.join(pairs.groupBy("first").agg(F.count(F.lit(1)).alias("n")), "first")
-    small = groups.where(F.col("n") < TILE_ROWS)
-    members = small.select("first", "id").union(small.select("first", "first").distinct()).select(
-        "first", F.lit(1).alias("blocks"), "id", F.col("id").alias("group"))
-    compared = _compared_with_first(groups.where(F.col("n") >= TILE_ROWS), sets, percent)
-    compared.write.parquet(f"{folder}/compared")
-    compared = spark.read.parquet(f"{folder}/compared")
-    links = compared.where("linked").select("first", "id").union(
-        _links_in_tiles(members.union(_unsettled(compared)), sets, percent))
+    with_computed(texts, ["doc_id", "id"], ["text"], "n_shingles long, bits binary", measure).write.option(
+        "compression", "zstd").parquet(f"{folder}/sizes")
+    sizes = spark.read.parquet(f"{folder}/sizes")
+
+    # Clusters of sets that their bitmaps don't tell apart.  Only their texts are read again.
+    maybe = _links(pairs, sizes.where("n_shingles > 0").dropDuplicates(["id"]).select(
+        "id", F.col("n_shingles").alias("size"), "bits", F.lit(None).cast("array<long>").alias("shingles")), percent)
+    maybe.write.parquet(f"{folder}/maybe")
+    clusters = smallest_reachable(spark.read.parquet(f"{folder}/maybe").toDF("a", "b")).select(
+        F.col("smallest").alias("first"), F.col("node").alias("id"))
+    clusters.write.parquet(f"{folder}/clusters")
+    clusters = spark.read.parquet(f"{folder}/clusters")
+
+    sets = with_computed(_likely(texts, clusters.select("id")), ["id"], ["text"], "shingles array<long>",
+                         lambda: lambda batch: ([shingles(text, words).view(np.int64) for text in batch],)).groupBy(
+        "id").agg(F.first("shingles").alias("shingles"))
+    links = _links(clusters.where("id != first"), sets.select(
+        "id", F.size("shingles").cast("long").alias("size"), F.lit(None).cast("binary").alias("bits"), "shingles"), percent)
     links.write.parquet(f"{folder}/links")
     reached = smallest_reachable(spark.read.parquet(f"{folder}/links").toDF("a", "b"))
 
@@ -235,16 +241,39 @@ def _likely(texts: DataFrame, ids: DataFrame) -> DataFrame:
     return texts.join(F.broadcast(whole), F.getbit(F.get("all_bits", word), bit) == 1, "left_semi")
 
 
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that connect the sets of every group as far as they are similar.
+
+    ``pairs`` holds the group, named by its first set, and its other sets.
+    """
+    groups = pairs.join(pairs.groupBy("first").agg(F.count(F.lit(1)).alias("n")), "first")
+    small = groups.where(F.col("n") < TILE_ROWS)
+    members = small.select("first", "id").union(small.select("first", "first").distinct()).select(
+        "first", F.lit(1).alias("blocks"), "id", F.col("id").alias("group"))
+    large = groups.where(F.col("n") >= TILE_ROWS).select("first", "id")
+    if large.isEmpty():
+        return _links_in_tiles(members, sets, percent)
+    compared = written_once(_compared_with_first(large, sets, percent), "compared")
+    return compared.where("linked and id != first").select("first", "id").union(
+        _links_in_tiles(members.union(_unsettled(compared)), sets, percent))
+
+
 def _compared_with_first(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """first, id and whether the two sets are linked."""
+    columns = ["id", "size", "bits", "shingles"]
+
     def start():
-        return lambda left, right: ([
-            linked(np.array(a, np.int64).view(np.uint64), np.array(b, np.int64).view(np.uint64), percent)
-            for a, b in zip(left, right)],)
+        def compare(*values: list) -> tuple[list[bool]]:
+            rows = pd.DataFrame(dict(zip([f"{side}{name}" for side in ("", "first_") for name in columns], values)))
+            own, first = rows[columns].assign(group=0), rows[[f"first_{name}" for name in columns]].set_axis(
+                columns, axis=1).assign(group=1)
+            return ([bool(link_tile(own[i:i + 1], first[i:i + 1], percent)) for i in range(len(rows))],)
+        return compare
 
-    first_sets = sets.select(F.col("id").alias("first"), F.col("shingles").alias("first_shingles"))
-    return with_computed(pairs.select("first", "id").join(first_sets, "first").join(sets, "id"), ["first", "id"],
-                         ["first_shingles", "shingles"], "linked boolean", start)
+    both = pairs.join(sets, "id").join(sets.select(*(F.col(name).alias(f"first_{name}") for name in columns)),
+                                       F.col("first") == F.col("first_id"))
+    return with_computed(both, ["first", "id"], [*columns, *(f"first_{name}" for name in columns)],
+                         "linked boolean", start)
 
 
 def _unsettled(compared: DataFrame) -> DataFrame:
@@ -262,7 +291,7 @@ def _links_in_tiles(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
     every = F.sequence(F.lit(0), F.col("blocks") - 1)
     tiles = members.withColumn("_other", F.explode(every)).select(
         "first", F.least("_own", "_other").alias("row"), F.greatest("_own", "_other").alias("column"),
-        F.col("_own").alias("own"), "id", "group", "shingles")
+        F.col("_own").alias("own"), "id", "group", "size", "bits", "shingles")
 
     def compare(tile: pd.DataFrame) -> pd.DataFrame:
         tile = tile.sort_values("id")
