@@ -2,8 +2,9 @@
 
 A page is cut into blocks at block-level tags.  The first pass decides
 the clear cases from markup regions, link density and length, and from
-stop-word density where the length says little.  The second pass gives every undecided block, mostly short ones
-such as headings, the label of its nearest decided neighbours.
+stop-word density where the length says little.  The second pass gives every
+undecided block, mostly short ones, the label of its nearest decided
+neighbours.
 
 A form or a class name such as "widget" marks furniture only as long as it
 doesn't hold most of the page's text; then it is a wrapper of the page.
@@ -51,6 +52,13 @@ LONG_FURNITURE = frozenset(
     "cookie cookies consent gdpr comment comments disqus reply replies respond related "
     "recommended".split()
 )
+# Words that stand beside those in the names of such elements.  Inside an article, where names often
+# come from its headings, a name with any other word is none of furniture.
+COMPANIONS = frozenset(
+    "area bar block body bottom box btn button buttons card container content form header icon icons inner item items "
+    "label left link links list media panel post posts right row section slot title top unit wrap wrapper".split()
+)
+HEADINGS = frozenset(("h1", "h2", "h3", "h4", "h5", "h6"))
 # In a name like "has-sidebar" these say what a page is like, not what the element is.
 STATES = frozenset("has no with without".split())
 
@@ -86,16 +94,19 @@ class Block:
     link_density: float
     furniture: bool
     region: int  # number of the article or main element around it; 0 outside
+    heading: bool = False
     marks: frozenset[str] = frozenset()  # forms and furniture names between it and its region
     outer_marks: frozenset[str] = frozenset()  # those around its region
 
 
-def _furniture_names(attrs: str) -> list[str]:
+def _furniture_names(attrs: str, in_article: bool) -> list[str]:
     """Class names, ids and roles that mark furniture."""
     found = []
     for quoted, single, bare in NAMES.findall(attrs):
         for name in (quoted or single or bare).lower().split():
             words = NAME_PART.findall(name)
+            if in_article and not (FURNITURE_NAMES | COMPANIONS).issuperset(words):
+                continue
             if not FURNITURE_NAMES.isdisjoint(words) and STATES.isdisjoint(words):
                 found.append(name)
     return found
@@ -109,8 +120,9 @@ def blocks_of(markup: str) -> list[Block]:
     """Text blocks of a page in page order, with what the rules need to know."""
     found: list[Block] = []
     open_tags: list[tuple[str, bool, tuple]] = []  # tag, furniture, marks outside it
+    open_names = Counter()
     parts: list[str] = []
-    state = {"linked": 0, "furniture": 0, "regions": [], "last_region": 0, "links": 0,
+    state = {"heading": False, "linked": 0, "furniture": 0, "regions": [], "last_region": 0, "links": 0,
              "forms": 0, "marks": (frozenset(), frozenset())}
 
     def end_block() -> None:
@@ -120,12 +132,13 @@ def blocks_of(markup: str) -> list[Block]:
         if text:
             region = state["regions"][-1] if state["regions"] else 0
             found.append(Block(text, state["linked"] / len(raw), state["furniture"] > 0, region,
-                               *state["marks"]))
+                               state["heading"], *state["marks"]))
         state["linked"] = 0
 
     def close_to(depth: int) -> None:
         while len(open_tags) > depth:
             tag, furniture, state["marks"] = open_tags.pop()
+            open_names[tag] -= 1
             state["furniture"] -= furniture
             state["links"] -= tag == "a"
             if tag in CONTENT:
@@ -148,13 +161,15 @@ def blocks_of(markup: str) -> list[Block]:
             end_block()
         elif tag == "br":
             parts.append(" ")
+        if tag in BLOCKS:
+            state["heading"] = tag in HEADINGS and not token["close"]
         if token["close"]:
-            for depth in range(len(open_tags) - 1, -1, -1):
+            for depth in range(len(open_tags) - 1, -1, -1) if open_names[tag] else ():
                 if open_tags[depth][0] == tag:
                     close_to(depth)
                     break
         elif tag not in VOID:
-            if tag in BLOCKS:  # a block ends an open paragraph
+            if tag in BLOCKS and open_names["p"]:  # a block ends an open paragraph
                 for depth in range(len(open_tags) - 1, -1, -1):
                     if open_tags[depth][0] == "p":
                         close_to(depth)
@@ -163,6 +178,7 @@ def blocks_of(markup: str) -> list[Block]:
                         break
             furniture = tag in FURNITURE or (tag == "header" and not state["regions"])
             open_tags.append((tag, furniture, state["marks"]))
+            open_names[tag] += 1
             inner, outer = state["marks"]
             if tag == "main":  # a page has one, whatever is around it
                 state["marks"] = frozenset(), frozenset()
@@ -171,8 +187,8 @@ def blocks_of(markup: str) -> list[Block]:
             elif tag == "form":
                 state["forms"] += 1
                 state["marks"] = inner | {f"<{state['forms']}>"}, outer
-            elif token["attrs"] and tag not in ("html", "body"):
-                names = _furniture_names(token["attrs"])
+            elif token["attrs"] and tag not in ("html", "body") and tag not in HEADINGS:
+                names = _furniture_names(token["attrs"], bool(state["regions"]))
                 if names:
                     state["marks"] = inner.union(names), outer
             state["furniture"] += furniture
@@ -246,6 +262,7 @@ def second_pass(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
     block inside it, and text next to an article is furniture unless it
     speaks for itself.  A block between two different labels at equal
     distance is furniture, and so is a page without any decided block.
+    Outside of articles a heading goes with the block that it stands above.
     """
     def nearest(order: range) -> list[tuple[int, bool]]:
         out, distance, label, region = {}, len(blocks), False, 0
@@ -268,6 +285,9 @@ def second_pass(blocks: list[Block], labels: list[bool | None]) -> list[bool]:
             result.append(above and below)
         else:
             result.append(above if back < ahead else below)
+    for i in range(len(blocks) - 2, -1, -1):
+        if blocks[i].heading and labels[i] is None and not blocks[i].region and not blocks[i + 1].region:
+            result[i] = result[i + 1]
     return result
 
 

@@ -1,5 +1,7 @@
 """Main text of built pages."""
 
+import time
+
 from motorlens.llm.main_text import extract_main_text, main_text
 
 LONG = "This is the first paragraph of the article and it is long enough to be decided on its own."
@@ -58,6 +60,26 @@ def test_comments_longer_than_the_article_are_furniture():
         assert main_text(f"{start}<p>{LONG}</p>{end}{comments}") == LONG
 
 
+def test_names_that_come_from_headings_inside_an_article():
+    # Made-up article; its headings and sections are named after what they are about.
+    body = (f'<h2 id="related-work">Related work</h2><p>{LONG}</p><h2 id="search">Search</h2><p>{LONG}</p>'
+            f'<div class="social-history"><h3>Social history</h3><p>{LONG}</p></div>')
+    page = f'<article>{body}<div class="share-buttons"><p>{LONG}</p></div><div class="related-posts">{LONG}</div></article>'
+    assert main_text(page) == f"Related work\n{LONG}\nSearch\n{LONG}\nSocial history\n{LONG}"
+
+
+def test_headline_right_after_a_menu():
+    menu = "<ul><li><a href=x>one</a></li><li><a href=y>two</a></li></ul>"
+    assert main_text(f"{menu}<h1>Title</h1><p>{LONG}</p><h3>More</h3>{menu}") == f"Title\n{LONG}"
+    assert main_text(f"{menu}<h1>Title</h1><h2>Below it</h2><p>{LONG}</p>") == f"Title\nBelow it\n{LONG}"
+
+
+def test_unclosed_tags_take_no_longer():
+    start = time.perf_counter()
+    assert main_text(f"<p>{LONG}" + "<b>" * 100_000 + "</i>" * 100_000 + "<p>x</p>" * 1000) .startswith(LONG)
+    assert time.perf_counter() - start < 5
+
+
 def test_rows_with_missing_values_and_extra_columns(spark):
     rows = [(1, "u", PAGE, "x"), (None, None, None, None), (2, "v", "", "y"), (2, "v", "", "y"),
             (3, "w", "<article>" + "<p>a b</p>" * 5000 + "</article>", "z")]
