@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from motorlens.operators import currency, details, history, market, quality, sketches
+from motorlens.operators import currency, details, history, market, quality, shortlist, similarity, sketches
 from motorlens.operators.currency import convert_prices_asof
 from motorlens.operators.price_drivers import price_drivers as _drivers
 from motorlens.plans.listings import cleaned_listings, curated_listings, priced_listings
+from motorlens.session import written_once
 from motorlens.sources import rates, tables
 
 
@@ -189,3 +190,13 @@ def price_drivers(spark, tables_dir) -> DataFrame:
 def offer_detail_changes(spark, tables_dir) -> DataFrame:
     """Every change of an offer's vehicle details between two sightings."""
     return details.detail_changes(cleaned_listings(spark, tables_dir))
+
+
+def current_prices(spark, tables_dir) -> DataFrame:
+    """The newest priced sighting of every offer with a price above zero."""
+    return similarity.current_offers(_curated(spark, tables_dir)).where("price_PLN > 0")
+
+
+def unbeaten_offers(spark, tables_dir) -> DataFrame:
+    """A buyer's shortlist: current offers that no other of their model beats."""
+    return shortlist.unbeaten_offers(written_once(current_prices(spark, tables_dir), "current-offers"))
