@@ -15,6 +15,7 @@ from motorlens.plans.listings import cleaned_listings, curated_listings, listing
 from motorlens.session import shared_dir
 from motorlens.sources import tables
 from motorlens.sources.curated import read_curated
+from motorlens.sources.storage import is_committed
 
 # The request the dashboard opens with: the market's largest model.
 DASHBOARD_FILTER = ReportFilter(producer="Vendra", model="K2")
@@ -167,6 +168,39 @@ def saved_search_cheapest(spark, tables_dir) -> DataFrame:
         _listings(spark, tables_dir), tables.saved_searches(spark, tables_dir))
 
 
+def _stored_listings(spark, tables_dir, curated_path: str | None) -> DataFrame:
+    """The dataset at ``curated_path``; the transform job builds it first if none is stored."""
+    if curated_path and is_committed(spark, curated_path):
+        return read_curated(spark, curated_path)
+    return listing_etl(spark, tables_dir, curated_path)
+
+
+def saved_search_reports(spark, tables_dir, curated_path: str | None = None) -> DataFrame:
+    """How many rows each of the five reports has for every valid saved request.
+
+    All are answered from the one dataset stored at ``curated_path``, which is
+    only written when it doesn't exist.  :func:`reports_of_search` gives the
+    report tables themselves.
+    """
+    return saved_searches.search_report_sizes(
+        _stored_listings(spark, tables_dir, curated_path), tables.saved_searches(spark, tables_dir))
+
+
+def reports_of_search(spark, tables_dir, search_id: int,
+                      curated_path: str | None = None) -> dict[str, DataFrame]:
+    """The five report tables of one saved request.
+
+    Raises ``LookupError`` for an unknown request and ``InvalidFilter`` for one
+    that the report form refuses.
+    """
+    asked = tables.saved_searches(spark, tables_dir).where(F.col("search_id") == search_id).select(
+        *ReportFilter.__dataclass_fields__).first()
+    if asked is None:
+        raise LookupError(f"no saved search {search_id}")
+    f = ReportFilter(**asked.asDict()).validate()
+    return reports.report_set(_stored_listings(spark, tables_dir, curated_path), f)
+
+
 def compare_producers_numeric(spark, tables_dir, f: ReportFilter = DASHBOARD_FILTER,
                               curated_path: str | None = None) -> DataFrame:
     """Producer price statistics under the year and price bounds, as numbers.
