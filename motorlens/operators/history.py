@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlens.functions.columns import ascii_digits_to_long, date_text_to_date
@@ -78,13 +78,16 @@ def price_drops_from_days(days: DataFrame) -> DataFrame:
                & F.col("price_currency").eqNullSafe(F.col("_prev_currency")))
         .select(
             "url", F.col("day").alias("extract_date"), "previous_date", "previous_price",
-            "price", "price_currency",
-            (F.lit(100.0) * (F.col("previous_price") - F.col("price"))
-             / F.col("previous_price")).alias("drop_pct"),
+            "price", "price_currency", drop_percent().alias("drop_pct"),
         )
     )
 
 
+def drop_percent() -> Column:
+    """A price cut in percent of the previous price."""
+    return F.lit(100.0) * (F.col("previous_price") - F.col("price")) / F.col("previous_price")
+
+
 def offer_spans(raw: DataFrame) -> DataFrame:
     """Per url: first_seen, last_seen (dates) and days_seen."""
     day = date_text_to_date("extract_date")

@@ -1,12 +1,10 @@
-"""Current-offers table: one row per url, merged crawl day by crawl day.
+"""Current offers: one row per url, from sightings stored crawl day by crawl day.
 
-The table is stored as numbered snapshots ``root/v=K``; a marker in
-``root/_commits`` makes snapshot K the current one.  A merge folds rows
-into the newest committed snapshot, writes the next one and only then
-commits it.  A stop before the commit leaves a snapshot that the next run
-replaces.  Every url keeps the set of days on which it was seen, so rows
-that arrive late for an old day count, and rows applied twice change
-nothing.
+The stored table holds the different sightings of every url, partitioned
+by day.  A merge appends those it doesn't have yet, so old days are never
+rewritten, rows that arrive late for an old day count, and rows applied
+twice, or again after a stop, change nothing.  The current offers are one
+aggregation over it.
 """
 
 from __future__ import annotations
@@ -17,84 +15,45 @@ from pyspark.sql import functions as F
 from motorlens.functions.columns import date_text_to_date
 from motorlens.plans.listings import priced_listings
 from motorlens.session import shared_dir
-from motorlens.sources.storage import write_text
+from motorlens.sources.storage import list_dirs
 
 # Offer attributes kept from the newest sighting of a url.
 CURRENT_COLUMNS = ["producer", "model", "year", "price", "price_currency", "mileage", "price_PLN"]
-TABLE_COLUMNS = ["url", "first_seen", "last_seen", "days_seen"] + CURRENT_COLUMNS
-STORED_COLUMNS = ["url", "days"] + CURRENT_COLUMNS
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    """Committed snapshot numbers, oldest first."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(f"{root}/_commits")
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    return sorted(int(s.getPath().getName()) for s in fs.listStatus(path)
-                  if s.getPath().getName().isdigit())
+def current_offers(sightings: DataFrame) -> DataFrame:
+    """First and last day, days seen and newest attributes of every url.
 
-
-def _stored(spark: SparkSession, root: str) -> DataFrame | None:
-    versions = _versions(spark, root)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{root}/v={versions[-1]}").select(*STORED_COLUMNS)
+    Of several rows of a url's last day, the greatest is taken, so the choice
+    doesn't depend on the order of the rows.
+    """
+    return sightings.groupBy("url").agg(
+        F.min("day").alias("first_seen"), F.max("day").alias("last_seen"),
+        F.count_distinct("day").alias("days_seen"), F.max(F.struct("day", *CURRENT_COLUMNS)).alias("newest"),
+    ).select("url", "first_seen", "last_seen", "days_seen", *[f"newest.{c}" for c in CURRENT_COLUMNS])
 
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
-    """The current table, or None before the first merge."""
-    stored = _stored(spark, root)
-    if stored is None:
-        return None
-    return stored.select(
-        "url", F.array_min("days").alias("first_seen"), F.array_max("days").alias("last_seen"),
-        F.size("days").cast("bigint").alias("days_seen"), *CURRENT_COLUMNS)
-
-
-def _batch_summary(rows: DataFrame) -> DataFrame:
-    """Days and newest attributes per url; rows without a readable day are left out."""
-    day = date_text_to_date("extract_date")
-    newest = F.max_by(F.struct(*CURRENT_COLUMNS), day)
-    return rows.where(day.isNotNull()).groupBy("url").agg(
-        F.collect_set(day).alias("days"), newest.alias("_cur"),
-    ).select("url", "days", "_cur.*")
-
-
-def merge_current(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Fold a summary of rows into the stored table.
-
-    Day sets are united; attributes come from the side with the later
-    newest day, which rows of old days therefore never override.
-    """
-    if current is None:
-        return batch.select(*STORED_COLUMNS)
-    old = current.select([F.col(c).alias(f"o_{c}") for c in STORED_COLUMNS])
-    new = batch.select([F.col(c).alias(f"n_{c}") for c in STORED_COLUMNS])
-    j = old.join(new, F.col("o_url") == F.col("n_url"), "full")
-    take_new = F.col("o_url").isNull() | (
-        F.col("n_url").isNotNull() & (F.array_max("n_days") > F.array_max("o_days")))
-    return j.select(
-        F.coalesce("n_url", "o_url").alias("url"),
-        F.coalesce(F.array_union("o_days", "n_days"), "o_days", "n_days").alias("days"),
-        *[F.when(take_new, F.col(f"n_{c}")).otherwise(F.col(f"o_{c}")).alias(c)
-          for c in CURRENT_COLUMNS],
-    )
+    """The current offers, or None before the first merge."""
+    return current_offers(spark.read.parquet(root)) if list_dirs(spark, root) else None
 
 
 def apply_crawl_days(spark: SparkSession, rows: DataFrame, root: str,
-                     days: list[str] | None = None) -> DataFrame:
-    """Merge priced listing rows into the table at ``root`` and return it.
+                     days: list[str] | None = None) -> DataFrame | None:
+    """Merge priced listing rows into the table at ``root`` and return the current offers.
 
     ``days`` restricts the merge to those extract_dates (default: all rows).
+    Rows without a readable day are left out.
     """
-    batch = _batch_summary(rows if days is None else rows.where(F.col("extract_date").isin(days)))
-    merged = merge_current(_stored(spark, root), batch)
-    version = (_versions(spark, root) or [0])[-1] + 1
-    merged.write.mode("overwrite").parquet(f"{root}/v={version}")
-    write_text(spark, f"{root}/_commits/{version}", "merged")
+    if days is not None:
+        rows = rows.where(F.col("extract_date").isin(days))
+    columns = ["url", *CURRENT_COLUMNS, "day"]
+    new = rows.withColumn("day", date_text_to_date("extract_date")).where("day is not null").select(*columns)
+    if list_dirs(spark, root):
+        # Only stored files of these days are read.
+        merged_days = [r.day for r in new.select("day").distinct().collect()]
+        new = new.subtract(spark.read.parquet(root).where(F.col("day").isin(merged_days)).select(*columns))
+    new.distinct().hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(root)
     return read_current(spark, root)
 
 

@@ -39,17 +39,15 @@ def test_day_batches_in_any_order_give_one_row_per_url(spark, sf_tiny):
     assert table.join(newest, cond, "left_anti").count() == 0
 
 
-def test_uncommitted_snapshot_is_ignored(spark, sf_tiny):
+def test_a_merge_that_stopped_half_way_is_completed(spark, sf_tiny):
     rows = priced_listings(spark, sf_tiny)
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table"
-    first_day = rows.agg(F.min("extract_date")).first()[0]
-    current_offers.apply_crawl_days(spark, rows, root, [first_day])
-    # A stopped run wrote snapshot 2 but never committed it.
-    rows.limit(3).write.parquet(f"{root}/v=2")
-    assert current_offers.read_current(spark, root).count() == \
-        rows.where(F.col("extract_date") == first_day).select("url").distinct().count()
-    table = current_offers.apply_crawl_days(spark, rows, root)
-    assert table.count() == rows.select("url").distinct().count()
+    whole, stopped = (tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/table" for _ in range(2))
+    want = rows_of(current_offers.apply_crawl_days(spark, rows, whole))
+    # Some files of the first try were committed, others weren't.
+    current_offers.apply_crawl_days(spark, rows.where(F.xxhash64("url") % 3 == 0), stopped)
+    table = current_offers.apply_crawl_days(spark, rows, stopped)
+    assert sorted(rows_of(table), key=repr) == sorted(want, key=repr)
+    assert spark.read.parquet(stopped).count() == spark.read.parquet(whole).count()
 
 
 def test_late_rows_of_a_merged_day_are_added(spark):
