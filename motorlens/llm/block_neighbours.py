@@ -34,8 +34,8 @@ class Rounded:
 
 
 def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
-                 k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k nearest candidates in one block for every query."""
+                 k: int, reached: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k nearest candidates in one block for every query, if they score at least ``reached``."""
     ask, own = Rounded(queries), Rounded(vectors)
     heaps: list[list[tuple[float, int, int]]] = [[] for _ in queries]
     for at in range(0, len(ids), CANDIDATES_AT_ONCE):
@@ -47,7 +47,7 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
             about = ask.codes[rows].astype(np.float32) @ codes
             slack = (ask.length[rows] * own.error[block].max()
                      + ask.error[rows] * own.near_length[block].max()) / ask.scale[rows, 0]
-            worst = np.array([heap[0][0] if len(heap) == k else -np.inf for heap in heaps[rows]])
+            worst = np.maximum(reached[rows], [heap[0][0] if len(heap) == k else -np.inf for heap in heaps[rows]])
             bound = worst / ask.scale[rows, 0] - slack
             if np.isinf(bound).any():  # k others, the query's own row aside, are surely as near
                 bound = np.maximum(bound, kth_largest(about, k + 1)[:, 0] - 2 * slack)

@@ -40,8 +40,8 @@ class ImpactIndex:
             self.segments.append((value, np.sqrt((left ** 2).sum(1))))
             above = floor
 
-    def possible(self, queries: np.ndarray, hidden: np.ndarray, k: int) -> np.ndarray:
-        """[query, candidate] -> may be among the k best; ``hidden`` pairs never are."""
+    def possible(self, queries: np.ndarray, hidden: np.ndarray, k: int, reached: np.ndarray) -> np.ndarray:
+        """[query, candidate] -> may be among the k best and score at least ``reached``; ``hidden`` pairs never are."""
         queries = queries.astype(np.float64)
         known = np.zeros((len(queries), len(self.vectors)))
         length = np.sqrt((queries ** 2).sum(1))[:, None]
@@ -49,7 +49,7 @@ class ImpactIndex:
         for value, unknown in self.segments:
             known += queries @ value.T
             # Any k candidates, the query's own row aside, prove a lower bound.
-            sure = kth_largest(known[:, some] - length * unknown[some], k + 1)
+            sure = np.maximum(kth_largest(known[:, some] - length * unknown[some], k + 1), reached[:, None])
             maybe = known >= sure - 1e-6 * (1 + abs(sure)) - length * unknown
             if np.count_nonzero(maybe) <= maybe.size / 64:
                 break
@@ -57,14 +57,14 @@ class ImpactIndex:
 
 
 def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
-                 k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                 k: int, reached: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The k best candidates in one block for every query, with integer scores."""
     whole = [np.floor(SCALE * part.astype(np.float64)).astype(np.int64) for part in (queries, vectors)]
     index = ImpactIndex(whole[1])
     found = []
     for at in range(0, len(queries), QUERIES_AT_ONCE):
         part = whole[0][at:at + QUERIES_AT_ONCE]
-        maybe = index.possible(part, query_ids[at:at + len(part), None] == ids, k)
+        maybe = index.possible(part, query_ids[at:at + len(part), None] == ids, k, reached[at:at + len(part)])
         for number, row in enumerate(maybe):
             near = row.nonzero()[0]
             score = whole[1][near] @ part[number]

@@ -1,8 +1,8 @@
 """Nearest rows of a query set among all rows, tile by tile.
 
-Vectors are dealt into blocks of bounded size.  One task compares one
-block of queries with one block of candidates and keeps the best few per
-query; Spark then merges these short lists.
+Blocks of queries are sent past the candidates, which stay where they are
+read.  A task compares a block with its candidates, tile by tile, and keeps
+the best few per query; Spark then merges these short lists.
 """
 
 from __future__ import annotations
@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from motorlens.session import shared_dir
+from motorlens.session import shared_dir, written_once
 
-# (query ids, query vectors, candidate ids, candidate vectors, k)
+# (query ids, query vectors, candidate ids, candidate vectors, k, each query's k-th best score so far)
 # -> positions of queries, positions of candidates, scores
-Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int],
+Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int, np.ndarray],
                   tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
@@ -32,7 +32,7 @@ def usable(vector: Column) -> Column:
 
 
 def search_tiles(vectors: DataFrame, is_query: Column, k: int, search: Search, score_type: str,
-                 block_rows: int = 32768, query_rows: int = 4096) -> DataFrame:
+                 block_rows: int = 32768, query_rows: int = 16384) -> DataFrame:
     """query_id, rank, vec_id and score of the ``k`` best candidates of every query.
 
     ``vectors`` has the columns vec_id and embedding; rows without an id or
@@ -40,44 +40,52 @@ def search_tiles(vectors: DataFrame, is_query: Column, k: int, search: Search, s
     with another id and a vector of the same length.  Equal scores are
     ordered by vec_id.  Repeated rows count once, as query and as candidate.
     An id with several different vectors has a ranking for each of them.
+
+    Candidates stay in the task that reads them; see :func:`past_all_rows`.
     """
-    rows = vectors.select("vec_id", "embedding").where(
-        F.col("vec_id").isNotNull() & usable(F.col("embedding"))
-    ).withColumn("length", F.size("embedding")).withColumn("vector", F.xxhash64("embedding"))
-    sizes = rows.agg(F.count(F.lit(1)), F.count_if(is_query)).first()
-    blocks, query_blocks = -(-sizes[0] // block_rows) or 1, -(-sizes[1] // query_rows) or 1
-
-    def every(n: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-
-    own = F.xxhash64("vec_id")
-    candidates = rows.withColumn("block", F.pmod(own, F.lit(blocks)).cast("int")).withColumn(
-        "query_block", every(query_blocks))
-    queries = rows.where(is_query).withColumn(
-        "query_block", F.pmod(own, F.lit(query_blocks)).cast("int")).withColumn("block", every(blocks))
-    tile = ["length", "block", "query_block"]
-
-    def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
-        if left.empty or right.empty:
-            return pd.DataFrame({"query_id": [], "vector": [], "vec_id": [], "score": []})
-        # Copies of a row have the same id and so meet in one tile.
-        left, right = (rows.drop_duplicates(["vec_id", "vector"]) for rows in (left, right))
-        left = left.sort_values("vec_id")
-        ids, others = right["vec_id"].to_numpy(), left["vec_id"].to_numpy()
-        query, found, score = search(ids, np.stack(right["embedding"]), others,
-                                     np.stack(left["embedding"]), k)
-        return pd.DataFrame({"query_id": ids[query], "vector": right["vector"].to_numpy()[query],
-                             "vec_id": others[found], "score": score})
-
-    best = candidates.groupBy(*tile).cogroup(queries.groupBy(*tile)).applyInPandas(
-        compare, f"query_id long, vector long, vec_id long, score {score_type}")
-    order = Window.partitionBy("query_id", "vector").orderBy(F.desc("score"), "vec_id")
+    rows = vectors.select("vec_id", "embedding", is_query.alias("is_query")).where(
+        F.col("vec_id").isNotNull() & usable(F.col("embedding")))
+    rows = rows.withColumn("vector", F.xxhash64("embedding"))
+    queries = written_once(rows.where("is_query").select(
+        F.xxhash64("vec_id", "vector").alias("anchor"), "vec_id", "embedding").dropDuplicates(["anchor"]), "queries")
+    fields = f"anchor long, query_id long, vec_id long, vector long, score {score_type}"
+    best = vectors.sparkSession.createDataFrame([], fields)
+    for length in sorted(row[0] for row in queries.select(F.size("embedding")).distinct().collect()):
+        alike = F.size("embedding") == length
+        best = best.union(past_all_rows(rows.where(alike).drop("is_query"), queries.where(alike),
+                                        _best_of_all(search, k), fields, query_rows, block_rows))
+    order = Window.partitionBy("anchor").orderBy(F.desc("score"), "vec_id")
     return (
-        best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+        best.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
     )
 
 
+def _best_of_all(search: Search, k: int) -> Callable[[pa.Table, Iterator[pa.Table]], pa.Table]:
+    """The ``k`` best rows of all tiles for every query, each tile starting from the scores before it."""
+    def run(queries: pa.Table, tiles: Iterator[pa.Table]) -> pa.Table:
+        own, asked = queries["vec_id"].to_numpy(), matrix(queries["embedding"])
+        reached = np.full(len(own), -np.inf)
+        kept = pd.DataFrame({"query": [], "vec_id": [], "vector": [], "score": []}, dtype="int64")
+        for tile in tiles:
+            rows = tile.select(["vec_id", "vector"]).to_pandas()
+            once = ~rows.duplicated().to_numpy()
+            rows = rows[once]
+            query, found, score = search(
+                own, asked, rows["vec_id"].to_numpy(), matrix(tile["embedding"])[once], k, reached)
+            more = rows.iloc[found].assign(query=query, score=score)
+            kept = (pd.concat([kept, more]) if len(kept) else more).drop_duplicates(["query", "vec_id", "vector"])
+            kept = kept.sort_values(["query", "score", "vec_id"], ascending=[True, False, True])
+            place = kept.groupby("query").cumcount()
+            last = kept[place == k - 1]
+            reached[last["query"]] = last["score"]
+            kept = kept[place < k]
+        at = kept["query"].to_numpy(np.int64)
+        return pa.table({"anchor": queries["anchor"].to_numpy()[at], "query_id": own[at], "vec_id": kept["vec_id"],
+                         "vector": kept["vector"], "score": kept["score"]})
+    return run
+
+
 def kth_largest(values: np.ndarray, k: int) -> np.ndarray:
     """Of every row; minus infinity for rows with fewer than ``k`` values."""
     if values.shape[1] < k:
