@@ -49,6 +49,8 @@ DETAIL_TEST_IDS = {
 }
 DOORS_FALLBACK_TEST_ID = "door_count"
 
+EXTRACTED_TEST_IDS = [*DETAIL_TEST_IDS.values(), DOORS_FALLBACK_TEST_ID]
+
 OFFER_FIELDS = list(HEADLINE_CLASS_FRAGMENTS) + list(DETAIL_TEST_IDS)
 
 _VOID = frozenset(
@@ -112,8 +114,7 @@ class PageScanner(HTMLParser):
         self._text: dict[str, list[str]] = {}
         self._active: list[str] = []
         self._headline_left = dict(HEADLINE_CLASS_FRAGMENTS) if want_fields else {}
-        wanted = set(DETAIL_TEST_IDS.values()) | {DOORS_FALLBACK_TEST_ID}
-        self._testids_left = wanted if want_fields else set()
+        self._testids_left = set(EXTRACTED_TEST_IDS) if want_fields else set()
         self._testid_found: set[str] = set()
         self._testid_text: dict[str, list[str]] = {}
 
@@ -267,6 +268,35 @@ def scan_page(html: str | None, want_links: bool = True, want_fields: bool = Tru
     return scanner.links, scanner.fields()
 
 
+class FieldInventory(PageScanner):
+    """Every test id on a page, and whether its first <div> holds a value to read."""
+
+    def __init__(self):
+        super().__init__(want_links=False)
+        self._headline_left = {}
+        self._testids_left = set()
+        self._test_ids: set[str] = set()
+
+    def handle_starttag(self, tag, attrs):
+        value = next((value or "" for name, value in attrs if name == "data-testid"), None)
+        if value is not None:
+            self._test_ids.add(value)
+            if tag == "div" and value not in self._testid_found:
+                self._testids_left.add(value)
+        super().handle_starttag(tag, attrs)
+
+    def readable(self) -> dict[str, bool]:
+        return {test_id: "#" + test_id in self._text for test_id in self._test_ids}
+
+
+def labelled_fields(html: str) -> dict[str, bool]:
+    """Test ids on a page, each with whether its value can be read."""
+    scanner = FieldInventory()
+    scanner.feed(html)
+    scanner.close()
+    return scanner.readable()
+
+
 def offer_links(html: str | None, link_marker: str = OFFER_LINK_MARKER) -> list[str]:
     return scan_page(html, True, False, link_marker)[0]
 

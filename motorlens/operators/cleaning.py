@@ -33,7 +33,7 @@ def empty_as_missing(raw: DataFrame) -> DataFrame:
     return raw.select(*(F.nullif(F.col(name), F.lit("")).alias(name) for name in RAW_COLUMNS))
 
 
-def clean_listings(raw: DataFrame) -> DataFrame:
+def clean_listings(raw: DataFrame, *extra: str) -> DataFrame:
     """Typed offer rows from raw page text, one per titled raw row.
 
     * producer: the title's text before its first space (the brand);
@@ -43,16 +43,16 @@ def clean_listings(raw: DataFrame) -> DataFrame:
     * every remaining NULL text becomes 'N/A'.
 
     Units are not converted and decimal marks are not interpreted:
-    '45 900,50' becomes 4590050.
+    '45 900,50' becomes 4590050.  ``extra`` columns are carried along.
     """
-    typed = raw.select(*RAW_COLUMNS).withColumns({
+    typed = raw.select(*RAW_COLUMNS, *extra).withColumns({
         "producer": first_word("producer"),
         "price": ascii_digits_to_long("price"),
         "year": text_to_int("year"),
         "mileage_unit": last_word("mileage"),
         "mileage": ascii_digits_to_long("mileage"),
     })
-    return fill_missing_text(drop_untitled(typed)).select(*CLEAN_COLUMNS)
+    return fill_missing_text(drop_untitled(typed)).select(*CLEAN_COLUMNS, *extra)
 
 
 # Reasons a raw record cannot be fully typed or priced, in report order.

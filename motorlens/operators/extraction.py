@@ -65,6 +65,21 @@ def _scan_fields(batches):
         )
 
 
+def _scan_labels(batches):
+    for batch in batches:
+        rows, test_ids, readable = [], [], []
+        for row, doc in enumerate(batch.column("html").to_pylist()):
+            for test_id, has_value in page_html.labelled_fields(doc).items():
+                rows.append(row)
+                test_ids.append(test_id)
+                readable.append(has_value)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(test_ids, pa.string()), pa.array(readable, pa.bool_()),
+             batch.column("day").take(pa.array(rows, pa.int32()))],
+            names=["test_id", "readable", "day"],
+        )
+
+
 def spread_for_scan(pages: DataFrame) -> DataFrame:
     """Pages as the table's own splits deal them out, which moves no markup.
 
@@ -115,6 +130,21 @@ def offer_records(pages: DataFrame) -> DataFrame:
     return with_extract_date(scanned_offer_pages(offer_pages(pages)))
 
 
+def page_field_inventory(pages: DataFrame) -> DataFrame:
+    """Every test id on landed offer pages: where it is, when, and whether records use it.
+
+    ``pages`` counts the fetches with the test id on any element, ``readable``
+    those whose first <div> of that test id has a second paragraph, the place
+    that offer records read.
+    """
+    labels = spread_for_scan(offer_pages(pages).select("html", utc_date("fetched_at").alias("day"))).mapInArrow(
+        _scan_labels, "test_id string, readable boolean, day date")
+    return labels.groupBy("test_id").agg(
+        F.count(F.lit(1)).alias("pages"), F.count_if("readable").alias("readable"),
+        F.min("day").alias("first_seen"), F.max("day").alias("last_seen"),
+    ).withColumn("extracted", F.col("test_id").isin(page_html.EXTRACTED_TEST_IDS))
+
+
 def latest_per_url(scanned: DataFrame) -> DataFrame:
     """The record of each url's latest fetch (fetched_at, then fetch_id).
 

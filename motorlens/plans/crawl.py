@@ -108,3 +108,8 @@ def record_page_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fields in which a stored record and the page landed on the same day disagree."""
     return details.record_conflicts(clean_listings(tables.raw_listings(spark, tables_dir)),
                                     clean_listings(extraction.offer_records(_pages(spark, tables_dir))))
+
+
+def page_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every labelled field on landed offer pages, extracted or not."""
+    return extraction.page_field_inventory(_pages(spark, tables_dir))

@@ -8,7 +8,7 @@ compare results; the text also states the rules in a second form.
 # Surrounding ASCII white space, as a regular expression.
 _EDGE_SPACE = r"'^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$'"
 
-def _listings_of(source: str, typed: str, clean: str) -> str:
+def _listings_of(source: str, typed: str, clean: str, extra: str = "") -> str:
     return f"""
 {typed} AS (
   SELECT
@@ -20,7 +20,7 @@ def _listings_of(source: str, typed: str, clean: str) -> str:
     model, version, doors, seats, color, isUsed,
     TRY_CAST(regexp_replace(mileage, '[^0-9]', '', 'g') AS BIGINT) AS mileage,
     no_accident, origin, url, extract_date,
-    split_part(mileage, ' ', -1) AS mileage_unit
+    split_part(mileage, ' ', -1) AS mileage_unit{extra}
   FROM {source}
 ),
 {clean} AS (
@@ -29,7 +29,7 @@ def _listings_of(source: str, typed: str, clean: str) -> str:
     coalesce(doors, 'N/A') AS doors, coalesce(seats, 'N/A') AS seats,
     coalesce(color, 'N/A') AS color, coalesce(isUsed, 'N/A') AS isUsed, mileage,
     coalesce(no_accident, 'N/A') AS no_accident, coalesce(origin, 'N/A') AS origin,
-    url, extract_date, coalesce(mileage_unit, 'N/A') AS mileage_unit
+    url, extract_date, coalesce(mileage_unit, 'N/A') AS mileage_unit{extra}
   FROM {typed} WHERE producer IS NOT NULL
 )"""
 
@@ -125,6 +125,33 @@ CONVERT_PRICES_SQL = LISTING_CTES + "\nSELECT * FROM priced"
 
 CURATED_LISTINGS_SQL = LISTING_CTES + "\nSELECT * FROM curated"
 
+_LASTING_DETAILS = ["producer", "year", "model", "version", "doors", "seats", "color", "isUsed", "mileage",
+                    "no_accident", "origin"]
+
+
+def _from_other_sightings(name: str) -> str:
+    stated = f"SELECT min(o.{name}) FROM stored o WHERE o.url = s.url AND o.{name} IS NOT NULL AND o.extract_date"
+    other_day = "(SELECT {pick}(o.extract_date) FROM stored o WHERE o.url = s.url AND o.{name} IS NOT NULL {side})"
+    earlier = other_day.format(pick="max", name=name, side="AND o.extract_date <= s.extract_date")
+    later = other_day.format(pick="min", name=name, side="")
+    declared = "s.isUsed IS NULL AND " if name == "no_accident" else ""
+    return f"CASE WHEN {declared}s.{name} IS NULL THEN ({stated} = coalesce({earlier}, {later})) END AS {name}"
+
+
+COMPLETED_LISTINGS_SQL = LISTING_CTES + f""",
+fills AS (SELECT s.url, s.extract_date, s AS own, {", ".join(map(_from_other_sightings, _LASTING_DETAILS))} FROM stored s),
+completed AS (
+  SELECT own.price AS price, own.price_currency AS price_currency, url, extract_date,
+    {", ".join(f"coalesce(own.{name}, {name}) AS {name}" for name in _LASTING_DETAILS)},
+    list_filter([{", ".join(f"CASE WHEN {name} IS NOT NULL THEN '{name}' END" for name in _LASTING_DETAILS)}],
+                lambda x: x IS NOT NULL) AS filled
+  FROM fills
+),{_listings_of("completed", "completed_typed", "completed_clean", ", filled")}
+SELECT CASE WHEN producer <> '' THEN producer END AS producer,
+  price, price_currency, year, model, version, doors, seats, color, isUsed, mileage,
+  no_accident, origin, url, extract_date, mileage_unit, price_PLN, filled
+FROM ({_priced_rows('completed_clean')})"""
+
 RAW_CSV_EXPORT_SQL = "SELECT * FROM raw_listings"
 
 RATE_PAYLOAD_VALIDATION_SQL = ("WITH " + _PAYLOADS + """

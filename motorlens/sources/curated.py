@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from motorlens.schemas import LISTING_COLUMNS, LISTING_SCHEMA, PARTITION_COLUMNS
 
@@ -26,13 +27,15 @@ def write_partitioned(df: DataFrame, path: str,
     )
 
 
-def read_curated(spark: SparkSession, path: str) -> DataFrame:
+def read_curated(spark: SparkSession, path: str, *extra: StructField) -> DataFrame:
     """Read the curated dataset with partition columns from folder names.
 
     The schema is fixed, so partition values are never type-inferred;
-    an empty producer and a NULL year both read back as NULL.
+    an empty producer and a NULL year both read back as NULL.  ``extra``
+    names further columns that were stored with the listings.
     """
-    return spark.read.schema(LISTING_SCHEMA).parquet(path).select(*LISTING_COLUMNS)
+    schema = StructType([*LISTING_SCHEMA.fields, *extra])
+    return spark.read.schema(schema).parquet(path).select(*LISTING_COLUMNS, *(field.name for field in extra))
 
 
 def as_read_back(listings: DataFrame) -> DataFrame:
