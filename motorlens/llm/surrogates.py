@@ -1,8 +1,10 @@
 """Replace personal data in text by keyed surrogates of the same kind.
 
 A surrogate looks like what it replaces: digits stay digits, letters keep
-their case, an address keeps four valid numbers, a person keeps title,
-script and the last vowel that tells gender.  A surrogate depends on the key
+their case, an address keeps four valid numbers, a bank account its country,
+valid check digits stay valid, and a person keeps title, script and the last
+vowel that tells gender.  Once a person is found, each of their names is
+replaced wherever it stands in the text.  A surrogate depends on the key
 and the value alone and can be undone with the key: the same value gets the
 same surrogate in every text, however it is written, and different values
 stay different however many there are.  Everything here is a column
@@ -37,7 +39,7 @@ NAME_END = ["eiou", NAME[1], "еиоуыэю", *NAME[3:]]
 TITLES = (
     "Mrs|Mr|Ms|Miss|Mx|Dr|Doctor|Prof|Professor|Sir|Lady|Lord|Dame|Rev|Reverend|Judge|Senator|Captain|Capt|Sgt|Lt|"
     "Herrn|Herr|Frau|Monsieur|Madame|Mademoiselle|Mme|Mlle|Señorita|Señora|Señor|Srta|Sra|Sr|Doña|"
-    "Signora|Signor|Sig|Pani|Г-жа|Г-н|Госпожа|Господин|Доктор|Профессор"
+    "Signora|Signor|Sig|Pani|MR|MRS|MISS|DR|PROF|HERR|FRAU|Г-жа|Г-н|Госпожа|Господин|Доктор|Профессор"
 )
 # Given names that introduce a person without a title; none is also a common word or place.
 GIVEN_NAMES = (
@@ -82,7 +84,8 @@ SECRET = (
 )
 IBAN = r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?!\w)"
 ADDRESS = r"(?<!\w|\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
-CARD = r"(?<!\w|\d\.)\d(?:[ -]?\d){12,18}(?!\d)"
+# Thirteen digits that begin with 978 or 979 number a book.
+CARD = r"(?<!\w|\d\.)(?!97[89](?:[ -]?\d){10}(?![ -]?\d))\d(?:[ -]?\d){12,18}(?!\d)"
 NUMBER = r"(?<!\w|\d-)\d{3}-\d{2}-\d{4}(?!\w|-\d)"
 PHONE = "|".join((
     r"(?<!\w|\d\.)(?:\+?\d{1,3}[ .-]?)?\(\d{2,5}\)[ .-]?\d{2,4}(?:[ .-]?\d{2,4}){1,3}(?!\d)",
@@ -98,6 +101,10 @@ PHONE = "|".join((
 PERSONAL = r"(?:(?<![\p{L}\w])(?=[\p{L}\w])|(?=[+(.-]))(?:" + "|".join(
     (rf"(?<![\p{{L}}\w]){PERSON}", NAMED, EMAIL, SECRET, IBAN, ADDRESS, CARD, NUMBER, PHONE)) + ")"
 
+# A found value that is a person, and a name in it or in the rest of the text.
+WHOLE_PERSON = f"^(?:{TITLE})?{PARTICLES}{WORD}{MORE}{{0,3}}$"
+ONE_NAME = r"(?<![\p{L}\w])\p{Lu}\p{L}++(?:['’]\p{L}{2,}+)*+(?!\w)"
+
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with the value computed once."""
@@ -162,37 +169,102 @@ def _person(value: Column, key: str) -> Column:
         lambda word: F.when(word.rlike(r"^\p{Lu}"), _moved(word, key, _array(NAME), _array(NAME_END))).otherwise(word)), " ")))
 
 
+def _card_digit(number: Column) -> Column:
+    """The check digit that belongs to the digits before the last one."""
+    digits = F.reverse(F.split(F.regexp_replace(number, r"\D|\d$", ""), ""))
+    weighed = F.transform(digits, lambda d, i: F.when(
+        i % 2 == 0, d.cast("int") * 2 - F.when(d.cast("int") > 4, 9).otherwise(0)).otherwise(d.cast("int")))
+    return (10 - F.aggregate(weighed, F.lit(0), lambda total, d: total + F.coalesce(d, F.lit(0))) % 10) % 10
+
+
+def _card(value: Column, key: str) -> Column:
+    """Another number whose check digit is off by as much as the value's: not at all, if it is a card."""
+    last = F.substr(value, F.length(value)).cast("int")
+    return _let(_moved(value, key, _array([DIGITS])), lambda new: F.concat(
+        F.substr(new, F.lit(1), F.length(new) - 1),
+        ((last - _card_digit(value) + _card_digit(new) + 10) % 10).cast("string")))
+
+
+def _account_digits(account: Column) -> Column:
+    """The two check digits that belong to an account number's country and the rest."""
+    letters = F.split(F.concat(F.substr(account, F.lit(5)), F.substr(account, F.lit(1), F.lit(2)), F.lit("00")), "")
+    values = F.transform(F.filter(letters, lambda c: c.rlike("[A-Z0-9]")),
+                         lambda c: F.instr(F.lit(DIGITS + LATIN.upper()), c) - 1)
+    return 98 - F.aggregate(values, F.lit(0), lambda rest, v: (rest * F.when(v > 9, 100).otherwise(10) + v) % 97)
+
+
+def _account(value: Column, key: str) -> Column:
+    """Another account in the same country; check digits are off by as much as the value's."""
+    start = F.substr(value, F.lit(1), F.lit(4))
+    checked = F.substr(value, F.lit(3), F.lit(2)).cast("int")
+    return _let(F.concat(start, _moved(F.substr(value, F.lit(5)), key, _array([DIGITS, LATIN]))), lambda new: F.concat(
+        F.substr(value, F.lit(1), F.lit(2)),
+        F.lpad(((checked - _account_digits(value) + _account_digits(new) + 100) % 100).cast("string"), 2, "0"),
+        F.substr(new, F.lit(5))))
+
+
 def surrogate(value: Column, key: str) -> Column:
     """The replacement for one piece of personal data."""
-    # The end of a mail address and a country code say what the value is.
+    # The end of a mail address, a country code and a leading zero say what the value is.
     kept_end = F.regexp_extract(value, r"@.*(\.\w+)$", 1)
-    kept_start = F.regexp_extract(value, r"^(\+\d{1,3})[ .(-]", 1)
-    middle = F.regexp_replace(value, r"^\+\d{1,3}(?=[ .(-])|(?<=@.{1,250})\.\w+$", "")
+    start = r"^(?:\+\d{1,3}(?=[ .(-])|0(?=[\d ./()-]+$))"
+    kept_start = F.regexp_extract(value, start, 0)
+    middle = F.regexp_replace(value, start + r"|(?<=@.{1,250})\.\w+$", "")
     alphabets = F.when(value.rlike("^[0-9a-fA-F]{32,}$"), _array(HEX)).otherwise(_array(TEXT))
     return (
-        F.when(value.rlike(f"^(?:{TITLE})?{PARTICLES}{WORD}{MORE}{{0,3}}$"), _person(value, key))
+        F.when(value.rlike(WHOLE_PERSON), _person(value, key))
         .when(value.rlike(f"^(?:{ADDRESS})$"), _address(value, key))
+        .when(value.rlike(f"^(?:{IBAN})$"), _account(value, key))
+        .when(value.rlike(f"^(?:{CARD})$"), _card(value, key))
         .otherwise(F.concat(kept_start, _let(middle, lambda part: _moved(part, key, alphabets)), kept_end))
     )
 
 
+def _names_again(found: Column, rest: Column) -> Column:
+    """A pattern for the names of found people that stand in ``rest`` too; missing if there are none."""
+    people = F.transform(F.filter(found, lambda value: value.rlike(WHOLE_PERSON)),
+                         lambda value: F.regexp_replace(value, f"^{TITLE}", ""))
+    names = F.regexp_extract_all(F.array_join(people, " "), F.lit(ONE_NAME), F.lit(0))
+    forms = F.concat(names, F.transform(names, F.upper), F.transform(names, lambda name: F.initcap(F.lower(name))))
+    again = F.array_intersect(F.regexp_extract_all(rest, F.lit(ONE_NAME), F.lit(0)), forms)
+    return F.when(F.size(names) > 0, _let(again, lambda again: F.when(F.size(again) > 0, F.concat(
+        F.lit(r"(?<![\p{L}\w])(?:"), F.array_join(again, "|"), F.lit(r")(?![\p{L}\w])")))))
+
+
+def _put(parts: Column, found: Column, new: Callable[[Column], Column]) -> Column:
+    """The parts of a text with the surrogates of what was found between them."""
+    return F.array_join(F.zip_with(parts, F.transform(found, new), lambda part, new: F.concat(
+        part, F.coalesce(new, F.lit("")))), "")
+
+
 def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     """``documents`` with surrogates in ``text``, and the number of them in ``n_replaced``.
 
     All other columns stay; n_chars is brought up to date where it exists.
-    A missing text stays missing.  Keep ``key`` secret: who has it can turn
-    surrogates back into the values.
+    A missing text stays missing, and repeated rows stay repeated.  Keep
+    ``key`` secret: who has it can turn surrogates back into the values.
     """
-    found = F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0))
+    own = "_personal"
+    while own in documents.columns:
+        own += "_"
+    text, found, parts, again = F.col("text"), F.col(f"{own}.found"), F.col(f"{own}.parts"), F.col(f"{own}.again")
+
+    def without_names(part: Column) -> Column:
+        names = F.regexp_extract_all(part, again, F.lit(0))
+        return F.when(part.rlike(r"\p{Lu}"), _put(
+            F.split(part, again, -1), names, lambda name: _person(name, key))).otherwise(part)
 
-    parts = F.split("text", PERSONAL, -1)
-    put = F.zip_with(parts, F.transform("_found", lambda value: surrogate(value, key)),
-                     lambda part, new: F.concat(part, F.coalesce(new, F.lit(""))))
     replaced = (
-        documents.withColumn("_found", found)
-        .withColumn("text", F.when(F.size("_found") > 0, F.array_join(put, "")).otherwise(F.col("text")))
-        .withColumn("n_replaced", F.coalesce(F.size("_found"), F.lit(0)))
-        .drop("_found")
+        documents.withColumn(own, F.regexp_extract_all("text", F.lit(PERSONAL), F.lit(0)))
+        .withColumn(own, F.when(F.size(own) > 0, F.struct(
+            F.col(own).alias("found"), F.split("text", PERSONAL, -1).alias("parts"))))
+        .withColumn(own, F.col(own).withField("again", _names_again(found, F.array_join(parts, "\n"))))
+        .withColumn("text", F.when(found.isNull(), text).otherwise(_put(
+            F.when(again.isNull(), parts).otherwise(F.transform(parts, without_names)),
+            found, lambda value: surrogate(value, key))))
+        .withColumn("n_replaced", F.coalesce(F.size(found), F.lit(0)) + F.coalesce(
+            F.regexp_count(F.array_join(parts, "\n"), again), F.lit(0)))
+        .drop(own)
     )
     if "n_chars" in documents.columns:
         kind = dict(documents.dtypes)["n_chars"]
