@@ -178,15 +178,18 @@ def mileage_band_price_pivot(listings: DataFrame) -> DataFrame:
 def top_producers(listings: DataFrame, k: int = 10) -> DataFrame:
     """Producers ranked by distinct offers; rank <= k, ties at the cut kept.
 
-    The ranking window runs over one row per producer, after aggregation.
+    Producers below the k-th largest count go first, so only the ranked ones
+    meet in one window.
     """
     offers = (
         listings.where(F.col("producer").isNotNull())
         .select("producer", "url").distinct()
         .groupBy("producer").agg(F.count(F.lit(1)).alias("offers"))
     )
+    cut = offers.orderBy(F.desc("offers")).limit(k).agg(F.min("offers").alias("_cut"))
     w = Window.orderBy(F.col("offers").desc())
-    return offers.withColumn("rank", F.rank().over(w).cast("int")).where(F.col("rank") <= k)
+    return offers.crossJoin(F.broadcast(cut)).where(F.col("offers") >= F.col("_cut")).select(
+        "producer", "offers", F.rank().over(w).cast("int").alias("rank"))
 
 
 def price_by_year_rollup(listings: DataFrame) -> DataFrame:
@@ -202,29 +205,43 @@ def price_by_year_rollup(listings: DataFrame) -> DataFrame:
     ).select("level", "producer", "model", "year", "offers", "avg_price_pln")
 
 
+def _ranked_prices(priced: DataFrame, group: list[str]) -> DataFrame:
+    """Every price of a group once, with the rows below it and the group's rows.
+
+    A group with very many prices spans several tasks.
+    """
+    counts = priced.groupBy(*group, "price_PLN").agg(F.count(F.lit(1)).alias("_n"))
+    return counts_below(counts, group, "price_PLN", "_n")
+
+
+def _price_at(position: F.Column) -> F.Column:
+    """The price at a 1-based position of a group's rows in ascending order."""
+    return F.max(F.when(F.col("below") < position, F.col("price_PLN")))
+
+
+def _nearest_rank(percent: int) -> F.Column:
+    """The price at position ceil(percent / 100 * rows)."""
+    return _price_at(F.ceil(F.col("total") * percent / F.lit(100)))
+
+
 def depreciation_curve(listings: DataFrame) -> DataFrame:
     """Median PLN price by vehicle age (crawl year minus production year)."""
     age = (F.year(date_text_to_date("extract_date")) - F.col("year")).cast("int")
-    return (
-        _priced(listings).where(F.col("year").isNotNull())
-        .withColumn("age", age)
-        .groupBy(*GROUP, "age")
-        .agg(F.count(F.lit(1)).alias("offers"),
-             F.median("price_PLN").alias("median_price_pln"))
+    priced = _priced(listings).where(F.col("year").isNotNull()).withColumn("age", age)
+    lower, upper = F.floor((F.col("total") + 1) / 2), F.floor(F.col("total") / 2) + 1
+    return _ranked_prices(priced, [*GROUP, "age"]).groupBy(*GROUP, "age").agg(
+        F.first("total").alias("offers"),
+        ((_price_at(lower) + _price_at(upper)) / 2).alias("median_price_pln"),
     )
 
 
-def _nearest_rank(q: float) -> F.Column:
-    return F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY price_PLN)")
-
-
 def price_percentiles_by_model(listings: DataFrame) -> DataFrame:
     """Nearest-rank 10th, 50th and 90th percentile PLN prices per model."""
-    return _priced(listings).groupBy(*GROUP).agg(
-        F.count(F.lit(1)).alias("offers"),
-        _nearest_rank(0.1).alias("p10"),
-        _nearest_rank(0.5).alias("p50"),
-        _nearest_rank(0.9).alias("p90"),
+    return _ranked_prices(_priced(listings), GROUP).groupBy(*GROUP).agg(
+        F.first("total").alias("offers"),
+        _nearest_rank(10).alias("p10"),
+        _nearest_rank(50).alias("p50"),
+        _nearest_rank(90).alias("p90"),
     )
 
 
@@ -232,10 +249,8 @@ def price_outliers(listings: DataFrame, fence: float = 3.0, min_rows: int = 5) -
     """Rows priced beyond ``fence`` interquartile ranges outside their model's quartiles."""
     priced = _priced(listings)
     stats = (
-        priced.groupBy(*GROUP)
-        .agg(F.count(F.lit(1)).alias("_n"), _nearest_rank(0.25).alias("_q1"),
-             _nearest_rank(0.75).alias("_q3"))
-        .where(F.col("_n") >= min_rows)
+        _ranked_prices(priced, GROUP).where(F.col("total") >= min_rows)
+        .groupBy(*GROUP).agg(_nearest_rank(25).alias("_q1"), _nearest_rank(75).alias("_q3"))
         .select(F.col("producer").alias("_p"), F.col("model").alias("_m"), "_q1", "_q3")
     )
     iqr = F.col("_q3") - F.col("_q1")

@@ -27,7 +27,7 @@ _COVER = """
 
 
 def _price_blocks(listings: DataFrame) -> tuple[DataFrame, int]:
-    """Offers, lowest price and lowest mileage of every block, and the largest level.
+    """Offers, their prices and lowest mileage of every block, and the largest level.
 
     Whole prices have even steps and prices between them odd ones, so bounds
     in whole PLN always fall between two steps.
@@ -49,9 +49,11 @@ def _price_blocks(listings: DataFrame) -> tuple[DataFrame, int]:
         .withColumn("block", F.expr("shiftright(step, level)"))
         .groupBy(*LINE, "level", "block", "nearest.mileage").agg(
             F.sum("offers").alias("offers"), F.sum("nearest.n").alias("n"),
+            F.sum(F.col("price_PLN") * F.col("offers")).alias("value"), F.max("price_PLN").alias("highest"),
             F.min(F.struct("price_PLN", "offers")).alias("cheapest"))
         .groupBy(*LINE, "level", "block").agg(
             F.sum("offers").alias("offers"), F.min("cheapest").alias("cheapest"),
+            F.sum("value").alias("value"), F.max("highest").alias("highest"),
             F.min(F.when(F.col("mileage").isNotNull(), F.struct("mileage", "n"))).alias("nearest"))
     )
     return blocks, levels
@@ -63,9 +65,10 @@ def totals_in_ranges(listings: DataFrame, ranges: DataFrame) -> DataFrame:
     ``ranges`` has the columns producer and :data:`BOUNDS`.  Every different
     range gives one row for each model with an offer in it: ``offers``, and
     how many of them are at the lowest price (``cheapest``) and at the lowest
-    mileage (``nearest``, 0 if none is known).  Years are inclusive;
-    max_price only counts when it is above min_price.  NULL bounds, years and
-    prices match nothing.
+    mileage (``nearest``, 0 if none is known), their mean, lowest and highest
+    price, and their first and last year.  Years are inclusive; max_price only
+    counts when it is above min_price.  NULL bounds, years and prices match
+    nothing.
     """
     blocks, levels = _price_blocks(listings)
     key = ["producer", *BOUNDS]
@@ -83,7 +86,8 @@ def totals_in_ranges(listings: DataFrame, ranges: DataFrame) -> DataFrame:
     found = parts.alias("p").join(blocks.alias("b"), (
         F.col("p.producer") == F.col("b.producer")) & F.col("p.model").eqNullSafe(F.col("b.model")) & (
         F.col("p.year") == F.col("b.year")) & (F.col("p.level") == F.col("b.level")) & (
-        F.col("p.block") == F.col("b.block"))).select("p.*", "offers", "cheapest", "nearest")
+        F.col("p.block") == F.col("b.block"))).select(
+        "p.*", "offers", "cheapest", "nearest", "value", "highest")
     request = Window.partitionBy(*key, "model")
     lowest = found.withColumn("low_price", F.min("cheapest.price_PLN").over(request)).withColumn(
         "low_mileage", F.min("nearest.mileage").over(request))
@@ -92,4 +96,7 @@ def totals_in_ranges(listings: DataFrame, ranges: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("cheapest.price_PLN") == F.col("low_price"), F.col("cheapest.offers"))).alias("cheapest"),
         F.coalesce(F.sum(F.when(F.col("nearest.mileage") == F.col("low_mileage"), F.col("nearest.n"))),
                    F.lit(0)).alias("nearest"),
+        (F.sum("value") / F.sum("offers")).alias("mean_price"),
+        F.min("low_price").alias("lowest_price"), F.max("highest").alias("highest_price"),
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"),
     )

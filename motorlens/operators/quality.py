@@ -2,36 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from motorlens.functions.columns import date_text_to_date, has_ascii_digit, is_integer_text, trim_ascii_space
 from motorlens.schemas import RAW_COLUMNS
 
 
+# Longer texts are compared by their MD5 digests when distinct values are counted.
+DIGEST_CHARS = 32
+
+
 def raw_listing_quality(raw: DataFrame) -> DataFrame:
     """Per raw column: rows, NULLs, blank, padded, distinct and unparsable values.
 
-    The table is unpivoted to (column_name, value) once, so all fifteen
-    columns are profiled by one aggregation with one distinct count.
+    One pass counts everything but the distinct values, for which only short
+    texts and digests of long ones are shuffled.
     """
-    long = raw.select(*RAW_COLUMNS).unpivot([], RAW_COLUMNS, "column_name", "value")
-    v = F.col("value")
-    blank = v.isNotNull() & (trim_ascii_space(v) == "")
-    padded = v.isNotNull() & (trim_ascii_space(v) != v)
-    bad = (
-        F.when(F.col("column_name").isin("price", "mileage"), v.isNotNull() & ~has_ascii_digit(v))
-        .when(F.col("column_name") == "year", v.isNotNull() & ~is_integer_text(v))
-    )
-    return long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(v.isNull()).alias("nulls"),
-        F.count_if(blank).alias("blank"),
-        F.count_if(padded).alias("padded"),
-        F.count_distinct(v).alias("distinct_values"),
-        F.when(F.first(F.col("column_name")).isin("price", "mileage", "year"),
-               F.count_if(bad)).alias("unparsable"),
+    def profile(name: str) -> F.Column:
+        v = F.col(name)
+        no_number = ~has_ascii_digit(v)
+        unparsable = {"price": no_number, "mileage": no_number, "year": v.isNotNull() & ~is_integer_text(v)}
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(v.isNull()).alias("nulls"),
+            F.count_if(trim_ascii_space(v) == "").alias("blank"),
+            F.count_if(trim_ascii_space(v) != v).alias("padded"),
+            (F.count_if(unparsable[name]) if name in unparsable else F.lit(None).cast("bigint")).alias("unparsable"),
+        )
+
+    counts = raw.agg(F.array(*map(profile, RAW_COLUMNS)).alias("profile")).select(F.inline("profile"))
+    short = [F.when(F.length(c) > DIGEST_CHARS, F.md5(c)).otherwise(F.col(c)).alias(c) for c in RAW_COLUMNS]
+    different = (
+        raw.select(*short).unpivot([], RAW_COLUMNS, "column_name", "value").where("value is not null").distinct()
+        .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
     )
+    return counts.where("rows > 0").join(different, "column_name", "left").select(
+        "column_name", "rows", "nulls", "blank", "padded",
+        F.coalesce("distinct_values", F.lit(0)).alias("distinct_values"), "unparsable")
 
 
 ATTRIBUTES = ["price_currency", "doors", "seats", "color", "isUsed", "no_accident",
@@ -57,7 +66,9 @@ def producer_model_catalog(clean: DataFrame) -> DataFrame:
 def partition_layout_stats(curated: DataFrame) -> DataFrame:
     """Rows per (year, producer) partition and their share of all rows."""
     counts = curated.groupBy("year", "producer").agg(F.count(F.lit(1)).alias("rows"))
-    return counts.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy()))
+    total = counts.agg(F.sum("rows").alias("_total"))
+    return counts.crossJoin(F.broadcast(total)).select(
+        "year", "producer", "rows", (F.col("rows") / F.col("_total")).alias("share"))
 
 
 def currency_mix(priced: DataFrame) -> DataFrame:

@@ -26,19 +26,16 @@ def approx_price_quantiles(listings: DataFrame, accuracy: int = 10_000) -> DataF
     )
 
 
-def approx_distinct_offers(listings: DataFrame) -> DataFrame:
-    """Distinct urls per producer and month, for dashboards.
+def approx_distinct_offers(listings: DataFrame, bits: int = 14) -> DataFrame:
+    """Approximate number of distinct urls per producer and month, for dashboards.
 
-    A HyperLogLog sketch cannot promise a small relative error on small
-    groups (two urls colliding in a six-url group is already 17%), so the
-    count is exact: (producer, month, url) triples are de-duplicated
-    map-side first, and there are far fewer of them than sightings.
+    Tasks send one sketch of at most 2 ** ``bits`` bytes a group instead of
+    urls.  With 14 bits the standard error is below 1 %; groups of up to about
+    1,500 urls are kept as lists of hashes and counted all but exactly.
     """
     month = F.trunc(date_text_to_date("extract_date"), "month")
-    return (
-        listings.select("producer", month.alias("month"), "url").distinct()
-        .groupBy("producer", "month").agg(F.count(F.lit(1)).alias("offers_estimate"))
-    )
+    return listings.groupBy("producer", month.alias("month")).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("url", bits)).alias("offers_estimate"))
 
 
 def approx_top_models(listings: DataFrame, k: int = 20) -> DataFrame:
