@@ -1,10 +1,12 @@
 """Exact top-k inner products from an impact-ordered index, score at a time.
 
-Components become integers.  A block's postings are grouped into segments
-by quantised impact, the size of the component, and processed from the
-largest impact down.  After each segment every candidate's score is known
-within a proven bound.  Processing ends once those bounds leave few
-possible members of the top k, and these are scored exactly.
+Components become integers.  Every dimension has posting segments: the
+candidates whose component has the same quantised impact there.  Segments
+are processed from the largest impact down, level by level.  After each
+level every candidate's score is known within a proven bound, and later
+segments skip the candidates that no query can rank any more.  Processing
+ends once few possible members of the top k are left, and these are scored
+exactly.
 """
 
 from __future__ import annotations
@@ -18,42 +20,59 @@ SCALE = 1024
 LEVELS = 4
 # The k-th best score so far is taken from this many candidates at least.
 PROBED = 2048
-QUERIES_AT_ONCE = 64
+QUERIES_AT_ONCE = 128
 
 
 class ImpactIndex:
     """Posting segments of one block, in order of falling impact."""
 
     def __init__(self, vectors: np.ndarray):
-        self.vectors = vectors
         size = np.abs(vectors)
         top = max(int(size.max(initial=0)), 1)
         left = vectors.astype(np.float64)
-        self.segments = []  # (the segment's quantised values, length of what remains unknown)
+        self.rows = len(vectors)
+        self.levels = []  # (posting segments, length of what remains unknown of every candidate)
         above = np.inf
         for level in range(LEVELS):
             floor = top / 2 ** (level + 1) if level < LEVELS - 1 else 0
-            step = max(floor / 8, 1)
-            member = (size >= floor) & (size < above)
-            value = np.where(member, np.round(vectors / step) * step, 0.0)
-            left = left - value
-            self.segments.append((value, np.sqrt((left ** 2).sum(1))))
+            step = max((floor or above) / 8, 1)
+            member, dimension = ((size >= floor) & (size < above)).nonzero()
+            impact = np.round(vectors[member, dimension] / step)
+            left[member, dimension] -= impact * step
+            self.levels.append((_segments(member[impact != 0], dimension[impact != 0], impact[impact != 0], step),
+                                np.sqrt((left ** 2).sum(1))))
             above = floor
 
     def possible(self, queries: np.ndarray, hidden: np.ndarray, k: int, reached: np.ndarray) -> np.ndarray:
         """[query, candidate] -> may be among the k best and score at least ``reached``; ``hidden`` pairs never are."""
-        queries = queries.astype(np.float64)
-        known = np.zeros((len(queries), len(self.vectors)))
-        length = np.sqrt((queries ** 2).sum(1))[:, None]
-        some = slice(None, None, max(len(self.vectors) // PROBED, 1))
-        for value, unknown in self.segments:
-            known += queries @ value.T
+        by_dimension = np.ascontiguousarray(queries.T, np.float64)
+        length = np.sqrt((by_dimension ** 2).sum(0))
+        known = np.zeros((self.rows, len(queries)))
+        wanted = np.ones(self.rows, bool)
+        sure = reached
+        for segments, unknown in self.levels:
+            for dimension, impact, members in segments:
+                known[members[wanted[members]]] += impact * by_dimension[dimension]
+            error = unknown[:, None] * length
             # Any k candidates, the query's own row aside, prove a lower bound.
-            sure = np.maximum(kth_largest(known[:, some] - length * unknown[some], k + 1), reached[:, None])
-            maybe = known >= sure - 1e-6 * (1 + abs(sure)) - length * unknown
+            some = wanted.nonzero()[0]
+            some = some[::max(len(some) // PROBED, 1)]
+            sure = np.maximum(sure, kth_largest((known[some] - error[some]).T, k + 1)[:, 0])
+            maybe = (known + error >= sure - 1e-6 * (1 + abs(sure))) & wanted[:, None]
+            wanted = maybe.any(1)
             if np.count_nonzero(maybe) <= maybe.size / 64:
                 break
-        return maybe & ~hidden
+        return maybe.T & ~hidden
+
+
+def _segments(member: np.ndarray, dimension: np.ndarray, impact: np.ndarray,
+              step: float) -> list[tuple[int, float, np.ndarray]]:
+    """(dimension, impact, candidates) of one level's postings, the largest impacts first."""
+    order = np.lexsort((impact, dimension, -np.abs(impact)))
+    member, dimension, impact = member[order], dimension[order], impact[order]
+    starts = np.flatnonzero((np.diff(dimension, prepend=-1) != 0) | (np.diff(impact, prepend=0) != 0))
+    return [(dimension[at], impact[at] * step, members)
+            for at, members in zip(starts, np.split(member, starts[1:]))]
 
 
 def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
