@@ -1,16 +1,17 @@
 """Document quality by attention-based multiple-instance learning.
 
-A document is a bag of passages.  Every passage is encoded as a vector of
-text statistics; gated attention, learned from document labels alone,
-weighs the passages, and the weighted mean is scored.  One bad passage in
-a long clean text therefore counts for what it is worth.
+A document is a bag of passages.  A passage is encoded by the mean of its
+words' learned vectors, words being told apart by a hash, together with
+some text statistics.  Gated attention weighs the passages, and the
+weighted mean is scored.  All of it is learned from document labels alone.
+One bad passage in a long clean text therefore counts for what it is worth.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 from motorlens.llm.batches import with_computed
 
 PASSAGE_WORDS = 100
-SENTENCE_END = re.compile(r"[.!?]")
 
 
 def _character_classes() -> np.ndarray:
@@ -33,18 +33,23 @@ def _character_classes() -> np.ndarray:
 
 
 CLASSES = _character_classes()
-FEATURES = 12
+STATISTICS = 12
+# Words whose hashes agree modulo this number share a learned vector.
+WORD_VECTORS = 256
+FEATURES = STATISTICS + WORD_VECTORS
 
 
 def encode_passages(text: str | None) -> np.ndarray:
-    """[passage, feature] statistics of every passage of PASSAGE_WORDS words.
+    """[passage, feature] of every passage of PASSAGE_WORDS words.
 
+    First its statistics, then the share of its words that use each word vector.
     A missing or blank text is one passage of zeros.
     """
     words = (text or "").split()
     if not words:
         return np.zeros((1, FEATURES), np.float32)
     rows = []
+    vectors = np.array([crc32(word.lower().encode("utf-8", "replace")) for word in words]) % WORD_VECTORS
     for at in range(0, len(words), PASSAGE_WORDS):
         part = words[at:at + PASSAGE_WORDS]
         joined = " ".join(part)
@@ -59,6 +64,7 @@ def encode_passages(text: str | None) -> np.ndarray:
             different / n, 1 - pairs / max(n - 1, 1) if n > 1 else 0.0, repeated / n,
             len(joined) / n / 10, joined.count("!") / n, joined.count("|") / n,
             np.log1p(n) / 5,
+            *(np.bincount(vectors[at:at + n], minlength=WORD_VECTORS) / n),
         ))
     return np.array(rows, np.float32)
 
@@ -117,7 +123,9 @@ def fit(passages: np.ndarray, bags: np.ndarray, labels: np.ndarray, width: int =
     shapes = {"encode": (passages.shape[1], width), "encode_bias": (width,), "turn": (width, width),
               "gate": (width, width), "attend": (width,), "out": (width,), "out_bias": (1,)}
     weights = {name: random.normal(0, shape[0] ** -0.5, shape) for name, shape in shapes.items()}
-    model = GatedAttention(passages.mean(0), passages.std(0) + 1e-3, weights)
+    spread = passages.std(0) + 1e-3
+    spread[STATISTICS:] *= 30  # Words weigh little until the labels say otherwise.
+    model = GatedAttention(passages.mean(0), spread, weights)
     share = labels.mean()
     importance = np.where(labels == 1, 0.5 / max(share, 1e-6), 0.5 / max(1 - share, 1e-6))
     first = {name: np.zeros(shape) for name, shape in shapes.items()}
@@ -163,8 +171,9 @@ def score_quality(documents: DataFrame, model: GatedAttention | None,
                   keep: Sequence[str] = ("doc_id",), name: str = "score") -> DataFrame:
     """The columns ``keep`` and the probability that a text is of good quality.
 
-    Every passage of the whole text takes part.  Without a model every
-    score is 1.
+    Every passage of the whole text takes part.  A missing text is scored as
+    an empty one, and repeated rows each get the same score.  Without a model
+    every score is 1.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

@@ -33,6 +33,17 @@ def test_every_passage_is_encoded():
     assert encode_passages(None).shape == encode_passages("  ").shape == (1, encode_passages("a").shape[1])
 
 
+def test_word_vectors_tell_texts_with_equal_statistics_apart():
+    pick = np.random.default_rng(3)
+    words = {1: ["river", "house", "field"], 0: ["prize", "bonus", "lucky"]}
+    labels = np.arange(80) % 2
+    bags = [encode_passages(" ".join(pick.choice(words[label], 150))) for label in labels]
+    starts = np.cumsum([0, *map(len, bags[:-1])])
+    model = fit(np.concatenate(bags[:60]), starts[:60], labels[:60].astype(float))
+    scores = model.score(np.concatenate(bags[60:]), starts[60:] - starts[60])
+    assert ((scores > 0.5) == labels[60:]).all()
+
+
 def test_scores_of_unseen_and_odd_rows(spark):
     rows = [(i, (BAD if i % 3 == 0 else GOOD) * (2 + i % 7), 0.5) for i in range(90)]
     rows += [(200, None, 1.0), (201, "", 1.0), (None, GOOD * 4000, 1.0), (1, rows[1][1], 0.5)]
