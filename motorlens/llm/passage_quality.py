@@ -80,11 +80,12 @@ class GatedAttention:
     def _pool(self, passages: np.ndarray, bags: np.ndarray) -> dict[str, np.ndarray]:
         """``bags`` holds the first passage of every document."""
         w = self.weights
-        x = (passages - self.mean) / self.spread
-        hidden = np.maximum(x @ w["encode"] + w["encode_bias"], 0)
+        # Weights are scaled instead of the passages, which would have to be copied.
+        scaled = w["encode"] / self.spread[:, None]
+        hidden = np.maximum(passages @ scaled.astype(passages.dtype) - self.mean @ scaled + w["encode_bias"], 0)
         turn, gate = np.tanh(hidden @ w["turn"]), 1 / (1 + np.exp(-hidden @ w["gate"]))
         energy = 5 * np.tanh((turn * gate) @ w["attend"] / 5)
-        sizes = np.diff(np.append(bags, len(x)))
+        sizes = np.diff(np.append(bags, len(passages)))
         raised = np.exp(energy)
         share = raised / np.repeat(np.add.reduceat(raised, bags), sizes)
         pooled = np.add.reduceat(hidden * share[:, None], bags)
@@ -108,8 +109,9 @@ class GatedAttention:
         to_gate = to_mixed * s["turn"] * s["gate"] * (1 - s["gate"])
         to_hidden = (s["share"][:, None] * to_pooled + to_turn @ w["turn"].T + to_gate @ w["gate"].T)
         to_hidden *= s["hidden"] > 0
+        to_encode = passages.T @ to_hidden.astype(passages.dtype) - np.outer(self.mean, to_hidden.sum(0))
         return {
-            "encode": s["x"].T @ to_hidden, "encode_bias": to_hidden.sum(0),
+            "encode": to_encode / self.spread[:, None], "encode_bias": to_hidden.sum(0),
             "turn": s["hidden"].T @ to_turn, "gate": s["hidden"].T @ to_gate,
             "attend": (s["turn"] * s["gate"]).T @ to_energy,
             "out": s["pooled"].T @ wrong, "out_bias": wrong.sum(keepdims=True),
@@ -123,9 +125,9 @@ def fit(passages: np.ndarray, bags: np.ndarray, labels: np.ndarray, width: int =
     shapes = {"encode": (passages.shape[1], width), "encode_bias": (width,), "turn": (width, width),
               "gate": (width, width), "attend": (width,), "out": (width,), "out_bias": (1,)}
     weights = {name: random.normal(0, shape[0] ** -0.5, shape) for name, shape in shapes.items()}
-    spread = passages.std(0) + 1e-3
+    spread = passages.std(0, dtype=float) + 1e-3
     spread[STATISTICS:] *= 30  # Words weigh little until the labels say otherwise.
-    model = GatedAttention(passages.mean(0), spread, weights)
+    model = GatedAttention(passages.mean(0, dtype=float), spread, weights)
     share = labels.mean()
     importance = np.where(labels == 1, 0.5 / max(share, 1e-6), 0.5 / max(1 - share, 1e-6))
     first = {name: np.zeros(shape) for name, shape in shapes.items()}
@@ -159,12 +161,13 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = 4000) -> GatedA
         return lambda texts: ([encode_passages(text).ravel().tolist() for text in texts],)
 
     rows = with_computed(chosen, ["doc_id", "_label"], ["text"], "passages array<float>", start)
-    found = rows.orderBy("doc_id").toPandas()
-    if found.empty:
+    found = rows.orderBy("doc_id").toArrow().combine_chunks()
+    if not len(found):
         return None
-    bags = [np.array(row, np.float64).reshape(-1, FEATURES) for row in found["passages"]]
-    starts = np.cumsum([0, *map(len, bags[:-1])])
-    return fit(np.concatenate(bags), starts, found["_label"].to_numpy(float))
+    lists = found["passages"].combine_chunks()
+    sizes = np.diff(lists.offsets.to_numpy()) // FEATURES
+    passages = lists.flatten().to_numpy().reshape(-1, FEATURES)
+    return fit(passages, np.cumsum(sizes) - sizes, found["_label"].to_numpy().astype(float))
 
 
 def score_quality(documents: DataFrame, model: GatedAttention | None,
