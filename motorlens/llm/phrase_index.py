@@ -28,6 +28,8 @@ from motorlens.session import shared_dir
 
 # Text in one row of the index; a longer document has a row of its own.
 BLOCK_BYTES = 2 << 20
+# Rows that are written or read at once; the usual number would be hundreds of megabytes.
+ROWS_AT_ONCE = 4
 # Words of test items that every task holds at the same time.
 ITEM_WORDS = 1 << 21
 CANDIDATES_AT_ONCE = 1 << 20
@@ -110,8 +112,8 @@ def build_index(documents: DataFrame) -> DataFrame:
             yield postings(ids, block)
 
     path = shared_dir(documents.sparkSession, "phrase-index")
-    texts.mapInArrow(run, schema).withColumn("block", F.monotonically_increasing_id()).write.option(
-        "compression", "zstd").parquet(path)
+    texts.mapInArrow(run, schema).withColumn("block", F.monotonically_increasing_id()).write.options(
+        **{"compression": "zstd", "parquet.block.row.count.limit": ROWS_AT_ONCE}).parquet(path)
     return documents.sparkSession.read.parquet(path)
 
 

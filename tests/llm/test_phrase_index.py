@@ -4,6 +4,9 @@ import hashlib
 import random
 import re
 from collections import defaultdict
+from urllib.parse import urlparse
+
+import pyarrow.parquet as pq
 
 from motorlens.llm import phrase_index
 from motorlens.llm.queries import contaminated_documents
@@ -98,3 +101,13 @@ def test_contaminated_documents_of_a_table(spark, tmp_path):
     assert tuple(rows[1])[1:] == (13, 11, 2, hashlib.sha256(b"10,9").hexdigest(), True)
     assert tuple(rows[2])[1:4] == (3, 0, 0) and not rows[2]["contaminated"]
     assert rows[3]["items_sha256"] == "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"
+
+
+def test_few_blocks_are_stored_and_read_at_once(spark, monkeypatch):
+    monkeypatch.setattr(phrase_index, "BLOCK_BYTES", 20)
+    documents = spark.createDataFrame([(i, f"one two three word{i}") for i in range(50)], "doc_id long, text string")
+    index = phrase_index.build_index(documents.coalesce(1))
+    files = [pq.ParquetFile(urlparse(name).path).metadata for name in index.inputFiles()]
+    groups = [file.row_group(i).num_rows for file in files for i in range(file.num_row_groups)]
+    assert sum(groups) == 50
+    assert max(groups) <= phrase_index.ROWS_AT_ONCE
