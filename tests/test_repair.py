@@ -5,6 +5,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from motorlens.functions.html import labelled_fields
 from motorlens.operators import extraction
@@ -92,6 +93,18 @@ def test_lost_sightings_come_back_once(spark, sf_tiny, folder):
     assert again.where("source = 'page'").count() == 0 and again.count() == 4
 
 
+def test_sightings_of_many_pages_in_one_file_come_back(spark, sf_tiny, folder):
+    size = 2 * extraction.PAGES_AT_ONCE + 3
+    pages = spark.range(size).select(
+        F.col("id").alias("fetch_id"), F.concat(F.lit(OFFER), "id").alias("url"),
+        F.concat(F.lit("<h1 class='offer-title'>Vendra "), "id", F.lit("</h1>")).alias("html"),
+        F.lit("2024-01-01").cast("timestamp").alias("fetched_at"), F.lit(200).alias("http_status")).coalesce(1)
+    raw = spark.createDataFrame([], RAW_LISTING_SCHEMA)
+    stored = repair.run_lost_listing_recovery(
+        spark, raw, pages, tables.rate_payloads(spark, sf_tiny), f"{folder}/curated", f"{folder}/csv")
+    assert stored.count() == stored.select("url").distinct().count() == size
+
+
 def test_crawled_rows_are_those_of_the_plain_transform(spark, sf_tiny):
     stored = repair.lost_listing_recovery(spark, sf_tiny)
     crawled = stored.where("source = 'crawl'").drop("source")
