@@ -59,6 +59,19 @@ def _price_blocks(listings: DataFrame) -> tuple[DataFrame, int]:
     return blocks, levels
 
 
+def _blocks_of_ranges(ranges: DataFrame, levels: int) -> DataFrame:
+    """Each different range with the whole blocks its prices are made of, one a row."""
+    end = F.lit(2 ** levels)
+    return (
+        ranges.select("producer", *BOUNDS).distinct()
+        .withColumn("first", F.least(2 * F.least("min_price", F.lit(TOP_PRICE)), end))
+        .withColumn("end", F.when(F.col("max_price") > F.greatest("min_price", F.lit(0)), F.least(
+            2 * F.least("max_price", F.lit(TOP_PRICE)) + 1, end)).when(F.col("max_price").isNotNull(), end))
+        .withColumn("part", F.explode(F.expr(_COVER.format(levels=levels))))
+        .select("producer", *BOUNDS, "part.level", "part.block")
+    )
+
+
 def totals_in_ranges(listings: DataFrame, ranges: DataFrame) -> DataFrame:
     """What each model of a producer offers within year and price bounds.
 
@@ -72,22 +85,9 @@ def totals_in_ranges(listings: DataFrame, ranges: DataFrame) -> DataFrame:
     """
     blocks, levels = _price_blocks(listings)
     key = ["producer", *BOUNDS]
-    lines = blocks.where(F.col("level") == levels).select(*LINE)
-    end = F.lit(2 ** levels)
-    parts = (
-        ranges.select(*key).distinct().join(lines, "producer")
-        .where(F.col("year").between(F.col("min_year"), F.col("max_year")))
-        .withColumn("first", F.least(2 * F.least("min_price", F.lit(TOP_PRICE)), end))
-        .withColumn("end", F.when(F.col("max_price") > F.greatest("min_price", F.lit(0)), F.least(
-            2 * F.least("max_price", F.lit(TOP_PRICE)) + 1, end)).when(F.col("max_price").isNotNull(), end))
-        .withColumn("part", F.explode(F.expr(_COVER.format(levels=levels))))
-        .select(*key, "model", "year", "part.level", "part.block")
-    )
-    found = parts.alias("p").join(blocks.alias("b"), (
-        F.col("p.producer") == F.col("b.producer")) & F.col("p.model").eqNullSafe(F.col("b.model")) & (
-        F.col("p.year") == F.col("b.year")) & (F.col("p.level") == F.col("b.level")) & (
-        F.col("p.block") == F.col("b.block"))).select(
-        "p.*", "offers", "cheapest", "nearest", "value", "highest")
+    # Blocks without offers are never looked up model by model and year by year.
+    found = _blocks_of_ranges(ranges, levels).join(blocks, ["producer", "level", "block"]).where(
+        F.col("year").between(F.col("min_year"), F.col("max_year")))
     request = Window.partitionBy(*key, "model")
     lowest = found.withColumn("low_price", F.min("cheapest.price_PLN").over(request)).withColumn(
         "low_mileage", F.min("nearest.mileage").over(request))

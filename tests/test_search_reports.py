@@ -52,6 +52,17 @@ def test_no_listings_or_no_requests(spark):
     assert search_report_sizes(none, nobody).count() == 0
 
 
+def test_price_ranges_are_taken_apart_once_and_not_for_every_model(spark):
+    listings = spark.createDataFrame([("A", "x", "v", 2001, 5, "km", 7.0, "u")], LISTINGS)
+    one = spark.createDataFrame([(1, "A", "x", 1900, 2999, 0, 0)], SEARCHES)
+    plan = search_report_sizes(listings, one)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depths = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    found = [i for i, line in enumerate(plan) if "Generate explode(filter(" in line]
+    assert len(found) == 1
+    below = itertools.takewhile(lambda i: depths[i] > depths[found[0]], range(found[0] + 1, len(plan)))
+    assert not [plan[i] for i in below if "Join" in plan[i]]
+
+
 def test_one_stored_dataset_serves_all_requests(spark, sf_tiny):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/curated"
     sizes = {(r.search_id, r.report): r.rows for r in reporting.saved_search_reports(spark, sf_tiny, path).collect()}
