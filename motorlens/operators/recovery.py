@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from motorlens.operators.cleaning import empty_as_missing
@@ -29,12 +31,18 @@ def complete_details(raw: DataFrame) -> DataFrame:
     day = Window.partitionBy("url").orderBy("extract_date")
     earlier = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     later = day.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    days = raw.groupBy("url", "extract_date").agg(*(F.min(name).alias(name) for name in LASTING_DETAILS))
-    known = days.select(F.col("url").alias("_url"), F.col("extract_date").alias("_day"), *(
+    days = raw.groupBy("url", "extract_date").agg(
+        F.count(F.lit(1)).alias("_rows"), *(F.min(name).alias(name) for name in LASTING_DETAILS))
+    known = days.select("*", *(
         F.coalesce(F.last(name, ignorenulls=True).over(earlier), F.first(name, ignorenulls=True).over(later))
         .alias(f"_{name}") for name in LASTING_DETAILS))
-    fills = {name: F.col(name).isNull() & F.col(f"_{name}").isNotNull() for name in LASTING_DETAILS}
-    fills["no_accident"] &= F.col("isUsed").isNull()
+    missing = {name: F.col(name).isNull() for name in LASTING_DETAILS}
+    missing["no_accident"] &= F.col("isUsed").isNull()
+    fills = {name: gap & F.col(f"_{name}").isNotNull() for name, gap in missing.items()}
+    # Only days that can be completed are joined: those that lack a detail known
+    # from another day, and those of several rows, which may complete each other.
+    known = known.where(reduce(Column.__or__, fills.values(), F.col("_rows") > 1)).select(
+        F.col("url").alias("_url"), F.col("extract_date").alias("_day"), *(f"_{name}" for name in LASTING_DETAILS))
     filled = F.filter(F.array(*(F.when(fill, F.lit(name)) for name, fill in fills.items())), lambda c: c.isNotNull())
     return raw.join(known, (F.col("url") == F.col("_url")) & (F.col("extract_date") == F.col("_day")), "left").select(
         *(F.when(fills[name], F.col(f"_{name}")).otherwise(F.col(name)).alias(name) if name in fills else name

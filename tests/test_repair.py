@@ -53,6 +53,33 @@ def test_details_come_from_the_nearest_sighting(spark):
     ]
 
 
+def test_rows_without_url_or_day_are_kept_as_they_are(spark):
+    rows = [raw_row(None, "2024-01-01", producer="Vendra K2", color="Szary"), raw_row(None, "2024-01-01"),
+            raw_row("a", None, producer="Vendra K2", color="Szary"), raw_row("a", None, producer="Vendra K2"),
+            raw_row("a", "2024-01-02", year=""), raw_row("a", "2024-01-02", year="")]
+    got = sorted((r.url or "", r.extract_date or "", r.color or "", " ".join(r.filled))
+                 for r in complete_details(spark.createDataFrame(rows, RAW_LISTING_SCHEMA)).collect())
+    assert got == [("", "2024-01-01", "", ""), ("", "2024-01-01", "Szary", ""),
+                   ("a", "", "", ""), ("a", "", "Szary", ""),
+                   ("a", "2024-01-02", "Szary", "producer color"), ("a", "2024-01-02", "Szary", "producer color")]
+
+
+def test_days_that_nothing_completes_are_not_joined(spark):
+    raw = spark.createDataFrame([
+        raw_row("whole", "2024-01-01", color="Szary"), raw_row("whole", "2024-01-02", color="Szary"),
+        raw_row("gap", "2024-01-01", color="Szary"), raw_row("gap", "2024-01-02"),
+        raw_row("declared", "2024-01-01", isUsed="Nowy", no_accident="Tak"),
+        raw_row("declared", "2024-01-02", isUsed="Nowy"),
+        raw_row("twice", "2024-01-01", color="Szary"), raw_row("twice", "2024-01-01"),
+    ], RAW_LISTING_SCHEMA)
+    plan = complete_details(raw)._jdf.queryExecution().analyzed()
+    while "Join" not in plan.nodeName():
+        plan = plan.children().head()
+    joined = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(spark._jsparkSession, plan.right())
+    assert sorted((r.getString(0), r.getString(1)) for r in joined.collectAsList()) == [
+        ("gap", "2024-01-02"), ("twice", "2024-01-01")]
+
+
 def test_completed_listings_match_sql(spark, sf_tiny):
     done = repair.completed_listings(spark, sf_tiny)
     assert done.where("size(filled) > 0").count() > 0
