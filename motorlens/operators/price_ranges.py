saved_search_model_stats: sum blocks of prices where their prices are

Symptom: Statistics of 5,000 saved searches shuffled 172 MB for 615,000 raw records, and every executor got all blocks of prices that the searches ask for.
Evidence: 125,000 different prices became 2,980,000 rows, one for each of 25 block sizes; these were shuffled twice to be summed. Spark chose the broadcast by the number of searches, not of their blocks.
Fix: Prices are dealt out by producer, model and year before they are copied, so blocks are summed in place; blocks grow by four instead of two, which halves the copies; searches meet the sums in a merge join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 671 -> 610 s, shuffle 1.93 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 340 -> 155 MB; at 6 GB of input CPU 1968 -> 1250 s, shuffle 7.23 -> 1.38 GB, spill 0.82 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 33 -> 19 s, peak JVM execution memory of a task 755 -> 344 MB; with hot keys, at 1 GB of input CPU 775 -> 634 s, shuffle 2.41 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 440 -> 155 MB.

@@ -1,13 +1,13 @@
 """Answers to year and price ranges from sums kept for blocks of prices.
 
-Prices of one producer, model and year are kept in blocks of 1, 2, 4, 8 ...
+Prices of one producer, model and year are kept in blocks of 1, 4, 16, 64 ...
 steps.  Any price range is made of few whole blocks, so a request reads
 some prepared sums instead of the listing rows within its bounds.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LINE = ["producer", "model", "year"]
@@ -15,16 +15,6 @@ BOUNDS = ["min_year", "max_year", "min_price", "max_price"]
 # Whole prices from here on share one step; no real price comes near it.
 TOP_PRICE = 2 ** 60
 
-# The whole blocks between the steps ``first`` and ``end``, ``end`` not included.
-_COVER = """
-    filter(flatten(transform(sequence(0, {levels}), level -> transform(
-        array(shiftright(first + shiftleft(1L, level) - 1, level), shiftright(end, level) - 1),
-        (block, right) -> if(
-            shiftright(first + shiftleft(1L, level) - 1, level) < shiftright(end, level)
-                and block % 2 = if(right = 0, 1, 0),
-            struct(level, block), null)))), part -> part is not null)
-"""
-
 
 def _price_blocks(listings: DataFrame) -> tuple[DataFrame, int]:
     """Offers, their prices and lowest mileage of every block, and the largest level.
@@ -42,11 +32,16 @@ def _price_blocks(listings: DataFrame) -> tuple[DataFrame, int]:
     whole = F.floor(F.least("price_PLN", F.lit(float(TOP_PRICE)))).cast("bigint")
     steps = prices.withColumn("step", 2 * whole + (F.col("price_PLN") > whole).cast("bigint"))
     top_price = priced.agg(F.max("price_PLN")).first()[0] or 0
-    levels = (2 * int(min(top_price, TOP_PRICE)) + 1).bit_length()
+    levels = ((2 * int(min(top_price, TOP_PRICE)) + 1).bit_length() + 1) // 2
+    # A price goes into a block of every level, but only of its own line.  With
+    # lines dealt out before, those many rows are summed where they are made; the
+    # number of tasks is set because the few prices don't show how many they get.
+    tasks = int(listings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Equal lowest mileages of several prices are counted together first.
     blocks = (
-        steps.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels))))
-        .withColumn("block", F.expr("shiftright(step, level)"))
+        steps.repartition(tasks, *LINE)
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels))))
+        .withColumn("block", F.expr("shiftright(step, 2 * level)"))
         .groupBy(*LINE, "level", "block", "nearest.mileage").agg(
             F.sum("offers").alias("offers"), F.sum("nearest.n").alias("n"),
             F.sum(F.col("price_PLN") * F.col("offers")).alias("value"), F.max("price_PLN").alias("highest"),
@@ -60,15 +55,28 @@ def _price_blocks(listings: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _blocks_of_ranges(ranges: DataFrame, levels: int) -> DataFrame:
-    """Each different range with the whole blocks its prices are made of, one a row."""
-    end = F.lit(2 ** levels)
+    """Each different range with the whole blocks its prices are made of, one a row.
+
+    At each level these are the whole blocks whose four together are not whole,
+    at most three at either end.
+    """
+    end = F.lit(4 ** levels)
+    ends = F.array_distinct(F.expr("array(low, low + 1, low + 2, high - 3, high - 2, high - 1)"))
+
+    def largest(block: Column) -> Column:
+        four = block - block % 4
+        return (block >= F.col("low")) & (block < F.col("high")) & (
+            (four < F.col("low")) | (four + 4 > F.col("high")))
+
     return (
         ranges.select("producer", *BOUNDS).distinct()
         .withColumn("first", F.least(2 * F.least("min_price", F.lit(TOP_PRICE)), end))
         .withColumn("end", F.when(F.col("max_price") > F.greatest("min_price", F.lit(0)), F.least(
             2 * F.least("max_price", F.lit(TOP_PRICE)) + 1, end)).when(F.col("max_price").isNotNull(), end))
-        .withColumn("part", F.explode(F.expr(_COVER.format(levels=levels))))
-        .select("producer", *BOUNDS, "part.level", "part.block")
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(levels))))
+        .withColumn("low", F.expr("shiftright(first + shiftleft(1L, 2 * level) - 1, 2 * level)"))
+        .withColumn("high", F.expr("shiftright(end, 2 * level)"))
+        .select("producer", *BOUNDS, "level", F.explode(F.filter(ends, largest)).alias("block"))
     )
 
 
@@ -86,7 +94,9 @@ def totals_in_ranges(listings: DataFrame, ranges: DataFrame) -> DataFrame:
     blocks, levels = _price_blocks(listings)
     key = ["producer", *BOUNDS]
     # Blocks without offers are never looked up model by model and year by year.
-    found = _blocks_of_ranges(ranges, levels).join(blocks, ["producer", "level", "block"]).where(
+    # Requests take many blocks each, which Spark doesn't count when it chooses
+    # what to broadcast: the merge join keeps them off every executor's memory.
+    found = _blocks_of_ranges(ranges, levels).hint("merge").join(blocks, ["producer", "level", "block"]).where(
         F.col("year").between(F.col("min_year"), F.col("max_year")))
     request = Window.partitionBy(*key, "model")
     lowest = found.withColumn("low_price", F.min("cheapest.price_PLN").over(request)).withColumn(

@@ -8,7 +8,7 @@ import pytest
 
 from motorlens.operators.criteria import InvalidFilter, ReportFilter
 from motorlens.operators.reports import report_set
-from motorlens.operators.saved_searches import search_report_sizes
+from motorlens.operators.saved_searches import search_cheapest, search_model_stats, search_report_sizes
 from motorlens.plans import reporting
 from motorlens.sources import tables
 
@@ -63,6 +63,47 @@ def test_price_ranges_are_taken_apart_once_and_not_for_every_model(spark):
     assert not [plan[i] for i in below if "Join" in plan[i]]
 
 
+def test_blocks_of_prices_are_only_shuffled_to_be_joined(spark):
+    listings = spark.createDataFrame([("A", "x", "v", 2001, 5, "km", 7.0, "u")], LISTINGS)
+    one = spark.createDataFrame([(1, "A", "x", 1900, 2999, 0, 0)], SEARCHES)
+    stats = search_model_stats(listings, one)
+
+    def steps(kind):
+        plan = stats._jdf.queryExecution().executedPlan().toString().splitlines()
+        return sum(kind in line and "level#" in line for line in plan)
+
+    # One for the blocks asked for and one for the sums, where the two are joined.
+    assert steps("Exchange hashpartitioning") == 2
+    # Nor are they broadcast once it is known how few requests there are.
+    assert stats.count() == 1 and len(stats.collect()) == 1
+    assert steps("SortMergeJoin") and not steps("BroadcastHashJoin")
+
+
+def test_statistics_and_cheapest_offers_of_odd_rows(spark):
+    draw = random.Random(7)
+    offers = [(draw.choice(["A", None]), draw.choice(["x", "y", None]), "v", draw.choice([None, 2001, 2002]),
+               draw.choice([None, 5, 9]), "km", draw.choice([None, 0.0, 0.5, 7.0, 7.25, 8.0, 1e19]),
+               draw.choice(["u", "w", None])) for _ in range(120)]
+    offers += offers[:20]
+    asked = [("A", model, *year, *bound) for model, year, bound in itertools.product(
+        "xz", [(1900, 2999), (2002, 2002)], [(0, 0), (1, 8), (7, 7), (9, 0)])]
+    asked += [asked[0], (None, "x", 1900, 2999, 0, 0), ("A", None, 1900, 2999, 0, 0), ("A", "x", None, 2999, 0, 0)]
+    listings = spark.createDataFrame(offers, LISTINGS)
+    searches = spark.createDataFrame([(i, *f) for i, f in enumerate(asked)], SEARCHES)
+    stats, cheapest = {}, set()
+    for i, (producer, model, low_year, high_year, low, high) in enumerate(asked):
+        own = [r for r in offers if None not in (producer, model, low_year, r[3], r[6]) and r[:2] == (producer, model)
+               and low_year <= r[3] <= high_year and r[6] >= low and (high <= low or r[6] <= high)]
+        if own:
+            years, prices = [r[3] for r in own], [r[6] for r in own]
+            stats[i] = (max(years), min(years), pytest.approx(sum(prices) / len(own)), max(prices), min(prices), len(own))
+            cheapest |= {(i, r[7], r[6]) for r in own if r[6] == min(prices)}
+    assert len(stats) > 5
+    assert {r[0]: tuple(r)[1:] for r in search_model_stats(listings, searches).collect()} == stats
+    found = [tuple(r) for r in search_cheapest(listings, searches).collect()]
+    assert len(found) == len(cheapest) and set(found) == cheapest
+
+
 def test_one_stored_dataset_serves_all_requests(spark, sf_tiny):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/curated"
     sizes = {(r.search_id, r.report): r.rows for r in reporting.saved_search_reports(spark, sf_tiny, path).collect()}
