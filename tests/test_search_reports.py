@@ -79,6 +79,12 @@ def test_blocks_of_prices_are_only_shuffled_to_be_joined(spark):
     assert steps("SortMergeJoin") and not steps("BroadcastHashJoin")
 
 
+def test_the_lowest_price_needs_no_window(spark):
+    listings = spark.createDataFrame([("A", "x", "v", 2001, 5, "km", 7.0, "u")], LISTINGS)
+    one = spark.createDataFrame([(1, "A", "x", 1900, 2999, 0, 0)], SEARCHES)
+    assert "Window" not in search_cheapest(listings, one)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_statistics_and_cheapest_offers_of_odd_rows(spark):
     draw = random.Random(7)
     offers = [(draw.choice(["A", None]), draw.choice(["x", "y", None]), "v", draw.choice([None, 2001, 2002]),
